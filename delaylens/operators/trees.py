@@ -3,19 +3,23 @@
 A model is three small tables: one row per model (starting margin), its
 ordered feature names, and one row per tree node.  The node table is bounded
 by the model (trees x 2^depth), so after a size check it is brought to the
-driver and turned into one CASE expression per tree: scoring is a single
-projection that stays inside whole-stage code generation, with no shuffle
-and no Python on the rows.
+driver.  Scoring is narrow (no shuffle): features are one projection, and
+the trees are walked for whole Arrow batches at a time (see
+:func:`with_margins`).  :func:`margin_expr` gives the same margin as a Spark
+expression, for small ensembles and for checking.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from delaylens.functions import encoding
+from delaylens.operators import kernels
 
 # Most node rows a model may have before it is refused (a guard, not a cap on
 # data: a real ensemble of this family is a few thousand nodes).
@@ -31,6 +35,10 @@ class Node:
     value: float | None
     cover: float
 
+    @property
+    def is_leaf(self) -> bool:
+        return self.left is None or self.feature is None
+
 
 @dataclass
 class TreeModel:
@@ -74,6 +82,8 @@ def load_tree_model(
         .collect()
     )
     names = [r["feature_name"] for r in feats]
+    if [r["feature_index"] for r in feats] != list(range(len(names))):
+        raise ValueError(f"model {name!r}: feature indexes are not 0..n-1")
     by_tree: dict[int, dict[int, Node]] = {}
     for r in nodes.collect():
         by_tree.setdefault(r["tree"], {})[r["node"]] = Node(
@@ -88,54 +98,136 @@ def load_tree_model(
     return TreeModel(name=name, init_margin=float(head["init_margin"]), feature_names=names, trees=trees)
 
 
-def feature_alias(index: int) -> str:
-    return f"_f{index}"
+def load_models(delay_models: DataFrame, model_features: DataFrame, tree_nodes: DataFrame) -> list[TreeModel]:
+    """Every model of the tables, in name order."""
+    names = sorted(r["model_name"] for r in delay_models.select("model_name").distinct().collect())
+    return [load_tree_model(delay_models, model_features, tree_nodes, n) for n in names]
+
 
+def feature_alias(index: int, prefix: str = "_f") -> str:
+    return f"{prefix}{index}"
 
-def _tree_expr(tree: dict[int, Node], node_id: int, depth: int = 0) -> Column:
+
+def _tree_expr(tree: dict[int, Node], node_id: int, prefix: str, depth: int = 0) -> Column:
     node = tree[node_id]
-    if node.left is None or node.feature is None:
+    if node.is_leaf:
         return F.lit(float(node.value if node.value is not None else 0.0))
     if depth > 64:
         raise ValueError("tree deeper than 64 levels")
-    goes_left = F.col(feature_alias(node.feature)) <= F.lit(float(node.threshold))
-    return F.when(goes_left, _tree_expr(tree, node.left, depth + 1)).otherwise(
-        _tree_expr(tree, node.right, depth + 1)
+    goes_left = F.col(feature_alias(node.feature, prefix)) <= F.lit(float(node.threshold))
+    return F.when(goes_left, _tree_expr(tree, node.left, prefix, depth + 1)).otherwise(
+        _tree_expr(tree, node.right, prefix, depth + 1)
     )
 
 
-def margin_expr(model: TreeModel) -> Column:
-    """Margin over feature columns named by :func:`feature_alias`.
+def margin_expr(model: TreeModel, prefix: str = "_f") -> Column:
+    """Margin over the feature columns named by :func:`feature_alias`.
 
     A row goes left when its value is <= the threshold; a missing value fails
     the test and goes right.
     """
     total = F.lit(model.init_margin)
     for tree in model.trees:
-        total = total + _tree_expr(tree, 0)
+        total = total + _tree_expr(tree, 0, prefix)
     return total
 
 
-def with_features(inputs: DataFrame, model: TreeModel) -> DataFrame:
-    """Add the model's features, one column each, from the canonical inputs."""
+def feature_columns(model: TreeModel, prefix: str = "_f") -> dict[str, Column]:
+    """The model's features over the canonical inputs, one aliased column each."""
     vocab = model.type_vocabulary()
-    return inputs.withColumns(
-        {feature_alias(i): encoding.feature_column(n, vocab) for i, n in enumerate(model.feature_names)}
-    )
+    return {feature_alias(i, prefix): encoding.feature_column(n, vocab) for i, n in enumerate(model.feature_names)}
 
 
-def feature_array_of(model: TreeModel) -> Column:
-    return F.array(*[F.col(feature_alias(i)) for i in range(model.n_features)])
+def feature_array_of(model: TreeModel, prefix: str = "_f") -> Column:
+    return F.array(*[F.col(feature_alias(i, prefix)) for i in range(model.n_features)])
 
 
-def score(inputs: DataFrame, model: TreeModel, threshold: float | Column = 0.5, keep_features: bool = False) -> DataFrame:
-    """Add ``margin``, ``proba`` = 1/(1+exp(-margin)) and ``pred`` = proba >= threshold."""
-    featured = with_features(inputs, model)
-    thr = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
-    scored = featured.withColumn("margin", margin_expr(model)).withColumns(
-        {"proba": F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))}
+def sigmoid(margin: Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def flat_forest(model: TreeModel) -> kernels.FlatForest:
+    """The model's trees as flat node arrays for the vectorised walk."""
+    feature, threshold, left, right, value, roots = [], [], [], [], [], []
+    depth = 0
+    for tree in model.trees:
+        base = len(feature)
+        roots.append(base)
+        ids = sorted(tree)
+        pos = {node_id: base + i for i, node_id in enumerate(ids)}
+        for node_id in ids:
+            node = tree[node_id]
+            if node.is_leaf:
+                feature.append(0)
+                threshold.append(float("inf"))
+                left.append(pos[node_id])
+                right.append(pos[node_id])
+                value.append(float(node.value or 0.0))
+            else:
+                feature.append(node.feature)
+                threshold.append(float(node.threshold))
+                left.append(pos[node.left])
+                right.append(pos[node.right])
+                value.append(0.0)
+        depth = max(depth, _depth(tree, 0))
+    return kernels.FlatForest(feature, threshold, left, right, value, roots, depth, model.init_margin)
+
+
+def _depth(tree: dict[int, Node], node_id: int) -> int:
+    node = tree[node_id]
+    if node.is_leaf:
+        return 0
+    return 1 + max(_depth(tree, node.left), _depth(tree, node.right))
+
+
+def with_margins(df: DataFrame, models: Sequence[TreeModel], feature_cols: Sequence[str], margin_cols: Sequence[str]) -> DataFrame:
+    """Add one margin column per model, walking all its trees for every row.
+
+    ``feature_cols[k]`` holds model k's features as ``array<double>`` in
+    order.  A fused CASE expression over a hundred trees outgrows the JVM's
+    64 KB method limit and drops out of code generation, so the walk runs
+    as a vectorised NumPy kernel over Arrow batches instead: every (row,
+    tree) pair advances one level per step, ``depth`` steps in all.
+    """
+    fields = [df.schema.fieldNames().index(c) for c in feature_cols]
+    out_schema = T.StructType(df.schema.fields + [T.StructField(c, T.DoubleType()) for c in margin_cols])
+    run = kernels.margin_batches(
+        [flat_forest(m) for m in models], fields, [m.n_features for m in models], list(margin_cols)
     )
+    return df.mapInArrow(run, out_schema)
+
+
+def score(
+    inputs: DataFrame, model: TreeModel, keep: Sequence[str], threshold: float | Column = 0.5, with_features: bool = False
+) -> DataFrame:
+    """Score rows of canonical inputs: ``margin``, ``proba`` = 1/(1+exp(-margin)), ``pred``.
+
+    Only ``keep`` and the feature array travel to the Python workers.
+    ``pred`` is 1 when proba >= threshold (a number or a column of ``keep``).
+    """
+    featured = inputs.withColumns(feature_columns(model)).select(*keep, feature_array_of(model).alias("features"))
+    scored = with_margins(featured, [model], ["features"], ["margin"]).withColumn("proba", sigmoid(F.col("margin")))
+    thr = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
     scored = scored.withColumn("pred", F.when(F.col("proba") >= thr, F.lit(1)).otherwise(F.lit(0)))
-    if not keep_features:
-        scored = scored.drop(*[feature_alias(i) for i in range(model.n_features)])
-    return scored
+    return scored if with_features else scored.drop("features")
+
+
+def score_models(inputs: DataFrame, models: Sequence[TreeModel], keep: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    """Score every row with every model in one pass, one output row per (row, model)."""
+    cols: dict[str, Column] = {}
+    arrays = []
+    for m_i, model in enumerate(models):
+        cols.update(feature_columns(model, f"_m{m_i}f"))
+    featured = inputs.withColumns(cols).select(
+        *keep, *[feature_array_of(m, f"_m{i}f").alias(f"_x{i}") for i, m in enumerate(models)]
+    )
+    arrays = [f"_x{i}" for i in range(len(models))]
+    margins = [f"_margin{i}" for i in range(len(models))]
+    walked = with_margins(featured, models, arrays, margins)
+    pairs = F.array(
+        *[F.struct(F.lit(m.name).alias("model_name"), F.col(margins[i]).alias("margin")) for i, m in enumerate(models)]
+    )
+    exploded = walked.select(*keep, F.explode(pairs).alias("_s")).select(*keep, "_s.model_name", "_s.margin")
+    return exploded.withColumn("proba", sigmoid(F.col("margin"))).withColumn(
+        "pred", F.when(F.col("proba") >= F.lit(float(threshold)), F.lit(1)).otherwise(F.lit(0))
+    )
