@@ -30,7 +30,7 @@ def load_and_clean_approvals(spark: SparkSession, data_dir: str, out_dir: str |
     rule).  Returns the full rows, read back from the written table.
     """
     study = PermitStudy(spark, data_dir)
-    out_dir = out_dir or job_dir(spark, "load_and_clean_approvals")
+    out_dir = out_dir or job_dir(spark, "load_and_clean_approvals", data_dir)
     full = clean.full_rows(study.cases).select(*CLEAN_COLUMNS)
     sinks.write_table(full, f"{out_dir}/full", partition_by=[S.YEAR])
     written = sinks.read_table(spark, f"{out_dir}/full")
@@ -87,7 +87,7 @@ def ingest_validated_approvals(
     from the two tables.
     """
     study = PermitStudy(spark, data_dir)
-    out_dir = out_dir or job_dir(spark, "ingest_validated_approvals")
+    out_dir = out_dir or job_dir(spark, "ingest_validated_approvals", data_dir)
     checked = study.cases.withColumn("reject_reason", clean.reject_reason()).withColumn("delivery", F.lit(delivery))
     raw_cols = list(study.raw.columns)
     curated = checked.where(F.col("reject_reason").isNull()).select(*raw_cols, S.YEAR, "delivery")

@@ -237,7 +237,7 @@ def metrics_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     models = study.current_scores.select("model_name").distinct()
     data = data_block(study)
     report = with_scalars(models.join(rates, "model_name", "left").join(auc, "model_name", "left"), data)
-    out_dir = out_dir or job_dir(spark, "metrics_report")
+    out_dir = out_dir or job_dir(spark, "metrics_report", data_dir)
     document = report.select(
         "model_name", "accuracy", "precision", "recall", "roc_auc",
         F.struct("train_n", "test_n", "cutoff_days", "train_delay_rate").alias("data"),

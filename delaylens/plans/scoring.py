@@ -30,7 +30,7 @@ def score_with_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     models = trees.load_models(*tables.model_tables(spark, data_dir))
     located = study.cases.where(F.col(S.IN_MODELING))
     scored = trees.score_models(study.model_inputs(located), models, keep=[S.ID])
-    out_dir = out_dir or job_dir(spark, "score_with_model")
+    out_dir = out_dir or job_dir(spark, "score_with_model", data_dir)
     sinks.write_table(scored, out_dir, partition_by=["model_name"])
     return sinks.read_table(spark, out_dir).select(S.ID, "model_name", "margin", "proba", "pred")
 
@@ -54,7 +54,7 @@ def scored_test_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     Error analyses read this table instead of scoring again.
     """
     study = PermitStudy(spark, data_dir)
-    out_dir = out_dir or job_dir(spark, "scored_test_table")
+    out_dir = out_dir or job_dir(spark, "scored_test_table", data_dir)
     return write_scored_test_table(study, out_dir)
 
 
@@ -75,7 +75,7 @@ def error_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     rounded to 3 decimals, half to even.  Returns the per-type table.
     """
     study = PermitStudy(spark, data_dir)
-    out_dir = out_dir or job_dir(spark, "error_report")
+    out_dir = out_dir or job_dir(spark, "error_report", data_dir)
     scored = write_scored_test_table(study, f"{out_dir}/scored")
     by_type = _rounded(metrics.group_metrics(scored.withColumnRenamed("type_grouped", "type"), ["type"]))
     y, pred = F.col("y"), F.col("pred")

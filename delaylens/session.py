@@ -9,6 +9,7 @@ private folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -59,6 +60,14 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
-    """Stable output location of one job below the shared folder."""
-    return "/".join([shared_dir(spark), "delaylens", job, *parts])
+def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Stable output location of one job below the shared folder.
+
+    With ``source`` (the input folder) the location is also keyed by a short
+    digest of it, so runs over different inputs never share tables, while a
+    rerun over the same input finds and replaces its own.
+    """
+    parts = [shared_dir(spark), "delaylens", job]
+    if source is not None:
+        parts.append(hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12])
+    return "/".join(parts)
