@@ -2,7 +2,8 @@
 
 For one tree and a set S of features "known" to the explainer, v(S) follows
 the row's branch at splits on features in S and otherwise averages both
-children weighted by their share of the parent's cover.  Per leaf L with
+children weighted by their share of the two children's covers (which add
+up to the parent's cover).  Per leaf L with
 value v_L and distinct path features P (|P| = M), v(S) is a sum over leaves
 of v_L x prod_{j in P} (o_j if j in S else z_j), where o_j says whether the
 row satisfies every split on j along the path and z_j is the product of the
@@ -46,9 +47,9 @@ def _paths(tree: dict[int, Node]) -> Iterator[tuple[Node, list[tuple[int, float,
         if node.is_leaf:
             yield node, path
             continue
-        parent = node.cover if node.cover else 1.0
+        total = tree[node.left].cover + tree[node.right].cover
         for child, left in ((node.left, True), (node.right, False)):
-            ratio = tree[child].cover / parent
+            ratio = tree[child].cover / total if total > 0 else 0.5
             stack.append((child, path + [(node.feature, float(node.threshold), left, ratio)]))
 
 

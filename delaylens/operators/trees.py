@@ -94,10 +94,61 @@ def load_tree_model(
             value=r["leaf_value"],
             cover=float(r["cover"]),
         )
-    trees = [by_tree[t] for t in sorted(by_tree)]
+    trees = [normalise_tree(by_tree[t], len(names)) for t in sorted(by_tree)]
     return TreeModel(name=name, init_margin=float(head["init_margin"]), feature_names=names, trees=trees)
 
 
+def normalise_tree(raw: dict[int, Node], n_features: int, max_depth: int = 64) -> dict[int, Node]:
+    """Rewrite a stored tree so every node is a clean leaf or a clean split.
+
+    The rules follow how a row walks a stored tree: a node with a value is a
+    leaf; a node without a value or children is a leaf worth 0; a split
+    whose test cannot be made (no feature, unknown feature or no threshold)
+    sends every row right, so it is replaced by its right child; a missing
+    child is a leaf worth 0.  Covers are kept for the averaging of
+    attributions, with a missing child's cover taken as the parent's cover
+    minus its sibling's.
+    """
+    out: dict[int, Node] = {}
+    next_id = [max(raw, default=0) + 1]
+
+    def fresh() -> int:
+        next_id[0] += 1
+        return next_id[0]
+
+    def build(node_id: int | None, cover: float, depth: int) -> int:
+        if depth > max_depth:
+            raise ValueError("tree deeper than the limit, or with a cycle")
+        node = raw.get(node_id) if node_id is not None else None
+        if node is None:
+            new = fresh()
+            out[new] = Node(None, None, None, None, 0.0, max(cover, 0.0))
+            return new
+        if node.value is not None:
+            out[node_id] = Node(None, None, None, None, float(node.value), node.cover)
+            return node_id
+        if node.left is None and node.right is None:
+            out[node_id] = Node(None, None, None, None, 0.0, node.cover)
+            return node_id
+        testable = (
+            node.feature is not None and 0 <= node.feature < n_features
+            and node.threshold is not None and node.threshold == node.threshold
+        )
+        if not testable:
+            return build(node.right, node.cover, depth + 1)
+        left_cover = raw[node.left].cover if node.left in raw else node.cover - (raw[node.right].cover if node.right in raw else 0.0)
+        right_cover = raw[node.right].cover if node.right in raw else node.cover - left_cover
+        left = build(node.left, left_cover, depth + 1)
+        right = build(node.right, right_cover, depth + 1)
+        out[node_id] = Node(node.feature, float(node.threshold), left, right, None, node.cover)
+        return node_id
+
+    root = build(0, raw[0].cover if 0 in raw else 0.0, 0)
+    if root != 0:
+        out[0] = out[root]
+    return out
+
+
 def load_models(delay_models: DataFrame, model_features: DataFrame, tree_nodes: DataFrame) -> list[TreeModel]:
     """Every model of the tables, in name order."""
     names = sorted(r["model_name"] for r in delay_models.select("model_name").distinct().collect())

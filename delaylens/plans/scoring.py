@@ -123,23 +123,32 @@ MODEL_FEATURE_VALUES_SQL = f"""fv AS (
       WHEN mf.feature_name = 'log_holder_volume' THEN ln(1 + coalesce(r.hn, 0))
     END AS value
   FROM rows_in r, (SELECT DISTINCT * FROM model_features) mf)"""
-TREE_WALK_SQL = """nodes AS (SELECT DISTINCT * FROM tree_nodes)""", """s0 AS (
-  SELECT DISTINCT fv.rid, n.model_name, n.tree, 0 AS node FROM fv JOIN nodes n ON fv.model_name = n.model_name)""", """s1 AS (
-  SELECT s.rid, s.model_name, s.tree, CASE WHEN n.leaf_value IS NOT NULL THEN s.node
-    WHEN fv.value <= n.threshold THEN n.left_node ELSE n.right_node END AS node
-  FROM s0 s JOIN nodes n ON s.model_name = n.model_name AND s.tree = n.tree AND s.node = n.node
-  LEFT JOIN fv ON fv.rid = s.rid AND fv.model_name = s.model_name AND fv.feature_index = n.feature_index)""", """s2 AS (
-  SELECT s.rid, s.model_name, s.tree, CASE WHEN n.leaf_value IS NOT NULL THEN s.node
-    WHEN fv.value <= n.threshold THEN n.left_node ELSE n.right_node END AS node
-  FROM s1 s JOIN nodes n ON s.model_name = n.model_name AND s.tree = n.tree AND s.node = n.node
-  LEFT JOIN fv ON fv.rid = s.rid AND fv.model_name = s.model_name AND fv.feature_index = n.feature_index)""", """s3 AS (
+WALK_STEPS = 8
+
+
+def _walk_step(i: int) -> str:
+    return f"""s{i} AS (
   SELECT s.rid, s.model_name, s.tree, CASE WHEN n.leaf_value IS NOT NULL THEN s.node
     WHEN fv.value <= n.threshold THEN n.left_node ELSE n.right_node END AS node
-  FROM s2 s JOIN nodes n ON s.model_name = n.model_name AND s.tree = n.tree AND s.node = n.node
-  LEFT JOIN fv ON fv.rid = s.rid AND fv.model_name = s.model_name AND fv.feature_index = n.feature_index)""", """margins AS (
-  SELECT s.rid, s.model_name, (SELECT init_margin FROM delay_models d WHERE d.model_name = s.model_name)
-    + sum(n.leaf_value) AS margin
-  FROM s3 s JOIN nodes n ON s.model_name = n.model_name AND s.tree = n.tree AND s.node = n.node GROUP BY 1, 2)"""
+  FROM s{i - 1} s JOIN nodes n ON s.model_name = n.model_name AND s.tree = n.tree AND s.node = n.node
+  LEFT JOIN fv ON fv.rid = s.rid AND fv.model_name = s.model_name AND fv.feature_index = n.feature_index)"""
+
+
+# A walk that reaches a missing node stops there and the tree adds nothing.
+TREE_WALK_SQL = (
+    """nodes AS (SELECT DISTINCT * FROM tree_nodes)""",
+    """s0 AS (
+  SELECT DISTINCT r.rid, n.model_name, n.tree, 0 AS node FROM rows_in r, nodes n
+  WHERE n.model_name IN (SELECT DISTINCT model_name FROM fv))""",
+    *[_walk_step(i) for i in range(1, WALK_STEPS + 1)],
+    f"""leaves AS (
+  SELECT s.rid, s.model_name, sum(n.leaf_value) AS total
+  FROM s{WALK_STEPS} s JOIN nodes n ON s.model_name = n.model_name AND s.tree = n.tree AND s.node = n.node GROUP BY 1, 2)""",
+    """margins AS (
+  SELECT k.rid, k.model_name, d.init_margin + coalesce(l.total, 0.0) AS margin
+  FROM (SELECT DISTINCT rid, model_name FROM fv) k JOIN delay_models d ON d.model_name = k.model_name
+  LEFT JOIN leaves l ON l.rid = k.rid AND l.model_name = k.model_name)""",
+)
 
 ROWS_IN_SQL = f"""rows_in AS (
   SELECT row_number() OVER () AS rid, c.*, {AMOUNT_SQL} AS amount, hn FROM cases c
