@@ -69,32 +69,42 @@ def top_contributions(df: DataFrame, keep: Sequence[str], names: Sequence[str],
     )
 
 
-def driver_sentences(
-    shap: Column,
-    features: Column,
+def with_driver_sentences(
+    df: DataFrame,
     phrases_on: Sequence[str | None],
     phrases_off: Sequence[str | None],
     k: int = 10,
     floor_share: float = 0.1,
     n: int = 3,
-) -> tuple[Column, Column]:
-    """The 'raised' and 'lowered' sentences of one row.
+    shap: str = "shap",
+    features: str = "features",
+) -> DataFrame:
+    """Add ``raised_text`` and ``lowered_text``: each row's drivers in words.
 
     Candidates are the row's k strongest attributions.  A candidate counts if
     its magnitude is at least ``floor_share`` of the row's largest one;
     positive ones raised the estimate, zero or negative ones lowered it.  Each
     takes its on- or off-phrase by the feature value; missing phrases and
     repeats are skipped, and at most ``n`` are kept.
+
+    The steps are separate projections, so each intermediate array is
+    computed once per row rather than once per reference.
     """
     on = F.array(*[F.lit(p).cast("string") for p in phrases_on])
     off = F.array(*[F.lit(p).cast("string") for p in phrases_off])
-    top = ranked_contributions(shap, features, k)
-    floor = F.lit(floor_share) * F.array_max(F.transform(shap, lambda s: F.abs(s)))
+    staged = df.withColumns(
+        {
+            "_top": ranked_contributions(F.col(shap), F.col(features), k),
+            "_floor": F.lit(floor_share) * F.array_max(F.transform(F.col(shap), lambda s: F.abs(s))),
+        }
+    )
 
-    def sentence(keep_sign) -> Column:
-        chosen = F.filter(top, lambda c: keep_sign(c["s"]) & (F.abs(c["s"]) >= floor))
-        words = F.transform(chosen, lambda c: F.when(c["v"] != 0, on[c["i"]]).otherwise(off[c["i"]]))
-        distinct = F.array_distinct(F.filter(words, lambda w: w.isNotNull()))
-        return text.join_phrases(F.slice(distinct, 1, n))
+    def words(keep_sign) -> Column:
+        chosen = F.filter(F.col("_top"), lambda c: keep_sign(c["s"]) & (F.abs(c["s"]) >= F.col("_floor")))
+        phrased = F.transform(chosen, lambda c: F.when(c["v"] != 0, on[c["i"]]).otherwise(off[c["i"]]))
+        return F.slice(F.array_distinct(F.filter(phrased, lambda w: w.isNotNull())), 1, n)
 
-    return sentence(lambda s: s > 0), sentence(lambda s: s <= 0)
+    listed = staged.withColumns({"_raised": words(lambda s: s > 0), "_lowered": words(lambda s: s <= 0)})
+    return listed.withColumns(
+        {"raised_text": text.join_phrases(F.col("_raised")), "lowered_text": text.join_phrases(F.col("_lowered"))}
+    ).drop("_top", "_floor", "_raised", "_lowered")

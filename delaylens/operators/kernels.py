@@ -83,26 +83,58 @@ def margin_batches(forests: list[FlatForest], fields: list[int], widths: list[in
 
 
 class LeafTables:
-    """Per-leaf TreeSHAP contribution tables (see :mod:`delaylens.operators.shap`)."""
+    """Per-leaf TreeSHAP contribution tables (see :mod:`delaylens.operators.shap`), applied to all leaves at once.
 
-    def __init__(self, leaves: list[tuple[np.ndarray, list[list[tuple[float, bool]]], np.ndarray]]):
-        self.leaves = leaves
+    Each leaf has up to ``depth`` splits on up to M distinct features and a
+    table of 2^M contribution vectors.  For a chunk of rows, every split of
+    every leaf is tested in one array operation, the condition bits of each
+    leaf's features are combined into a table index, the contributions are
+    gathered, and a 0/1 matrix adds them into per-feature attributions.
+    """
+
+    CHUNK = 2048
+
+    def __init__(self, leaves: list[tuple[np.ndarray, list[list[tuple[float, bool]]], np.ndarray]], n_features: int):
+        n_leaves = len(leaves)
+        m_max = max((len(f) for f, _, _ in leaves), default=1)
+        s_max = max((sum(len(s) for s in splits) for _, splits, _ in leaves), default=1)
+        self.split_feature = np.zeros((n_leaves, s_max), dtype=np.int64)
+        self.split_threshold = np.zeros((n_leaves, s_max))
+        self.split_left = np.zeros((n_leaves, s_max), dtype=bool)
+        self.split_slot = np.full((n_leaves, s_max), -1, dtype=np.int64)
+        self.slot_valid = np.zeros((n_leaves, m_max), dtype=bool)
+        self.tables = np.zeros((n_leaves, 1 << m_max, m_max))
+        self.scatter = np.zeros((n_leaves * m_max, n_features))
+        for li, (features, splits, table) in enumerate(leaves):
+            k = 0
+            for j, feat in enumerate(features):
+                self.slot_valid[li, j] = True
+                self.scatter[li * m_max + j, feat] = 1.0
+                for thr, left in splits[j]:
+                    self.split_feature[li, k] = feat
+                    self.split_threshold[li, k] = thr
+                    self.split_left[li, k] = left
+                    self.split_slot[li, k] = j
+                    k += 1
+            self.tables[li, : table.shape[0], : table.shape[1]] = table
+        self.m_max = m_max
+        self.leaf_index = np.arange(n_leaves)[None, :]
 
     def attributions(self, x: np.ndarray, n_features: int) -> np.ndarray:
         out = np.zeros((x.shape[0], n_features))
+        if not len(self.tables):
+            return out
         with np.errstate(invalid="ignore"):
-            for features, splits, table in self.leaves:
-                pattern = np.zeros(x.shape[0], dtype=np.int64)
-                for j, feat in enumerate(features):
-                    ok = np.ones(x.shape[0], dtype=bool)
-                    col = x[:, feat]
-                    for thr, left in splits[j]:
-                        below = col <= thr
-                        ok &= below if left else ~below
+            for start in range(0, x.shape[0], self.CHUNK):
+                chunk = x[start : start + self.CHUNK]
+                below = chunk[:, self.split_feature] <= self.split_threshold
+                holds = np.where(self.split_left, below, ~below)
+                pattern = np.zeros(holds.shape[:2], dtype=np.int64)
+                for j in range(self.m_max):
+                    ok = np.all(holds | (self.split_slot != j), axis=2) & self.slot_valid[:, j]
                     pattern |= ok.astype(np.int64) << j
-                contrib = table[pattern]
-                for j, feat in enumerate(features):
-                    out[:, feat] += contrib[:, j]
+                contrib = self.tables[self.leaf_index, pattern]
+                out[start : start + self.CHUNK] = contrib.reshape(chunk.shape[0], -1) @ self.scatter
         return out
 
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from delaylens.operators import kernels
+from delaylens.operators import trees
 from delaylens.operators.trees import Node, TreeModel
 
 # A leaf's table has 2^M rows; paths longer than this are refused.
@@ -97,7 +98,7 @@ def leaf_tables(model: TreeModel) -> tuple[kernels.LeafTables, float]:
             if len(order) > MAX_PATH_FEATURES:
                 raise ValueError("tree path with too many distinct features")
             leaves.append((np.array(order), [splits[f] for f in order], _leaf_table(value, z)))
-    return kernels.LeafTables(leaves), base
+    return kernels.LeafTables(leaves, model.n_features), base
 
 
 def with_shap(df: DataFrame, model: TreeModel, features: str = "features", out: str = "shap") -> DataFrame:
@@ -109,6 +110,7 @@ def with_shap(df: DataFrame, model: TreeModel, features: str = "features", out:
     """
     tables, base = leaf_tables(model)
     n = model.n_features
+    df = trees.spread_for_kernel(df)
     field = df.schema.fieldNames().index(features)
     out_schema = T.StructType(df.schema.fields + [T.StructField(out, T.ArrayType(T.DoubleType()))])
     return df.mapInArrow(kernels.shap_batches(tables, field, n, out), out_schema).withColumn("base", F.lit(base))

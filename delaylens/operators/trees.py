@@ -231,6 +231,20 @@ def _depth(tree: dict[int, Node], node_id: int) -> int:
     return 1 + max(_depth(tree, node.left), _depth(tree, node.right))
 
 
+def spread_for_kernel(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before a Python kernel when the input has fewer partitions.
+
+    A large input already has many partitions and is left alone; a small one
+    (a single file or row group) would otherwise run the kernel in one task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_margins(df: DataFrame, models: Sequence[TreeModel], feature_cols: Sequence[str], margin_cols: Sequence[str]) -> DataFrame:
     """Add one margin column per model, walking all its trees for every row.
 
@@ -240,6 +254,7 @@ def with_margins(df: DataFrame, models: Sequence[TreeModel], feature_cols: Seque
     as a vectorised NumPy kernel over Arrow batches instead: every (row,
     tree) pair advances one level per step, ``depth`` steps in all.
     """
+    df = spread_for_kernel(df)
     fields = [df.schema.fieldNames().index(c) for c in feature_cols]
     out_schema = T.StructType(df.schema.fields + [T.StructField(c, T.DoubleType()) for c in margin_cols])
     run = kernels.margin_batches(

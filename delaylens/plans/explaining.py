@@ -129,5 +129,5 @@ def explanation_text(spark: SparkSession, data_dir: str) -> DataFrame:
     study = PermitStudy(spark, data_dir)
     model = study.tree_model(EXPLAINED_MODEL)
     on, off = model_phrases(spark, data_dir, model)
-    raised, lowered = explain.driver_sentences(F.col("shap"), F.col("features"), on, off)
-    return explained_test_rows(study).select(S.ID, raised.alias("raised_text"), lowered.alias("lowered_text"))
+    worded = explain.with_driver_sentences(explained_test_rows(study), on, off)
+    return worded.select(S.ID, "raised_text", "lowered_text")

@@ -89,10 +89,8 @@ def score_scenarios_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scored_scenarios(spark, data_dir, with_features=True)
     explained = shap.with_shap(scored, model)
     on, off = explaining.model_phrases(spark, data_dir, model)
-    raised, lowered = explain.driver_sentences(F.col("shap"), F.col("features"), on, off)
-    worded = explained.select(
-        "scenario_id", "approval_type", "default_type", "threshold", "proba", "pred",
-        raised.alias("raised_text"), lowered.alias("lowered_text"),
+    worded = explain.with_driver_sentences(explained, on, off).select(
+        "scenario_id", "approval_type", "default_type", "threshold", "proba", "pred", "raised_text", "lowered_text"
     )
     anchored = scenarios.base_rate_gap(worded, base_rates(spark, data_dir))
     return anchored.select(

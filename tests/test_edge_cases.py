@@ -204,10 +204,9 @@ def test_drivers_deduplicate_location_and_keep_zero_as_lowered(spark):
     on = ["the project location", "the project location", "x on", "y on"]
     off = ["the project location", "the project location", "x off", "y off"]
     df = spark.createDataFrame([(shap, values)], "shap array<double>, features array<double>")
-    raised, lowered = explain.driver_sentences(F.col("shap"), F.col("features"), on, off)
-    r = df.select(raised.alias("r"), lowered.alias("l")).first()
-    assert r["r"] == "the project location"
-    assert r["l"] == "y on"
+    r = explain.with_driver_sentences(df, on, off).first()
+    assert r["raised_text"] == "the project location"
+    assert r["lowered_text"] == "y on"
 
 
 def test_join_phrases_forms(spark):
