@@ -12,6 +12,8 @@ aggregate brought to the driver (one number).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,8 +59,18 @@ def modeling_rows(cases: DataFrame) -> DataFrame:
     return cases.where(is_modeling())
 
 
+def issued_in(year: int, end: str = S.ISSUED) -> Column:
+    """End date within the calendar year, as a range the Parquet reader can push down.
+
+    Equivalent to ``year(end) = year``, but written on the stored column so
+    row groups (and year partitions) outside the range are skipped.
+    """
+    start, stop = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
+    return (F.col(end) >= F.lit(start).cast("timestamp_ntz")) & (F.col(end) < F.lit(stop).cast("timestamp_ntz"))
+
+
 def in_year(cases: DataFrame, year: int) -> DataFrame:
-    return cases.where(F.col(S.YEAR) == F.lit(year))
+    return cases.where(issued_in(year))
 
 
 def split_name(train_year: int = S.TRAIN_YEAR, test_year: int = S.TEST_YEAR) -> Column:

@@ -64,29 +64,41 @@ def load_tree_model(
     name: str,
     max_nodes: int = MAX_MODEL_NODES,
 ) -> TreeModel:
-    """Collect one model's tables after checking the node count.
+    """Collect one model's tables after checking the node count."""
+    models = load_models(delay_models, model_features, tree_nodes, [name], max_nodes)
+    if not models:
+        raise ValueError(f"unknown model {name!r}")
+    return models[0]
+
+
+def load_models(
+    delay_models: DataFrame,
+    model_features: DataFrame,
+    tree_nodes: DataFrame,
+    names: Sequence[str] | None = None,
+    max_nodes: int = MAX_MODEL_NODES,
+) -> list[TreeModel]:
+    """Collect the named models (all when ``names`` is None), in name order.
 
-    Repeated rows of the feature and node tables are copies and are dropped.
+    The node count is checked before anything is collected.  Repeated rows of
+    the feature and node tables are copies and are dropped.
     """
-    nodes = tree_nodes.where(F.col("model_name") == name).dropDuplicates(["tree", "node"])
+    heads = delay_models if names is None else delay_models.where(F.col("model_name").isin(list(names)))
+    starts = {r["model_name"]: float(r["init_margin"]) for r in heads.select("model_name", "init_margin").collect()}
+    wanted = sorted(starts)
+    nodes = tree_nodes.where(F.col("model_name").isin(wanted)).dropDuplicates(["model_name", "tree", "node"])
     n_nodes = nodes.count()
-    if n_nodes > max_nodes:
-        raise ValueError(f"model {name!r} has {n_nodes} nodes, above the limit of {max_nodes}")
-    head = delay_models.where(F.col("model_name") == name).select("init_margin").first()
-    if head is None:
-        raise ValueError(f"unknown model {name!r}")
+    if n_nodes > max_nodes * max(len(wanted), 1):
+        raise ValueError(f"models {wanted} have {n_nodes} nodes, above the limit of {max_nodes} per model")
     feats = (
-        model_features.where(F.col("model_name") == name)
-        .dropDuplicates(["feature_index"])
-        .orderBy("feature_index")
+        model_features.where(F.col("model_name").isin(wanted))
+        .dropDuplicates(["model_name", "feature_index"])
+        .orderBy("model_name", "feature_index")
         .collect()
     )
-    names = [r["feature_name"] for r in feats]
-    if [r["feature_index"] for r in feats] != list(range(len(names))):
-        raise ValueError(f"model {name!r}: feature indexes are not 0..n-1")
-    by_tree: dict[int, dict[int, Node]] = {}
+    by_model: dict[str, dict[int, dict[int, Node]]] = {m: {} for m in wanted}
     for r in nodes.collect():
-        by_tree.setdefault(r["tree"], {})[r["node"]] = Node(
+        by_model[r["model_name"]].setdefault(r["tree"], {})[r["node"]] = Node(
             feature=r["feature_index"],
             threshold=r["threshold"],
             left=r["left_node"],
@@ -94,8 +106,15 @@ def load_tree_model(
             value=r["leaf_value"],
             cover=float(r["cover"]),
         )
-    trees = [normalise_tree(by_tree[t], len(names)) for t in sorted(by_tree)]
-    return TreeModel(name=name, init_margin=float(head["init_margin"]), feature_names=names, trees=trees)
+    models = []
+    for m in wanted:
+        rows = [r for r in feats if r["model_name"] == m]
+        names_m = [r["feature_name"] for r in rows]
+        if [r["feature_index"] for r in rows] != list(range(len(names_m))):
+            raise ValueError(f"model {m!r}: feature indexes are not 0..n-1")
+        trees = [normalise_tree(t, len(names_m)) for _, t in sorted(by_model[m].items())]
+        models.append(TreeModel(name=m, init_margin=starts[m], feature_names=names_m, trees=trees))
+    return models
 
 
 def normalise_tree(raw: dict[int, Node], n_features: int, max_depth: int = 64) -> dict[int, Node]:
@@ -149,12 +168,6 @@ def normalise_tree(raw: dict[int, Node], n_features: int, max_depth: int = 64) -
     return out
 
 
-def load_models(delay_models: DataFrame, model_features: DataFrame, tree_nodes: DataFrame) -> list[TreeModel]:
-    """Every model of the tables, in name order."""
-    names = sorted(r["model_name"] for r in delay_models.select("model_name").distinct().collect())
-    return [load_tree_model(delay_models, model_features, tree_nodes, n) for n in names]
-
-
 def feature_alias(index: int, prefix: str = "_f") -> str:
     return f"{prefix}{index}"
 
@@ -281,7 +294,6 @@ def score(
 def score_models(inputs: DataFrame, models: Sequence[TreeModel], keep: Sequence[str], threshold: float = 0.5) -> DataFrame:
     """Score every row with every model in one pass, one output row per (row, model)."""
     cols: dict[str, Column] = {}
-    arrays = []
     for m_i, model in enumerate(models):
         cols.update(feature_columns(model, f"_m{m_i}f"))
     featured = inputs.withColumns(cols).select(

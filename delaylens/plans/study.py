@@ -107,10 +107,9 @@ class PermitStudy:
 
     def modeling(self) -> DataFrame:
         """Modeling rows of both periods with their split name."""
-        return (
-            clean.modeling_rows(self.cases)
-            .withColumn("split", clean.split_name(self.train_year, self.test_year))
-            .where(F.col("split").isNotNull())
+        periods = clean.issued_in(self.train_year) | clean.issued_in(self.test_year)
+        return clean.modeling_rows(self.cases.where(periods)).withColumn(
+            "split", clean.split_name(self.train_year, self.test_year)
         )
 
     # --- fitted state -----------------------------------------------------
