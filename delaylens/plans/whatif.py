@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from delaylens.operators import explain, scenarios, shap, trees
 from delaylens.plans import explaining
-from delaylens.plans.rates import base_rates, type_defaults
+from delaylens.plans.rates import BASE_RATES_SQL, TYPE_DEFAULTS_SQL, base_rates, type_defaults
+from delaylens.plans.scoring import TREE_WALK_SQL
 from delaylens.plans.study import PermitStudy
 from delaylens.sources import tables
 
@@ -97,3 +98,83 @@ def score_scenarios_explained(spark: SparkSession, data_dir: str) -> DataFrame:
         "scenario_id", "approval_type", "default_type", "threshold", "proba", "pred",
         "overall_rate", "type_rate", "gap_points", "side", "raised_text", "lowered_text",
     )
+
+
+# DuckDB reference SQL: scenario inputs encoded by feature name (as the model
+# tables spell them), the completed-scenario rules, and the tree walk.
+SCENARIO_FEATURE_VALUES_SQL = """fv AS (
+  SELECT r.rid, mf.model_name, mf.feature_index,
+    CASE
+      WHEN mf.feature_name = 'gis_latitude' THEN r.latitude
+      WHEN mf.feature_name = 'gis_longitude' THEN r.longitude
+      WHEN mf.feature_name = 'type_Other' THEN CASE WHEN r.approval_type IS NULL OR r.approval_type NOT IN (
+          SELECT substr(m2.feature_name, 6) FROM model_features m2
+          WHERE m2.model_name = mf.model_name AND m2.feature_name LIKE 'type%' AND m2.feature_name <> 'type_Other')
+        THEN 1.0 ELSE 0.0 END
+      WHEN starts_with(mf.feature_name, 'type_') THEN CASE WHEN r.approval_type = substr(mf.feature_name, 6) THEN 1.0 ELSE 0.0 END
+      WHEN starts_with(mf.feature_name, 'month_') THEN
+        CASE WHEN r.submit_month = CAST(substr(mf.feature_name, 7) AS INTEGER) THEN 1.0 ELSE 0.0 END
+      WHEN mf.feature_name = 'has_project' THEN CASE WHEN r.has_project THEN 1.0 ELSE 0.0 END
+      WHEN starts_with(mf.feature_name, 'proc_') THEN
+        CASE WHEN r.processing_code = replace(substr(mf.feature_name, 6), '_', ' ') THEN 1.0 ELSE 0.0 END
+      WHEN mf.feature_name = 'has_valuation' THEN CASE WHEN r.valuation > 0 THEN 1.0 ELSE 0.0 END
+      WHEN mf.feature_name = 'log_valuation' THEN CASE WHEN r.valuation > 0 THEN ln(1 + r.valuation) ELSE 0.0 END
+      WHEN mf.feature_name = 'log_scope_len' THEN ln(1 + coalesce(r.scope_len_eff, 0))
+      WHEN mf.feature_name = 'log_holder_volume' THEN ln(1 + coalesce(r.holder, 0))
+    END AS value
+  FROM rows_in r, (SELECT DISTINCT * FROM model_features WHERE model_name = 'v2') mf)"""
+
+ENCODE_SCENARIOS_SQL = f"""WITH rows_in AS (
+  SELECT scenario_id AS rid, approval_type, submit_month, latitude, longitude, has_project, processing_code, valuation,
+    coalesce(scope_len, length(coalesce(scope_text, ''))::DOUBLE) AS scope_len_eff,
+    holder_permits_per_year::DOUBLE AS holder FROM scenarios),
+{SCENARIO_FEATURE_VALUES_SQL}
+SELECT rid AS scenario_id, list(value ORDER BY feature_index) AS features FROM fv GROUP BY rid"""
+
+
+def _snap_sql(v: str) -> str:
+    return (
+        f"CASE WHEN {v} IS NULL THEN NULL WHEN abs({v} - 1) <= abs({v} - 5) THEN 1 "
+        f"WHEN abs({v} - 5) <= abs({v} - 50) THEN 5 WHEN abs({v} - 50) <= abs({v} - 300) THEN 50 ELSE 300 END"
+    )
+
+
+FILLED_SQL = f"""defaults AS ({TYPE_DEFAULTS_SQL}),
+typed AS (SELECT sc.*, CASE WHEN sc.approval_type IN (SELECT type FROM defaults) THEN sc.approval_type ELSE 'Other' END
+    AS default_type FROM scenarios sc),
+filled AS (
+  SELECT t.scenario_id, t.default_type, t.approval_type, coalesce(t.has_project, d.has_project) AS has_project,
+    coalesce(t.processing_code, CASE WHEN d.processing_code IN ('Standard', 'Express', 'Expedite', 'Not Required')
+                                     THEN d.processing_code END) AS processing_code,
+    coalesce(t.valuation, d.valuation) AS valuation,
+    CASE WHEN t.scope_len IS NOT NULL THEN t.scope_len
+         WHEN t.scope_text IS NULL OR t.scope_text = '' THEN d.scope_len
+         ELSE length(t.scope_text)::DOUBLE END AS scope_len,
+    coalesce(t.holder_permits_per_year::DOUBLE, ({_snap_sql('d.holder_volume')})::DOUBLE) AS holder_volume,
+    t.submit_month, coalesce(t.latitude, 35.775) AS latitude, coalesce(t.longitude, -97.45) AS longitude,
+    coalesce(t.threshold, 0.5) AS threshold
+  FROM typed t LEFT JOIN defaults d ON d.type = t.default_type)"""
+
+FILL_SCENARIO_DEFAULTS_SQL = f"""WITH {FILLED_SQL}
+SELECT scenario_id, default_type, has_project, processing_code, valuation, scope_len, holder_volume, submit_month,
+  latitude, longitude, threshold FROM filled"""
+
+SCORED_SCENARIOS_SQL = f"""{FILLED_SQL},
+rows_in AS (
+  SELECT scenario_id AS rid, approval_type, submit_month, latitude, longitude, has_project, processing_code, valuation,
+    scope_len AS scope_len_eff, holder_volume AS holder FROM filled),
+{SCENARIO_FEATURE_VALUES_SQL},
+{",".join(TREE_WALK_SQL)},
+scored AS (
+  SELECT f.scenario_id, f.approval_type, f.threshold, m.margin, 1 / (1 + exp(-m.margin)) AS proba
+  FROM margins m JOIN filled f ON f.scenario_id = m.rid)"""
+
+SCENARIO_SCORES_SQL = f"""WITH {SCORED_SCENARIOS_SQL}
+SELECT scenario_id, threshold, margin, proba, CASE WHEN proba >= threshold THEN 1 ELSE 0 END AS pred FROM scored"""
+
+BASE_RATE_GAP_SQL = f"""WITH {SCORED_SCENARIOS_SQL},
+rates AS ({BASE_RATES_SQL})
+SELECT s.scenario_id, s.proba, (SELECT rate FROM rates WHERE level = 'overall') AS overall_rate, r.rate AS type_rate,
+  (s.proba - r.rate) * 100 AS gap_points,
+  CASE WHEN r.rate IS NULL THEN NULL WHEN (s.proba - r.rate) * 100 > 0 THEN 'above' ELSE 'below' END AS side
+FROM scored s LEFT JOIN (SELECT * FROM rates WHERE level = 'type') r ON r.type = s.approval_type"""
