@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens.functions import text
@@ -30,14 +30,27 @@ def long_attributions(df: DataFrame, keep: Sequence[str], names: Sequence[str])
 
 
 def global_importance(df: DataFrame, names: Sequence[str], k: int = 15) -> DataFrame:
-    """Features ranked by mean |attribution| over rows; the top k (ties: smaller index)."""
-    long = long_attributions(df, [], names)
-    mean_abs = long.groupBy("feature_index", "feature_name").agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))
-    top = mean_abs.orderBy(F.col("mean_abs_shap").desc(), F.col("feature_index").asc()).limit(k)
-    from pyspark.sql import Window
+    """Features ranked by mean |attribution| over rows; the top k (ties: smaller index).
 
+    One global aggregation with one average per feature, so the row arrays
+    are never exploded; only the per-feature results (one per feature) are
+    ranked.
+    """
+    means = df.agg(*[F.avg(F.abs(F.col("shap")[i])).alias(f"_m{i}") for i in range(len(names))])
+    per_feature = means.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("feature_index"), F.lit(n).alias("feature_name"), F.col(f"_m{i}").alias("mean_abs_shap"))
+                    for i, n in enumerate(names)
+                ]
+            )
+        ).alias("_f")
+    ).select("_f.*")
     rank = F.row_number().over(Window.orderBy(F.col("mean_abs_shap").desc(), F.col("feature_index").asc()))
-    return top.select(rank.cast("int").alias("rank"), "feature_index", "feature_name", "mean_abs_shap")
+    return per_feature.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select(
+        "rank", "feature_index", "feature_name", "mean_abs_shap"
+    )
 
 
 def ranked_contributions(shap: Column, features: Column, k: int) -> Column:

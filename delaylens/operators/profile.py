@@ -42,27 +42,29 @@ def null_counts(df: DataFrame, row_sets: dict[str, Column], columns: Sequence[st
     """Missing values per (row set, column) for several row sets in one scan.
 
     ``row_sets`` maps a name to the condition selecting its rows; a row may
-    belong to several sets.  Output: row_set, column_name, n_null, n_rows.
+    belong to several sets.  Every count is a conditional count in one global
+    aggregation, so rows are neither copied nor shuffled.  Output: row_set,
+    column_name, n_null, n_rows.
     """
     columns = list(columns) if columns is not None else df.columns
     names = list(row_sets)
-    member = F.filter(
-        F.array(*[F.when(row_sets[n], F.lit(n)) for n in names]), lambda x: x.isNotNull()
-    )
-    tagged = df.select(F.explode(member).alias("row_set"), *[F.col(c) for c in columns])
-    counts = tagged.groupBy("row_set").agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)]
-    )
+    aggs = []
+    for s, name in enumerate(names):
+        member = F.coalesce(row_sets[name], F.lit(False))
+        aggs.append(F.count_if(member).alias(f"_rows{s}"))
+        aggs += [F.count_if(member & F.col(c).isNull()).alias(f"_n{s}_{i}") for i, c in enumerate(columns)]
+    counts = df.agg(*aggs)
     items = [
         F.struct(
-            F.col("row_set"),
+            F.lit(name).alias("row_set"),
             F.lit(c).alias("column_name"),
-            F.col(f"_n{i}").alias("n_null"),
-            F.col("_rows").alias("n_rows"),
+            F.col(f"_n{s}_{i}").alias("n_null"),
+            F.col(f"_rows{s}").alias("n_rows"),
         )
+        for s, name in enumerate(names)
         for i, c in enumerate(columns)
     ]
-    return counts.select(F.explode(F.array(*items)).alias("_i")).select("_i.*")
+    return _unpivot(counts, items)
 
 
 def coverage_profile(df: DataFrame, columns: Sequence[str], key: str, width: int = 60) -> DataFrame:

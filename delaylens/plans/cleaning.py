@@ -194,15 +194,29 @@ def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of always predicting on time, on test full and test modeling rows."""
     study = PermitStudy(spark, data_dir)
     labelled = study.labelled(study.test_full)
-    row_set = F.explode(
-        F.when(F.col(S.IN_MODELING), F.array(F.lit("test_full"), F.lit("test_modeling"))).otherwise(
-            F.array(F.lit("test_full"))
-        )
+    modeling = F.col(S.IN_MODELING)
+    counts = labelled.agg(
+        F.count(F.lit(1)).alias("n_full"),
+        F.sum("y").alias("late_full"),
+        F.count_if(modeling).alias("n_modeling"),
+        F.count_if(modeling & (F.col("y") == 1)).alias("late_modeling"),
     )
-    out = labelled.select(row_set.alias("row_set"), "y").groupBy("row_set").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.col("y").cast("double")).alias("delay_rate")
-    )
-    return out.withColumn("naive_accuracy", F.lit(1.0) - F.col("delay_rate"))
+    sets = [("test_full", "n_full", "late_full"), ("test_modeling", "n_modeling", "late_modeling")]
+    rows = counts.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("row_set"),
+                        F.col(n).alias("n"),
+                        F.try_divide(F.col(late).cast("double"), F.col(n).cast("double")).alias("delay_rate"),
+                    )
+                    for name, n, late in sets
+                ]
+            )
+        ).alias("_s")
+    ).select("_s.*")
+    return rows.withColumn("naive_accuracy", F.lit(1.0) - F.col("delay_rate"))
 
 
 NAIVE_BASELINE_SQL = with_sql(

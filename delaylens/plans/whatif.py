@@ -178,3 +178,14 @@ SELECT s.scenario_id, s.proba, (SELECT rate FROM rates WHERE level = 'overall')
   (s.proba - r.rate) * 100 AS gap_points,
   CASE WHEN r.rate IS NULL THEN NULL WHEN (s.proba - r.rate) * 100 > 0 THEN 'above' ELSE 'below' END AS side
 FROM scored s LEFT JOIN (SELECT * FROM rates WHERE level = 'type') r ON r.type = s.approval_type"""
+
+
+def scenario_contributions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each completed scenario's k strongest attributions under the v2 model, with direction.
+
+    The data behind the what-if form's bar chart, for a whole table of cases.
+    """
+    study = PermitStudy(spark, data_dir)
+    model = study.tree_model(SCORING_MODEL)
+    explained = shap.with_shap(scored_scenarios(spark, data_dir, with_features=True), model)
+    return explain.top_contributions(explained, ["scenario_id"], model.feature_names, k)

@@ -127,3 +127,17 @@ def test_repeated_node_rows_are_copies(spark, model):
     tn = spark.createDataFrame(NODES + NODES[:3], schema.TREE_NODES)
     again = trees.load_tree_model(dm, mf, tn, "m")
     assert again.feature_names == model.feature_names and len(again.trees) == 2
+
+
+def test_global_importance_ranks_mean_absolute_attribution(spark, model):
+    from delaylens.operators import explain
+
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(ROWS)], "id long, features array<double>")
+    explained = shap.with_shap(df, model)
+    phi = np.array([r["shap"] for r in explained.collect()])
+    means = np.abs(phi).mean(axis=0)
+    order = sorted(range(len(FEATURES)), key=lambda i: (-means[i], i))[:3]
+    got = explain.global_importance(explained, FEATURES, k=3).orderBy("rank").collect()
+    assert [r["feature_index"] for r in got] == order
+    assert [r["mean_abs_shap"] for r in got] == pytest.approx([means[i] for i in order])
+    assert [r["rank"] for r in got] == [1, 2, 3]
