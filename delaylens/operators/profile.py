@@ -38,6 +38,11 @@ def table_overview(df: DataFrame) -> DataFrame:
     return _unpivot(counts, items)
 
 
+def first_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``key`` (a top-n, so each task keeps at most n rows)."""
+    return df.orderBy(F.col(key).asc_nulls_last()).limit(n)
+
+
 def null_counts(df: DataFrame, row_sets: dict[str, Column], columns: Sequence[str] | None = None) -> DataFrame:
     """Missing values per (row set, column) for several row sets in one scan.
 

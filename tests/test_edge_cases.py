@@ -243,3 +243,20 @@ def test_base_rate_gap_equality_is_below(spark):
 def test_month_start_is_a_date(spark):
     df = spark.createDataFrame([(ts(2024, 5, 17, 13),)], "t timestamp_ntz")
     assert df.select(dates.month_start("t")).first()[0] == dt.date(2024, 5, 1)
+
+
+def test_select_and_align_feature_columns(spark):
+    from delaylens.operators import columns
+
+    df = spark.createDataFrame([(1.0, 2.0, 3.0, 4.0, 5.0)], "`type_A B` double, month_1 double, gis_latitude double, close_days double, x double")
+    picked = columns.select_features(df, names=["gis_latitude", "close_days"], prefixes=["type_", "month_"], drop=["close_days"])
+    assert picked.columns == ["type_A B", "month_1", "gis_latitude"]
+    aligned = columns.align_columns(picked, ["gis_latitude", "month_2", "type_A B"])
+    assert aligned.columns == ["gis_latitude", "month_2", "type_A B"] and list(aligned.first()) == [3.0, 0.0, 1.0]
+
+
+def test_first_rows_by_key(spark):
+    from delaylens.operators import profile
+
+    df = spark.createDataFrame([(k,) for k in [5, None, 3, 9, 1]], "k long")
+    assert [r[0] for r in profile.first_rows(df, "k", 3).collect()] == [1, 3, 5]
