@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens import settings as S
+from delaylens.session import shared_dir
 
 # Largest lookup table attached by broadcast; beyond it the join shuffles.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -85,14 +86,17 @@ def lookup_join(
 ) -> DataFrame:
     """Left-join a table unique on ``key`` onto ``df``, keeping every ``df`` row.
 
-    Small lookups (size checked by a count) are broadcast.  Larger ones are
+    The lookup is first checkpointed to the session's checkpoint folder, so
+    its size check and the join read one written copy instead of computing
+    it twice.  Small lookups (size checked by a count) are broadcast.  Larger ones are
     joined on (key, salt): each lookup row is copied to every salt and each
     ``df`` row draws a salt at random, so the rows of a hot key (identical
     copies included) are spread over ``salts`` tasks instead of one.  Every
     salt sees the same lookup values, so the draw never changes the result,
     even when a lost task is recomputed.
     """
-    lookup = lookup.select(key, *value_cols)
+    shared_dir(lookup.sparkSession)
+    lookup = lookup.select(key, *value_cols).checkpoint(eager=True)
     if lookup.count() <= max_broadcast_rows:
         return df.join(F.broadcast(lookup), on=key, how="left")
     salt = "_lookup_salt"
