@@ -30,8 +30,9 @@ def upsert_approval_updates(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     root = out_dir or job_dir(spark, "upsert_approval_updates", data_dir)
     table = approvals_table(spark, root)
-    table.initialise(tables.approvals(spark, data_dir))
-    table.apply(tables.approval_updates(spark, data_dir))
+    updates = tables.approval_updates(spark, data_dir)
+    if not table.initialise(tables.approvals(spark, data_dir), updates):
+        table.apply(updates)
     return table.current().select(*APPROVAL_COLUMNS, F.col("loaded_at").alias("last_loaded_at"))
 
 

@@ -95,17 +95,29 @@ class ChangeFeedTable:
     def _write(self, rows: DataFrame, version: int) -> None:
         rows.select(*self.stored_columns).write.mode("overwrite").parquet(f"{self.root}/v={version}")
 
-    def initialise(self, initial: DataFrame) -> None:
-        """Create snapshot 0 from the initial load, unless the table already exists."""
+    def initialise(self, initial: DataFrame, updates: DataFrame | None = None) -> bool:
+        """Create snapshot 0 from the initial load, unless the table already exists.
+
+        Feed batches given here are merged into snapshot 0 in the same
+        shuffle and recorded as applied.  Returns whether the table was created.
+        """
         if self._latest() is not None:
-            return
-        base = initial.select(
+            return False
+        rows = initial.select(
             *self.columns,
             F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
             F.lit(None).cast("string").alias("change_type"),
             F.lit(None).cast("bigint").alias("batch_id"),
         )
-        self._write(winner(base, self.key, self.stored_columns), 0)
+        batches: list[int] = []
+        if updates is not None:
+            batches = [r["batch_id"] for r in updates.select("batch_id").distinct().orderBy("batch_id").collect()]
+            rows = rows.unionByName(updates.select(*self.stored_columns))
+        self._write(winner(rows, self.key, self.stored_columns), 0)
+        if batches:
+            ledger = self.spark.createDataFrame([(b,) for b in batches], "batch_id bigint")
+            ledger.coalesce(1).write.mode("append").parquet(f"{self.root}/{LEDGER}")
+        return True
 
     def apply(self, updates: DataFrame) -> int:
         """Merge every batch of ``updates`` not applied yet; returns the number of new batches."""
