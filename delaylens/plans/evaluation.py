@@ -234,7 +234,7 @@ def metrics_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     scored = study.test_scored_logged()
     rates = metrics.classification_metrics(scored, ["model_name"]).select("model_name", "accuracy", "precision", "recall")
     auc = metrics.roc_auc(scored, ["model_name"]).select("model_name", "roc_auc")
-    models = study.current_scores.select("model_name").distinct()
+    models = study.table("predictions").select("model_name").distinct()
     data = data_block(study)
     report = with_scalars(models.join(rates, "model_name", "left").join(auc, "model_name", "left"), data)
     out_dir = out_dir or job_dir(spark, "metrics_report", data_dir)
@@ -270,7 +270,7 @@ METRICS_REPORT_SQL = with_sql(
   (SELECT count(*) FROM labelled WHERE issue_year = 2025) AS test_n,
   CAST(floor((SELECT c FROM cutoff)) AS INTEGER) AS cutoff_days,
   (SELECT avg(y) FROM labelled WHERE issue_year = 2024) AS train_delay_rate
-FROM (SELECT DISTINCT model_name FROM current_scores) names
+FROM (SELECT DISTINCT model_name FROM predictions) names
 LEFT JOIN m ON names.model_name = m.model_name LEFT JOIN a ON names.model_name = a.model_name""",
 )
 
