@@ -109,6 +109,25 @@ def test_salted_lookup_join_keeps_every_row(spark):
     assert joined.where(F.col("n") == 3).count() == len([i for i in range(200) if i % 3])
 
 
+def test_hot_key_stays_whole_through_salted_join_and_latest_version(spark):
+    from delaylens.sources.merge import winner
+
+    n = 3000
+    rows = [(i, "HOT" if i % 3 == 0 else f"H{i % 50}") for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, k string").repartition(8)
+    lookup = spark.createDataFrame([("HOT", 1000)] + [(f"H{j}", j) for j in range(50)], "k string, n long")
+    joined = encoders.lookup_join(df, lookup, "k", ["n"], max_broadcast_rows=0, salts=16)
+    assert joined.count() == n
+    assert joined.where(F.col("k") == "HOT").agg(F.sum("n")).first()[0] == 1000 * (n // 3)
+    # One key with very many versions: the newest loaded_at wins.
+    versions = spark.createDataFrame(
+        [(1, f"v{i}", ts(2024, 1, 1) + dt.timedelta(minutes=i)) for i in range(n)] + [(2, "only", None)],
+        "approval_id long, approval_type string, loaded_at timestamp_ntz",
+    )
+    won = {r["approval_id"]: r["approval_type"] for r in winner(versions, "approval_id", versions.columns).collect()}
+    assert won == {1: f"v{n - 1}", 2: "only"}
+
+
 def test_volume_buckets_are_right_closed(spark):
     df = spark.createDataFrame([(v,) for v in [0, 1, 10, 11, 100, 101, 1000001]], "c long")
     got = [r[0] for r in df.select(rates.volume_bucket(F.col("c"))).collect()]
