@@ -12,7 +12,7 @@ from delaylens.plans import evaluation
 from delaylens.plans.features import AMOUNT_SQL, HOLDER_COUNTS_SQL
 from delaylens.plans.study import CASES_SQL, CUTOFF_SQL, PermitStudy, with_sql
 from delaylens.session import job_dir
-from delaylens.sources import sinks, tables
+from delaylens.sources import sinks
 
 SCORED_TEST_COLUMNS = [
     S.ID, S.CREATED, S.LAT, S.LON, S.DAYS, "y", "proba", "pred", "type_grouped",
@@ -27,7 +27,7 @@ def score_with_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     written table.
     """
     study = PermitStudy(spark, data_dir)
-    models = trees.load_models(*tables.model_tables(spark, data_dir))
+    models = study.tree_models()
     located = study.cases.where(F.col(S.IN_MODELING))
     scored = trees.score_models(study.model_inputs(located), models, keep=[S.ID])
     out_dir = out_dir or job_dir(spark, "score_with_model", data_dir)

@@ -51,6 +51,10 @@ TEST_SCORED_SQL = """test_scored AS (
   WHERE l.issue_year = 2025)"""
 
 
+# Fitted scalars per (application, input version, parameters); see PermitStudy._fitted.
+_FITTED: dict[tuple, object] = {}
+
+
 def with_sql(*parts: str, select: str) -> str:
     return "WITH " + ",\n".join(parts) + "\n" + select
 
@@ -114,13 +118,28 @@ class PermitStudy:
 
     # --- fitted state -----------------------------------------------------
 
+    def _fitted(self, name: str, compute):
+        """A fitted scalar, computed once per application and version of the approvals file.
+
+        The key holds the file's path, size and modification time, so a
+        changed input is always fitted again.
+        """
+        key = (
+            self.spark.sparkContext.applicationId,
+            tables.file_version(self.spark, tables.table_path(self.data_dir, "approvals")),
+            self.train_year, self.quantile, self.top_k, name,
+        )
+        if key not in _FITTED:
+            _FITTED[key] = compute()
+        return _FITTED[key]
+
     @cached_property
     def cutoff(self) -> float:
-        return clean.delay_cutoff(self.cases, self.train_year, self.quantile)
+        return self._fitted("cutoff", lambda: clean.delay_cutoff(self.cases, self.train_year, self.quantile))
 
     @cached_property
     def vocabulary(self) -> list[str]:
-        return encoders.type_vocabulary(self.train_full, self.top_k)
+        return self._fitted("vocabulary", lambda: encoders.type_vocabulary(self.train_full, self.top_k))
 
     @cached_property
     def holder_counts(self) -> DataFrame:
@@ -158,12 +177,22 @@ class PermitStudy:
 
     # --- fixed models and logged scores -------------------------------------
 
+    def tree_models(self) -> list[trees.TreeModel]:
+        """Every fixed model, loaded once per application and version of the model tables."""
+        versions = tuple(
+            tables.file_version(self.spark, tables.table_path(self.data_dir, t))
+            for t in ("delay_models", "model_features", "tree_nodes")
+        )
+        key = (self.spark.sparkContext.applicationId, versions, "tree_models")
+        if key not in _FITTED:
+            _FITTED[key] = trees.load_models(*tables.model_tables(self.spark, self.data_dir))
+        return _FITTED[key]
+
     def tree_model(self, name: str) -> trees.TreeModel:
-        cache = self.__dict__.setdefault("_tree_models", {})
-        if name not in cache:
-            dm, mf, tn = tables.model_tables(self.spark, self.data_dir)
-            cache[name] = trees.load_tree_model(dm, mf, tn, name)
-        return cache[name]
+        for model in self.tree_models():
+            if model.name == name:
+                return model
+        raise ValueError(f"unknown model {name!r}")
 
     @cached_property
     def current_scores(self) -> DataFrame:

@@ -12,6 +12,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def file_version(spark: SparkSession, path: str) -> tuple:
+    """(path, total size, latest modification time) of a file or folder, via the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    latest = max((s.getModificationTime() for s in fs.listStatus(hpath)), default=0)
+    return (path, summary.getLength(), summary.getFileCount(), latest)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, declared: T.StructType | None = None) -> DataFrame:
     """Read one table of ``data_dir`` with its declared schema (no inference)."""
     declared = declared if declared is not None else schema.TABLES[name]
