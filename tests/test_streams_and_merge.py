@@ -89,3 +89,23 @@ def test_merge_keeps_deletes_against_older_updates(spark):
     table.apply(frame.where(F.col("batch_id") == 2))
     table.apply(frame.where(F.col("batch_id") == 1))
     assert sorted(r["approval_id"] for r in table.current().collect()) == [2]
+
+
+def test_late_deliveries_still_update_their_months(spark, sf001):
+    source = tempfile.mkdtemp(prefix="stream-src-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    for deliver in reversed(list(deliveries(sf001, "approvals", 4))):
+        deliver(source)
+        jobs.start_monthly_intake(spark, source, f"{out}/ck", f"{out}/intake").awaitTermination()
+    assert rows_of(jobs.read_monthly_intake(spark, f"{out}/intake")) == rows_of(jobs.stream_monthly_intake(spark, sf001))
+
+
+def test_late_feed_batches_keep_the_newest_version(spark, sf001):
+    source = tempfile.mkdtemp(prefix="stream-src-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    for deliver in reversed(list(deliveries(sf001, "approval_updates", 3))):
+        deliver(source)
+        jobs.start_latest_approval_state(spark, source, f"{out}/ck", f"{out}/state").awaitTermination()
+    assert rows_of(jobs.read_latest_approval_state(spark, f"{out}/state")) == rows_of(
+        jobs.stream_latest_approval_state(spark, sf001)
+    )
