@@ -51,7 +51,7 @@ TEST_SCORED_SQL = """test_scored AS (
   WHERE l.issue_year = 2025)"""
 
 
-# Fitted scalars per (application, input version, parameters); see PermitStudy._fitted.
+# Fitted scalars per (application, input version, parameters); see PermitStudy.fitted.
 _FITTED: dict[tuple, object] = {}
 
 
@@ -118,8 +118,8 @@ class PermitStudy:
 
     # --- fitted state -----------------------------------------------------
 
-    def _fitted(self, name: str, compute):
-        """A fitted scalar, computed once per application and version of the approvals file.
+    def fitted(self, name: str, compute):
+        """Fitted state, computed once per application and version of the approvals file.
 
         The key holds the file's path, size and modification time, so a
         changed input is always fitted again.
@@ -135,11 +135,11 @@ class PermitStudy:
 
     @cached_property
     def cutoff(self) -> float:
-        return self._fitted("cutoff", lambda: clean.delay_cutoff(self.cases, self.train_year, self.quantile))
+        return self.fitted("cutoff", lambda: clean.delay_cutoff(self.cases, self.train_year, self.quantile))
 
     @cached_property
     def vocabulary(self) -> list[str]:
-        return self._fitted("vocabulary", lambda: encoders.type_vocabulary(self.train_full, self.top_k))
+        return self.fitted("vocabulary", lambda: encoders.type_vocabulary(self.train_full, self.top_k))
 
     @cached_property
     def holder_counts(self) -> DataFrame:
