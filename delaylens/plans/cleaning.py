@@ -79,28 +79,43 @@ def ingest_validated_approvals(
 ) -> DataFrame:
     """Land one delivery of raw approvals: valid rows to a curated table, others to quarantine.
 
-    Curated rows are partitioned by (delivery, issue year); quarantined rows
-    by (delivery, reason).  Writes overwrite only this delivery's partitions,
-    so re-running a delivery replaces its rows instead of appending them
-    twice, and other deliveries stay untouched.  Returns one row per input
-    row with its issue year and reject reason (NULL when valid), read back
-    from the two tables.
+    Each delivery has its own curated table (partitioned by issue year) and
+    quarantine table (partitioned by reason), written as a new version; a
+    rerun of the delivery supersedes its previous version instead of
+    appending to it, and other deliveries stay untouched.  Returns one row
+    per input row with its issue year and reject reason (NULL when valid),
+    read back from the two tables.
     """
     study = PermitStudy(spark, data_dir)
     out_dir = out_dir or job_dir(spark, "ingest_validated_approvals", data_dir)
-    checked = study.cases.withColumn("reject_reason", clean.reject_reason()).withColumn("delivery", F.lit(delivery))
+    checked = study.cases.withColumn("reject_reason", clean.reject_reason())
     raw_cols = list(study.raw.columns)
-    curated = checked.where(F.col("reject_reason").isNull()).select(*raw_cols, S.YEAR, "delivery")
-    quarantine = checked.where(F.col("reject_reason").isNotNull()).select(*raw_cols, S.YEAR, "reject_reason", "delivery")
-    sinks.write_table(curated, f"{out_dir}/curated", partition_by=["delivery", S.YEAR])
-    sinks.write_table(quarantine, f"{out_dir}/quarantine", partition_by=["delivery", "reject_reason"])
-    cur = sinks.read_table(spark, f"{out_dir}/curated").where(F.col("delivery") == delivery)
-    qua = sinks.read_table(spark, f"{out_dir}/quarantine").where(F.col("delivery") == delivery)
+    curated = checked.where(F.col("reject_reason").isNull()).select(*raw_cols, S.YEAR)
+    quarantine = checked.where(F.col("reject_reason").isNotNull()).select(*raw_cols, S.YEAR, "reject_reason")
+    sinks.write_table(curated, f"{out_dir}/curated/delivery={delivery}", partition_by=[S.YEAR])
+    sinks.write_table(quarantine, f"{out_dir}/quarantine/delivery={delivery}", partition_by=["reject_reason"])
+    cur = sinks.read_table(spark, f"{out_dir}/curated/delivery={delivery}")
+    qua = sinks.read_table(spark, f"{out_dir}/quarantine/delivery={delivery}")
     return cur.select(S.ID, F.col(S.YEAR).cast("int").alias(S.YEAR), F.lit(None).cast("string").alias("reject_reason")).unionByName(
         qua.select(S.ID, F.col(S.YEAR).cast("int").alias(S.YEAR), "reject_reason")
     )
 
 
+def curated_approvals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The curated table over all deliveries: the current version of each, with its delivery name."""
+    frames = []
+    for name in sinks.subfolders(spark, f"{out_dir}/curated"):
+        if name.startswith("delivery=") and sinks.latest_version(spark, f"{out_dir}/curated/{name}"):
+            part = sinks.read_table(spark, f"{out_dir}/curated/{name}")
+            frames.append(part.withColumn("delivery", F.lit(name[len("delivery="):])))
+    if not frames:
+        raise FileNotFoundError(f"no curated deliveries below {out_dir}")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 INGEST_VALIDATED_APPROVALS_SQL = with_sql(
     CASES_SQL,
     select="""SELECT approval_id, issue_year,

@@ -28,7 +28,6 @@ def build_session(master: str = "local[*]", app_name: str = "delaylens", **conf:
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)

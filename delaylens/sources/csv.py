@@ -52,9 +52,12 @@ def scan_csv(
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV that :func:`scan_csv` reads back (quotes doubled, microsecond times)."""
+    """Write a headed CSV that :func:`scan_csv` reads back (quotes doubled, microsecond times).
+
+    The target folder must not exist yet; nothing is overwritten.
+    """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -66,6 +69,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str, declared: T.StructType) -> DataFrame:
-    """Convert a CSV export to Parquet once, so later scans can be split and pruned."""
-    scan_csv(spark, csv_path, declared).write.mode("overwrite").parquet(parquet_path)
+    """Convert a CSV export to Parquet once, so later scans can be split and pruned.
+
+    The Parquet folder must not exist yet; nothing is overwritten.
+    """
+    scan_csv(spark, csv_path, declared).write.mode("errorifexists").parquet(parquet_path)
     return spark.read.schema(declared).parquet(parquet_path)

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylens.sources import sinks
+
 LEDGER = "_applied_batches"
 
 
@@ -92,13 +94,16 @@ class ChangeFeedTable:
             return self.spark.createDataFrame([], "batch_id bigint")
         return self.spark.read.parquet(f"{self.root}/{LEDGER}")
 
-    def _write(self, rows: DataFrame, version: int) -> None:
-        rows.select(*self.stored_columns).write.mode("overwrite").parquet(f"{self.root}/v={version}")
+    def _write(self, rows: DataFrame) -> None:
+        """Write the next snapshot, numbered after every snapshot folder present (complete or not)."""
+        taken = [int(n[2:]) for n in sinks.subfolders(self.spark, self.root) if n.startswith("v=") and n[2:].isdigit()]
+        version = max(taken, default=-1) + 1
+        rows.select(*self.stored_columns).write.mode("errorifexists").parquet(f"{self.root}/v={version}")
 
     def initialise(self, initial: DataFrame, updates: DataFrame | None = None) -> bool:
-        """Create snapshot 0 from the initial load, unless the table already exists.
+        """Create the first snapshot from the initial load, unless the table already exists.
 
-        Feed batches given here are merged into snapshot 0 in the same
+        Feed batches given here are merged into that snapshot in the same
         shuffle and recorded as applied.  Returns whether the table was created.
         """
         if self._latest() is not None:
@@ -113,7 +118,7 @@ class ChangeFeedTable:
         if updates is not None:
             batches = [r["batch_id"] for r in updates.select("batch_id").distinct().orderBy("batch_id").collect()]
             rows = rows.unionByName(updates.select(*self.stored_columns))
-        self._write(winner(rows, self.key, self.stored_columns), 0)
+        self._write(winner(rows, self.key, self.stored_columns))
         if batches:
             ledger = self.spark.createDataFrame([(b,) for b in batches], "batch_id bigint")
             ledger.coalesce(1).write.mode("append").parquet(f"{self.root}/{LEDGER}")
@@ -125,13 +130,12 @@ class ChangeFeedTable:
         new_batches = [r["batch_id"] for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
         if not new_batches:
             return 0
-        latest = self._latest()
         merged = winner(
             self.snapshot().select(*self.stored_columns).unionByName(pending.select(*self.stored_columns)),
             self.key,
             self.stored_columns,
         )
-        self._write(merged, latest + 1)
+        self._write(merged)
         ledger = self.spark.createDataFrame([(b,) for b in new_batches], "batch_id bigint")
         ledger.coalesce(1).write.mode("append").parquet(f"{self.root}/{LEDGER}")
         return len(new_batches)
