@@ -82,8 +82,3 @@ def feature_array(names: Sequence[str], type_vocabulary: Sequence[str] | None =
     """All named features, in order, as one ``array<double>``."""
     vocab = list(type_vocabulary) if type_vocabulary is not None else types_of(names)
     return F.array(*[feature_column(n, vocab) for n in names])
-
-
-def safe_name(name: str) -> str:
-    """A column-safe alias for a feature name (type values hold spaces, '/' and '-')."""
-    return "".join(ch if ch.isalnum() else "_" for ch in name)

@@ -56,6 +56,32 @@ def test_csv_to_parquet_keeps_rows(spark, sf001):
     assert converted.count() == original.count()
 
 
+def test_ingest_reruns_supersede_and_deliveries_add_up(spark, sf001):
+    from delaylens.plans import cleaning
+
+    out = tempfile.mkdtemp(prefix="ingest-")
+    first = cleaning.ingest_validated_approvals(spark, sf001, out_dir=out, delivery="week1")
+    again = cleaning.ingest_validated_approvals(spark, sf001, out_dir=out, delivery="week1")
+    assert rows_of(first) == rows_of(again)
+    cleaning.ingest_validated_approvals(spark, sf001, out_dir=out, delivery="week2")
+    curated = cleaning.curated_approvals(spark, out)
+    valid = first.where(F.col("reject_reason").isNull()).count()
+    assert curated.count() == 2 * valid
+    assert sorted(r[0] for r in curated.select("delivery").distinct().collect()) == ["week1", "week2"]
+
+
+def test_timestamp_parsing_keeps_missing_and_rejects_malformed(spark):
+    import pytest
+
+    from delaylens.functions import dates
+
+    good = spark.createDataFrame([("2024-03-01 23:00:00",), (None,)], "t string")
+    assert [r[0] is None for r in good.select(dates.parse_timestamp("t")).collect()] == [False, True]
+    bad = spark.createDataFrame([("yesterday",)], "t string")
+    with pytest.raises(Exception):
+        bad.select(dates.parse_timestamp("t")).collect()
+
+
 def test_json_document_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="json-")
     doc = spark.createDataFrame([("v1", 0.8, (10, 0.25))], "model string, accuracy double, data struct<n:long,rate:double>")
