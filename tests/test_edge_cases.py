@@ -164,6 +164,21 @@ def test_threshold_equality_counts_as_positive(spark):
     assert [r[0] for r in df.select(scores.decide(F.col("p"), 0.5)).collect()] == [1, 0]
 
 
+@pytest.mark.parametrize(
+    "model,tp,fp,fn,tn,accuracy,precision,recall",
+    [
+        ("v1", 9117, 4770, 3055, 35648, 0.8512, 0.6565, 0.7490),
+        ("v2", 9814, 4342, 2358, 36076, 0.8726, 0.6933, 0.8063),
+    ],
+)
+def test_metrics_reproduce_published_figures(spark, model, tp, fp, fn, tn, accuracy, precision, recall):
+    cells = spark.createDataFrame([(1, 1, tp), (0, 1, fp), (1, 0, fn), (0, 0, tn)], "y int, pred int, k long")
+    rows = cells.select("y", "pred", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("_i")).withColumn("m", F.lit(model))
+    r = metrics.classification_metrics(rows, ["m"]).first()
+    assert (r["tp"], r["fp"], r["fn"], r["tn"]) == (tp, fp, fn, tn)
+    assert round(r["accuracy"], 4) == accuracy and round(r["precision"], 4) == precision and round(r["recall"], 4) == recall
+
+
 def test_group_metrics_undefined_ratios(spark):
     df = spark.createDataFrame([("a", 1, 0), ("a", 0, 0)], "g string, y int, pred int")
     r = metrics.group_metrics(df, ["g"]).first()
