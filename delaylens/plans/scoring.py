@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from delaylens.plans import evaluation
 from delaylens.plans.features import AMOUNT_SQL, HOLDER_COUNTS_SQL
 from delaylens.plans.study import CASES_SQL, CUTOFF_SQL, PermitStudy, with_sql
 from delaylens.session import job_dir
-from delaylens.sources import sinks
+from delaylens.sources import sinks, tables
 
 SCORED_TEST_COLUMNS = [
     S.ID, S.CREATED, S.LAT, S.LON, S.DAYS, "y", "proba", "pred", "type_grouped",
@@ -49,34 +51,49 @@ def scored_test_rows(study: PermitStudy, model_name: str = "v2") -> DataFrame:
 
 
 def scored_test_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and persist the scored test-year table, partitioned by create month.
+    """The scored test-year table, partitioned by create month, built once per version of its inputs.
 
-    Error analyses read this table instead of scoring again.
+    The table is stored under a key made of the input files' versions
+    (approvals and the three model tables); when a complete copy for the
+    current inputs exists it is read, otherwise the test year is scored and
+    written.  Error analyses read this table instead of scoring again.
     """
     study = PermitStudy(spark, data_dir)
-    out_dir = out_dir or job_dir(spark, "scored_test_table", data_dir)
-    return write_scored_test_table(study, out_dir)
+    root = out_dir or job_dir(spark, "scored_test_table", data_dir)
+    return current_scored_table(study, root)
 
 
-def write_scored_test_table(study: PermitStudy, out_dir: str) -> DataFrame:
-    scored = scored_test_rows(study).select(*SCORED_TEST_COLUMNS).withColumn(
-        "create_month", dates.month_of(S.CREATED)
-    )
-    sinks.write_table(scored, out_dir, partition_by=["create_month"])
-    return sinks.read_table(study.spark, out_dir).select(*SCORED_TEST_COLUMNS)
+def inputs_stamp(study: PermitStudy) -> str:
+    """A short digest of the versions of the files the scored table is built from."""
+    versions = [
+        tables.file_version(study.spark, tables.table_path(study.data_dir, name))
+        for name in ("approvals", "delay_models", "model_features", "tree_nodes")
+    ]
+    return hashlib.sha1(repr(versions).encode()).hexdigest()[:16]
+
+
+def current_scored_table(study: PermitStudy, root: str) -> DataFrame:
+    table = f"{root.rstrip('/')}/inputs={inputs_stamp(study)}"
+    if sinks.latest_version(study.spark, table) is None:
+        scored = scored_test_rows(study).select(*SCORED_TEST_COLUMNS).withColumn(
+            "create_month", dates.month_of(S.CREATED)
+        )
+        sinks.write_table(scored, table, partition_by=["create_month"])
+    return sinks.read_table(study.spark, table).select(*SCORED_TEST_COLUMNS)
 
 
 def error_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Where the fixed v2 model is wrong on the test year, written as rounded tables.
 
-    Writes the scored table once, then from it: metrics per collapsed type,
+    Reads the scored test-year table (building it once if the current
+    inputs have none), then writes from it: metrics per collapsed type,
     errors per filing month, miss severity, hexagonal map cells with 15 or
     more rows, and the points of correct rows and missed delays.  Ratios are
     rounded to 3 decimals, half to even.  Returns the per-type table.
     """
     study = PermitStudy(spark, data_dir)
     out_dir = out_dir or job_dir(spark, "error_report", data_dir)
-    scored = write_scored_test_table(study, f"{out_dir}/scored")
+    scored = current_scored_table(study, job_dir(spark, "scored_test_table", data_dir))
     by_type = _rounded(metrics.group_metrics(scored.withColumnRenamed("type_grouped", "type"), ["type"]))
     y, pred = F.col("y"), F.col("pred")
     by_month = scored.groupBy(dates.month_of(S.CREATED).alias("month")).agg(
