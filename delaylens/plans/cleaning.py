@@ -102,18 +102,22 @@ def ingest_validated_approvals(
 
 
 def curated_approvals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The curated table over all deliveries: the current version of each, with its delivery name."""
-    frames = []
-    for name in sinks.subfolders(spark, f"{out_dir}/curated"):
-        if name.startswith("delivery=") and sinks.latest_version(spark, f"{out_dir}/curated/{name}"):
-            part = sinks.read_table(spark, f"{out_dir}/curated/{name}")
-            frames.append(part.withColumn("delivery", F.lit(name[len("delivery="):])))
-    if not frames:
+    """The curated table over all deliveries: the current version of each, with its delivery name.
+
+    The current version folders are found by listing, then read in one scan
+    with the delivery and issue year taken from the folder names.
+    """
+    root = f"{out_dir}/curated"
+    paths = [
+        path
+        for name in sinks.subfolders(spark, root)
+        if name.startswith("delivery=")
+        for path in [sinks.latest_version(spark, f"{root}/{name}")]
+        if path is not None
+    ]
+    if not paths:
         raise FileNotFoundError(f"no curated deliveries below {out_dir}")
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    return spark.read.option("basePath", root).parquet(*paths).drop("v")
 
 
 INGEST_VALIDATED_APPROVALS_SQL = with_sql(
