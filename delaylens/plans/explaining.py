@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from delaylens import settings as S
 from delaylens.functions import text
-from delaylens.operators import explain, shap, trees
+from delaylens.operators import explain, mllib_trees, shap, trees
+from delaylens.plans import training
 from delaylens.plans.study import PermitStudy
-from delaylens.sources import tables
+from delaylens.session import job_dir
+from delaylens.sources import artifacts, sinks, tables
 
 EXPLAINED_MODEL = "v2"
 
@@ -131,3 +133,22 @@ def explanation_text(spark: SparkSession, data_dir: str) -> DataFrame:
     on, off = model_phrases(spark, data_dir, model)
     worded = explain.with_driver_sentences(explained_test_rows(study), on, off)
     return worded.select(S.ID, "raised_text", "lowered_text")
+
+
+def trained_global_importance(spark: SparkSession, data_dir: str, k: int = 15, trees_count: int = S.GBT_TREES) -> DataFrame:
+    """The trained enriched classifier's features ranked by mean absolute attribution on the test year.
+
+    The classifier fitted by the training jobs is saved, its trees are read
+    back from the saved model as node tables, and exact Shapley attributions
+    are computed for every test modeling row (no sample), then averaged per
+    feature.
+    """
+    study = PermitStudy(spark, data_dir)
+    data, names = training.featured(study)
+    model = training.feature_set_models(study, trees_count)["v2"]
+    root = job_dir(spark, "trained_global_importance", data_dir)
+    artifacts.save_model(spark, model, "v2", names, root)
+    saved = sinks.latest_version(spark, f"{root}/models/v2")
+    tree_model = trees.load_tree_model(*mllib_trees.node_tables(spark, saved, "v2", names), "v2")
+    explained = shap.with_shap(data.where(F.col("split") == "test").select(S.ID, "features"), tree_model)
+    return explain.global_importance(explained, names, k)

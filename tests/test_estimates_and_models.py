@@ -150,6 +150,25 @@ def test_saved_model_scores_the_same(spark, small_fit):
     assert a == b
 
 
+def test_saved_mllib_trees_score_and_explain_like_the_model(spark, small_fit):
+    from delaylens.operators import mllib_trees, shap, trees
+    from delaylens.sources import sinks
+
+    study, data, names, model = small_fit
+    folder = tempfile.mkdtemp(prefix="model-")
+    artifacts.save_model(spark, model, "m", names, folder)
+    saved = sinks.latest_version(spark, f"{folder}/models/m")
+    tree_model = trees.load_tree_model(*mllib_trees.node_tables(spark, saved, "m", names), "m")
+    test = data.where(F.col("split") == "test").select(S.ID, "features")
+    expected = dict(boosting.predict_proba(model, test, "features").select(S.ID, "proba").collect())
+    walked = trees.with_margins(test, [tree_model], ["features"], ["margin"]).withColumn("p", trees.sigmoid(F.col("margin")))
+    assert max(abs(r["p"] - expected[r[S.ID]]) for r in walked.collect()) < 1e-12
+    forest = trees.flat_forest(tree_model)
+    for r in shap.with_shap(test, tree_model).limit(25).collect():
+        margin = forest.margins(np.array([r["features"]], dtype=float))[0]
+        assert r["base"] + sum(r["shap"]) == pytest.approx(margin, abs=1e-9)
+
+
 def test_fitted_state_round_trip(spark, sf001):
     row = training.persist_fitted_state(spark, sf001).first()
     study = PermitStudy(spark, sf001)
