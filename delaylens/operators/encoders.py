@@ -76,6 +76,12 @@ def holder_counts(modeling_train: DataFrame, col: str = S.HOLDER) -> DataFrame:
     return modeling_train.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
 
 
+def checkpoint_lookup(lookup: DataFrame) -> DataFrame:
+    """Write a lookup table to the session's checkpoint folder and read it from there."""
+    shared_dir(lookup.sparkSession)
+    return lookup.checkpoint(eager=True)
+
+
 def lookup_join(
     df: DataFrame,
     lookup: DataFrame,
@@ -83,6 +89,7 @@ def lookup_join(
     value_cols: list[str],
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     salts: int = LOOKUP_SALTS,
+    checkpointed: bool = False,
 ) -> DataFrame:
     """Left-join a table unique on ``key`` onto ``df``, keeping every ``df`` row.
 
@@ -95,8 +102,9 @@ def lookup_join(
     salt sees the same lookup values, so the draw never changes the result,
     even when a lost task is recomputed.
     """
-    shared_dir(lookup.sparkSession)
-    lookup = lookup.select(key, *value_cols).checkpoint(eager=True)
+    lookup = lookup.select(key, *value_cols)
+    if not checkpointed:
+        lookup = checkpoint_lookup(lookup)
     if lookup.count() <= max_broadcast_rows:
         return df.join(F.broadcast(lookup), on=key, how="left")
     salt = "_lookup_salt"

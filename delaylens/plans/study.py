@@ -159,8 +159,11 @@ class PermitStudy:
         The holder volume is the training-year count of the exact holder
         text; unseen and missing holders get 0.
         """
-        counts = self.holder_counts.withColumnRenamed("n", "_holder_n")
-        with_counts = encoders.lookup_join(df, counts, S.HOLDER, ["_holder_n"])
+        counts = self.fitted(
+            "holder_counts_checkpointed",
+            lambda: encoders.checkpoint_lookup(self.holder_counts.withColumnRenamed("n", "_holder_n")),
+        )
+        with_counts = encoders.lookup_join(df, counts, S.HOLDER, ["_holder_n"], checkpointed=True)
         return with_counts.withColumns(
             {
                 encoding.IN_TYPE: F.col(S.TYPE),
