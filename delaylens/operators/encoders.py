@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from delaylens import settings as S
 from delaylens.session import shared_dir
 
-# Largest lookup table attached by broadcast; beyond it the join shuffles.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest lookup table attached by broadcast (a key and a count per row, about
+# 25 MB at this size); beyond it the join shuffles, salted.
+MAX_BROADCAST_ROWS = 500_000
 # Salt buckets spreading each hot key of a shuffled lookup join.
 LOOKUP_SALTS = 32
 

@@ -245,15 +245,16 @@ def _depth(tree: dict[int, Node], node_id: int) -> int:
 
 
 def spread_for_kernel(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before a Python kernel when the input has fewer partitions.
+    """Spread rows over every core before a Python kernel when the input uses few of them.
 
-    A large input already has many partitions and is left alone; a small one
-    (a single file or row group) would otherwise run the kernel in one task.
+    A large input already has many partitions and is left alone, as is one
+    that already keeps at least half the cores busy; a small one (a single
+    file or row group) would otherwise run the kernel in one task.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * 2 <= cores:
         return df.repartition(cores)
     return df
 
