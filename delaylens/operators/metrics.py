@@ -176,37 +176,29 @@ def threshold_sweep(
 
     Each row falls in one interval between consecutive sorted thresholds
     (its interval index is the number of thresholds at or below its score).
-    One aggregation counts positives and negatives per interval; the counts
-    at threshold i are then sums over the intervals above and below it, so
-    rows are never multiplied by the number of thresholds.
+    The only pass over the rows counts positives and negatives per (group,
+    interval), at most one more than the number of thresholds per group;
+    the thresholds are then applied to that small table, so rows are never
+    multiplied by the number of thresholds.
     """
     by = list(by)
     grid = sorted(float(t) for t in thresholds)
-    s, label = F.col(score), F.col(y)
+    s = F.col(score)
     interval = sum((F.when(s >= F.lit(t), F.lit(1)).otherwise(F.lit(0)) for t in grid), F.lit(0))
-    indexed = df.where(s.isNotNull()).select(*by, interval.alias("_k"), label.alias("_y"))
-    slots = range(len(grid) + 1)
-    counts = indexed.groupBy(*by).agg(
-        *[F.count_if((F.col("_k") == j) & (F.col("_y") == 1)).alias(f"_p{j}") for j in slots],
-        *[F.count_if((F.col("_k") == j) & (F.col("_y") == 0)).alias(f"_n{j}") for j in slots],
-    )
-
-    def total(prefix: str, js) -> Column:
-        return sum((F.col(f"{prefix}{j}") for j in js), F.lit(0).cast("long"))
-
-    per_threshold = F.array(
-        *[
-            F.struct(
-                F.lit(t).alias("threshold"),
-                total("_p", range(i, len(grid) + 1)).alias("tp"),
-                total("_n", range(i, len(grid) + 1)).alias("fp"),
-                total("_p", range(0, i)).alias("fn"),
-                total("_n", range(0, i)).alias("tn"),
-            )
-            for i, t in enumerate(grid, start=1)
-        ]
-    )
-    counts = counts.select(*by, F.explode(per_threshold).alias("_t")).select(*by, "_t.*")
+    per_interval = df.where(s.isNotNull()).groupBy(*by, interval.alias("_k")).agg(
+        F.count_if(F.col(y) == 1).alias("_pos"), F.count_if(F.col(y) == 0).alias("_neg")
+    )
+    steps = F.explode(
+        F.array(*[F.struct(F.lit(i).alias("i"), F.lit(t).alias("t")) for i, t in enumerate(grid, start=1)])
+    )
+    expanded = per_interval.select("*", steps.alias("_g"))
+    hit = F.col("_k") >= F.col("_g.i")
+    counts = expanded.groupBy(*by, F.col("_g.t").alias("threshold")).agg(
+        F.sum(F.when(hit, F.col("_pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(hit, F.col("_neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~hit, F.col("_pos")).otherwise(0)).alias("fn"),
+        F.sum(F.when(~hit, F.col("_neg")).otherwise(0)).alias("tn"),
+    )
     return counts.select(
         *by,
         "threshold",
