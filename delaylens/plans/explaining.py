@@ -147,8 +147,12 @@ def trained_global_importance(spark: SparkSession, data_dir: str, k: int = 15, t
     data, names = training.featured(study)
     model = training.feature_set_models(study, trees_count)["v2"]
     root = job_dir(spark, "trained_global_importance", data_dir)
-    artifacts.save_model(spark, model, "v2", names, root)
-    saved = sinks.latest_version(spark, f"{root}/models/v2")
+
+    def save() -> str:
+        artifacts.save_model(spark, model, "v2", names, root)
+        return sinks.latest_version(spark, f"{root}/models/v2")
+
+    saved = study.fitted(f"saved_v2_model/{trees_count}", save)
     tree_model = trees.load_tree_model(*mllib_trees.node_tables(spark, saved, "v2", names), "v2")
     explained = shap.with_shap(data.where(F.col("split") == "test").select(S.ID, "features"), tree_model)
     return explain.global_importance(explained, names, k)
