@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from delaylens import schema
@@ -71,8 +72,6 @@ def test_ingest_reruns_supersede_and_deliveries_add_up(spark, sf001):
 
 
 def test_timestamp_parsing_keeps_missing_and_rejects_malformed(spark):
-    import pytest
-
     from delaylens.functions import dates
 
     good = spark.createDataFrame([("2024-03-01 23:00:00",), (None,)], "t string")
@@ -82,6 +81,18 @@ def test_timestamp_parsing_keeps_missing_and_rejects_malformed(spark):
         bad.select(dates.parse_timestamp("t")).collect()
 
 
+def test_metrics_document_is_written_per_model(spark, sf001):
+    from delaylens.plans import evaluation
+
+    out = tempfile.mkdtemp(prefix="metrics-")
+    report = {r["model_name"]: r for r in evaluation.metrics_report(spark, sf001, out_dir=out).collect()}
+    written = {r["model_name"]: r for r in sinks.read_json(spark, out).collect()}
+    assert set(written) == set(report)
+    for name, doc in written.items():
+        assert doc["accuracy"] == pytest.approx(report[name]["accuracy"])
+        assert doc["data"]["train_n"] == report[name]["train_n"] and doc["data"]["cutoff_days"] == report[name]["cutoff_days"]
+
+
 def test_json_document_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="json-")
     doc = spark.createDataFrame([("v1", 0.8, (10, 0.25))], "model string, accuracy double, data struct<n:long,rate:double>")
