@@ -159,6 +159,12 @@ def test_hex_cells_keep_only_full_cells(spark):
     assert len(cells) == 1 and cells[0]["n"] == 15 and cells[0]["delay_rate"] == 0.0
 
 
+def test_hex_cells_with_a_single_location(spark):
+    df = spark.createDataFrame([(-117.1, 32.7, i % 2) for i in range(20)], "x double, y double, v int")
+    cells = hexbin.hex_cells(df, "x", "y", "v", gridsize=40, min_count=15).collect()
+    assert len(cells) == 1 and cells[0]["n"] == 20 and cells[0]["delay_rate"] == 0.5
+
+
 def test_threshold_equality_counts_as_positive(spark):
     df = spark.createDataFrame([(0.5,), (0.49,)], "p double")
     assert [r[0] for r in df.select(scores.decide(F.col("p"), 0.5)).collect()] == [1, 0]
