@@ -18,19 +18,15 @@ from pyspark.sql import functions as F
 AUC_BUCKETS = 1024
 
 
-def _count_if(cond: Column) -> Column:
-    return F.count_if(cond)
-
-
 def confusion(df: DataFrame, by: Sequence[str], y: str = "y", pred: str = "pred") -> DataFrame:
     """n, tp, fp, fn, tn per group."""
     yc, pc = F.col(y), F.col(pred)
     return df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
-        _count_if((yc == 1) & (pc == 1)).alias("tp"),
-        _count_if((yc == 0) & (pc == 1)).alias("fp"),
-        _count_if((yc == 1) & (pc == 0)).alias("fn"),
-        _count_if((yc == 0) & (pc == 0)).alias("tn"),
+        F.count_if((yc == 1) & (pc == 1)).alias("tp"),
+        F.count_if((yc == 0) & (pc == 1)).alias("fp"),
+        F.count_if((yc == 1) & (pc == 0)).alias("fn"),
+        F.count_if((yc == 0) & (pc == 0)).alias("tn"),
     )
 
 
@@ -67,9 +63,9 @@ def group_metrics(df: DataFrame, by: Sequence[str], y: str = "y", pred: str = "p
         F.count(F.lit(1)).alias("n"),
         F.avg(yc.cast("double")).alias("delay_rate"),
         F.avg((yc == pc).cast("double")).alias("accuracy"),
-        _count_if((yc == 1) & (pc == 1)).alias("tp"),
-        _count_if((yc == 0) & (pc == 1)).alias("fp"),
-        _count_if((yc == 1) & (pc == 0)).alias("fn"),
+        F.count_if((yc == 1) & (pc == 1)).alias("tp"),
+        F.count_if((yc == 0) & (pc == 1)).alias("fp"),
+        F.count_if((yc == 1) & (pc == 0)).alias("fn"),
     )
     return agg.select(
         *by,
