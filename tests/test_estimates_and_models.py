@@ -44,6 +44,19 @@ def test_heavy_hitters_bounds(spark, sf001):
     assert all(exact[t] >= 0.01 * n and abs(c - exact[t]) <= 0.005 * n for t, c in got.items())
 
 
+def test_estimates_hold_their_bounds_on_odd_rows(spark, data_root):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows tables")
+    test_approx_cutoff_rank_error(spark, odd)
+    test_approx_distinct_holders_within_five_percent(spark, odd)
+    test_heavy_hitters_bounds(spark, odd)
+    test_approx_valuation_median_rank_error(spark, odd)
+    test_binned_auc_close_to_exact(spark, odd)
+
+
 def test_approx_valuation_median_rank_error(spark, sf001):
     from delaylens.functions import values as V
 
