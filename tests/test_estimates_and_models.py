@@ -90,6 +90,18 @@ def test_sample_is_exact_repeatable_and_without_replacement(spark, sf001):
     assert sorted(r[0] for r in a.collect()) != smallest
 
 
+def test_full_sample_returns_every_row_once_repeats_included(spark, data_root):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows tables")
+    population = PermitStudy(spark, odd).test_modeling.select(S.ID, S.DAYS)
+    size = population.count()
+    drawn = evaluation.sample_rows(spark, odd, n=size)
+    assert sorted(map(tuple, drawn.collect())) == sorted(map(tuple, population.collect()))
+
+
 def pava(values: list[float], weights: list[float]) -> list[float]:
     """Reference weighted pool-adjacent-violators."""
     blocks = []
