@@ -16,16 +16,16 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.llm.storage import small_batches, stored
-from delaylens.llm.tokens import ID_BYTES, ChunkEncoder
+from delaylens.llm.tokens import text_encoder
 
 SEQUENCE_TOKENS = 4096
+ID_BYTES = 4
 OPEN_WINDOWS = 64
 #: A window is emitted with at most this share of it empty; larger gaps are filled by a cut.
 MAX_GAP = 1 / 64
@@ -138,12 +138,16 @@ def pack_documents(
     small_batches(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = ChunkEncoder(tokenizer), np.uint32(end_id).tobytes()
+        encoder = text_encoder(tokenizer)
 
         def pieces() -> Iterator[list[Piece]]:
             for batch in batches:
-                encoded = [ids + end for ids in encoder.encode(batch.column(1).to_pylist())]
-                yield [(d, 0, ids, len(ids) // ID_BYTES) for d, ids in zip(batch.column(0).to_pylist(), encoded)]
+                ids, places = encoder.encode(batch.column(1), end_id)
+                raw, at = ids.astype("<u4").tobytes(), places.tolist()
+                yield [
+                    (doc, 0, raw[a * ID_BYTES : z * ID_BYTES], z - a)
+                    for doc, a, z in zip(batch.column(0).to_pylist(), at, at[1:])
+                ]
 
         yield from _emit(WindowPacker(sequence_tokens, windows), TaskContext.get().partitionId(), 0, pieces())
 

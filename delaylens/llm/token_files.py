@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.llm.storage import small_batches
-from delaylens.llm.tokens import ChunkEncoder
+from delaylens.llm.tokens import text_encoder
 
 SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 256
@@ -132,8 +132,8 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.fs
 
-        encoder, context = ChunkEncoder(tokenizer), TaskContext.get()
-        end, shard = np.uint32(end_id).tobytes(), context.partitionId()
+        encoder, context = text_encoder(tokenizer), TaskContext.get()
+        shard = context.partitionId()
         name = f"{folder}/shard-{shard:06d}-{context.taskAttemptId()}"
         id_type = pa.uint16() if max(encoder.vocab_size, end_id + 1) <= 1 << 16 else pa.uint32()
         fs, tokens_path = _open(f"{name}.tokens.arrow")
@@ -144,12 +144,11 @@ def write_token_files(
             shard_file = _ShardWriter(sink, id_type, sequence_tokens)
             with pa.ipc.new_stream(index_sink, INDEX_SCHEMA) as index:
                 for batch in batches:
-                    encoded = [ids + end for ids in encoder.encode(batch.column(1).to_pylist())]
-                    sizes = np.array([len(ids) // 4 for ids in encoded], dtype=np.int64)
-                    starts = shard_file.written + np.cumsum(sizes) - sizes
-                    index.write_batch(pa.record_batch([batch.column(0), starts, sizes], schema=INDEX_SCHEMA))
-                    shard_file.add(np.frombuffer(b"".join(encoded), dtype="<u4"))
-                    n_docs += len(encoded)
+                    ids, places = encoder.encode(batch.column(1), end_id)
+                    places = places + shard_file.written
+                    index.write_batch(pa.record_batch([batch.column(0), places[:-1], np.diff(places)], schema=INDEX_SCHEMA))
+                    shard_file.add(ids)
+                    n_docs += batch.num_rows
             shard_file.close()
         yield pa.record_batch(
             [[shard], [f"{name}.tokens.arrow"], [f"{name}.docs.arrow"], [shard_file.written], [n_docs]],

@@ -1,26 +1,39 @@
 """Fast exact encoding of whole texts with a file of the tokenizers library.
 
-The vocabularies used here split a text at white space before anything else, so
-the ids of a text are the ids of its space-separated chunks, one after another.
-``ChunkEncoder`` therefore encodes each distinct chunk once and keeps its ids;
-natural text repeats most of its chunks.  New purely alphabetic words are encoded
-together in one call and cut apart at the word-end tokens.
+The vocabularies used here split a text at white space before anything else, so a
+text's ids are those of its words, one after another.  ``TextEncoder`` encodes each
+distinct word once, keeps its ids, and puts whole batches of texts together from
+them.  A final sign after a Latin letter counts as a word of its own, as the
+vocabulary splits there too.
 """
 
 from __future__ import annotations
 
-import json
+import functools
 import os
 
 import numpy as np
+import pyarrow as pa
 
-#: Chunks kept per encoder before it starts afresh (about 200 MB of Python objects).
-CACHE_CHUNKS = 1_000_000
-ID_BYTES = 4
+from delaylens.llm import words as W
 
+#: Words kept by an encoder before it starts afresh (about 60 MB).
+KEPT_WORDS = 1_500_000
+_SIGN = np.zeros(256, bool)
+_SIGN[list(b".,;:!?")] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
 
-class ChunkEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, as bytes."""
+
+def _ragged(flat: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The stretches flat[begin : begin + length], one after another."""
+    ends = np.cumsum(length)
+    shift = np.repeat(begin - (ends - length), length)
+    return flat[shift + np.arange(len(shift))]
+
+
+class TextEncoder:
+    """Encodes batches of texts to unsigned 32-bit ids."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
@@ -29,65 +42,76 @@ class ChunkEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         vocab = self._tokenizer.get_vocab()
-        spec = json.loads(self._tokenizer.to_str())
-        suffix = spec["model"].get("end_of_word_suffix")
         self.vocab_size = max(vocab.values()) + 1
-        self._word_end = np.zeros(self.vocab_size, dtype=bool)
-        if suffix:
-            self._word_end[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
-        self._has_word_ends = bool(suffix)
-        self._known: dict[str, bytes] = {"": b""}
-
-    def _ids(self, text: str) -> np.ndarray:
-        encoded = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
-        return np.array(encoded.ids, dtype="<u4")
-
-    def _learn_words(self, words: list[str]) -> None:
-        """Encode alphabetic words in one call: each ends at its one word-end token."""
-        ids = self._ids(" ".join(words))
+        self._word_end = np.zeros(self.vocab_size, bool)
+        self._word_end[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
+        self._fold_case = self._encoded(["A B"])[0] == self._encoded(["a b"])[0]
+        self._start()
+
+    def _start(self) -> None:
+        self._keys, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._begin, self._length, self._flat = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Add new words.  Alphabetic ones are encoded in one text: each ends at its one word-end token."""
+        plain = np.array([w.isalpha() and w.lower().isalpha() for w in words], bool)
+        ids = np.array(self._encoded([" ".join(w for w, p in zip(words, plain) if p)])[0], np.uint32)
         ends = np.flatnonzero(self._word_end[ids]) + 1
-        if len(ends) != len(words):
-            for w in words:
-                self._known[w] = self._ids(w).tobytes()
-            return
-        data, start = ids.tobytes(), 0
-        for w, end in zip(words, (ends * ID_BYTES).tolist()):
-            self._known[w] = data[start:end]
-            start = end
-
-    def _learn(self, chunks: set[str]) -> None:
-        """Add new chunks: "Word," is a word and a sign, for the vocabulary splits between them."""
-        known, parts = self._known, []
-        for c in chunks:
-            core, tail = (c[:-1], c[-1]) if c[-1] in ".,;:!?" else (c, "")
-            if self._has_word_ends and core.isalpha() and core.lower().isalpha():
-                parts.append((c, core, tail))
-            else:
-                known[c] = self._ids(c).tobytes()
-        words = {core for _, core, _ in parts if core not in known}
-        if words:
-            self._learn_words(list(words))
-        for sign in {tail for _, _, tail in parts if tail not in known}:
-            known[sign] = self._ids(sign).tobytes()
-        for c, core, tail in parts:
-            if tail:
-                known[c] = known[core] + known[tail]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each whole text; a null text has none."""
-        if len(self._known) > CACHE_CHUNKS:
-            self._known = {"": b""}
-        found, missing = [], []
-        for text in texts:
-            chunks = text.replace("\n", " ").split(" ") if text else []
-            ids = list(map(self._known.get, chunks))
-            found.append(ids)
-            at = -1
-            for _ in range(ids.count(None)):
-                at = ids.index(None, at + 1)
-                missing.append((ids, at, chunks[at]))
-        if missing:
-            self._learn({c for _, _, c in missing})
-            for ids, at, c in missing:
-                ids[at] = self._known[c]
-        return [b"".join(ids) for ids in found]
+        if len(ends) != plain.sum():
+            plain[:] = False
+            ids, ends = ids[:0], ends[:0]
+        others = self._encoded([w for w, p in zip(words, plain) if not p])
+        lengths = np.concatenate([np.diff(ends, prepend=0), np.array([len(x) for x in others], np.int64)])
+        ids = np.concatenate([ids, np.array([i for x in others for i in x], np.uint32)])
+        keys = np.concatenate([keys[plain], keys[~plain]])
+        rows = len(self._length) + np.arange(len(keys))
+        order = np.argsort(keys)
+        at = np.searchsorted(self._keys, keys[order])
+        self._keys, self._rows = np.insert(self._keys, at, keys[order]), np.insert(self._rows, at, rows[order])
+        self._begin = np.concatenate([self._begin, len(self._flat) + np.cumsum(lengths) - lengths])
+        self._length, self._flat = np.concatenate([self._length, lengths]), np.concatenate([self._flat, ids])
+
+    def _found(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(self._keys, keys), max(len(self._keys) - 1, 0))
+        return at, (self._keys[at] == keys if len(self._keys) else np.zeros(len(keys), bool))
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, each closed by ``end_id``, and the places where texts begin and end.
+
+        Null texts are empty.
+        """
+        data, places = W.text_bytes(texts)
+        start, end, first = W.bounds(data, places)
+        # Cut final signs off their words: two pieces instead of one.
+        signed = end - start > 1
+        signed[signed] = _SIGN[data[end[signed] - 1]] & _LETTER[data[end[signed] - 2]]
+        pieces = np.cumsum(1 + signed)
+        sign_at = pieces[signed] - 1
+        word_at = pieces - 1 - signed
+        starts, ends = np.empty(pieces[-1] if len(pieces) else 0, np.int64), np.empty(pieces[-1] if len(pieces) else 0, np.int64)
+        starts[word_at], ends[word_at] = start, end - signed
+        starts[sign_at], ends[sign_at] = end[signed] - 1, end[signed]
+        first = np.concatenate([[0], pieces])[first]
+
+        keys, one, number = np.unique(W.hashes(data, starts, ends, self._fold_case), return_index=True, return_inverse=True)
+        if len(self._keys) > KEPT_WORDS:
+            self._start()
+        at, known = self._found(keys)
+        if not known.all():
+            raw, new = data.tobytes(), one[~known]
+            self._learn(keys[~known], [raw[s:e].decode() for s, e in zip(starts[new].tolist(), ends[new].tolist())])
+            at = self._found(keys)[0]
+        rows = self._rows[at][number]
+        length = self._length[rows]
+        ids = _ragged(self._flat, self._begin[rows], length)
+        texts_at = np.concatenate([[0], np.cumsum(length)])[first]
+        return np.insert(ids, texts_at[1:], end_id), texts_at + np.arange(len(texts_at))
+
+
+@functools.lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The process's encoder; tasks that run in one process share its words."""
+    return TextEncoder(path)

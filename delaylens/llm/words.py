@@ -74,7 +74,9 @@ class Words:
         return np.diff(self.first)
 
 
-def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, letters: np.ndarray) -> np.ndarray:
+def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool) -> np.ndarray:
+    """64-bit hash of each stretch data[start:end]; stretches are in order."""
+    letters = _LOWER if fold_case else _SAME
     out = np.empty(len(start), np.uint64)
     at = 0
     while at < len(start):
@@ -89,18 +91,23 @@ def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, letters: np.nd
     return mixed(out)
 
 
-def words(data: np.ndarray, places: np.ndarray, fold_case: bool = True) -> Words:
-    """All words; ``fold_case`` treats A-Z as a-z."""
+def bounds(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of each text's first word."""
     inside = ~_SPACE[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[places] = True
     begins, ends = inside & cut[:-1], inside & cut[1:]
     begins[1:] |= inside[1:] & ~inside[:-1]
     ends[:-1] |= inside[:-1] & ~inside[1:]
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    first = np.searchsorted(start, places)
+    start = np.flatnonzero(begins)
+    return start, np.flatnonzero(ends) + 1, np.searchsorted(start, places)
+
+
+def words(data: np.ndarray, places: np.ndarray, fold_case: bool = True) -> Words:
+    """All words; ``fold_case`` treats A-Z as a-z."""
+    start, end, first = bounds(data, places)
     text = np.repeat(np.arange(len(places) - 1), np.diff(first))
-    return Words(start, end, _hashes(data, start, end, _LOWER if fold_case else _SAME), text, first)
+    return Words(start, end, hashes(data, start, end, fold_case), text, first)
 
 
 def windows(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
