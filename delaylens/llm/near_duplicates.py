@@ -12,10 +12,12 @@ their sets' Jaccard similarity reaches ``SIMILARITY``.
 3. Within a band value every member is first compared with one leader; the best
    candidate of each document is confirmed on the full sets, and confirmed links
    join documents to components.
-4. What still lies in one band value but in different components is compared
-   member by member, except within the largest component there, and confirmed
-   likewise.  So no link between different texts is lost to a leader's choice, and
-   copies are never expanded into pairs.
+4. A document that shares a band value with another component, and is close to a
+   member there by its sketch, is compared with the whole component: both sides are
+   cut into blocks, and a block's full sets are intersected at once.  Documents in
+   none of a band value's largest components are compared with each other.  So no
+   link between different texts is lost to a leader's choice, and copies are never
+   expanded into pairs.
 
 Texts without words (null, empty, white space) have empty sets and are linked with
 nothing.  Repeated rows with one id are one document; a null id stays alone.  An
@@ -39,7 +41,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 BANDS = 32
 BAND_VALUES = 4
-SKETCH_WORDS = 8
+#: MinHash values folded into a sketch; the first of them form the bands.
+SKETCH_VALUES = 256
+SKETCH_WORDS = 16
+#: Documents on each side of one block of exact comparisons.
+BLOCK = 256
 _SLICE_BYTES = 4 << 20
 
 FEATURES = "id long, n_shingles long, set_hash long, set_check long, bands array<long>, sketch array<long>"
@@ -52,7 +58,7 @@ def _seeds(n: int, salt: int) -> np.ndarray:
 def min_hashes(sets: np.ndarray, places: np.ndarray) -> np.ndarray:
     """MinHash values, one row per non-empty set."""
     full = places[:-1][np.diff(places) > 0]
-    factors, shifts = _seeds(BANDS * BAND_VALUES, 1) | np.uint64(1), _seeds(BANDS * BAND_VALUES, 2)
+    factors, shifts = _seeds(SKETCH_VALUES, 1) | np.uint64(1), _seeds(SKETCH_VALUES, 2)
     out = np.empty((len(full), len(factors)), np.uint64)
     if len(full):
         held = np.empty_like(sets)
@@ -74,11 +80,11 @@ def odd_sketches(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def most_differing_bits(similarity: float, deviations: float = 5.0) -> int:
+def most_differing_bits(similarity: float, deviations: float = 4.0) -> int:
     """Bits in which the maps of two sets of this similarity differ at most, but for rare chance."""
-    n, size = BANDS * BAND_VALUES, 64 * SKETCH_WORDS
-    differing = n * (1 - similarity) + deviations * np.sqrt(n * similarity * (1 - similarity))
-    return int(np.ceil(size / 2 * (1 - np.exp(-4 * min(n, differing) / size)) + deviations))
+    size = 64 * SKETCH_WORDS
+    differing = SKETCH_VALUES * (1 - similarity) + deviations * np.sqrt(SKETCH_VALUES * similarity * (1 - similarity))
+    return int(np.ceil(size / 2 * (1 - np.exp(-4 * differing / size)) + 1.5 * deviations))
 
 
 def features(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -109,7 +115,7 @@ def _described(batch: pa.RecordBatch) -> pa.RecordBatch:
     values = min_hashes(sets, places)
     bands = np.zeros((len(values), BANDS), np.uint64)
     for i in range(BAND_VALUES):
-        bands = W.mixed(bands * np.uint64(31) + values[:, i::BAND_VALUES])
+        bands = W.mixed(bands * np.uint64(31) + values[:, i : BANDS * BAND_VALUES : BAND_VALUES])
     bands = W.mixed(bands + _seeds(BANDS, 4))
     hashes = np.zeros((2, len(sizes)), np.uint64)
     if present.any():
@@ -150,6 +156,50 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
 
 
+def _sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    text = table.column("text").combine_chunks() if table.num_rows else pa.array([], pa.string())
+    return W.shingle_sets(W.words(*W.text_bytes(text)), SHINGLE_WORDS)
+
+
+def _linked(members: pa.Table, others: pa.Table) -> pa.Table:
+    """One confirmed link to a member for each of ``others`` that has any."""
+    (x, px), (y, py) = _sets(members), _sets(others)
+    owner = np.repeat(np.arange(members.num_rows), np.diff(px))
+    order = np.argsort(x, kind="stable")
+    x, owner, sizes = x[order], owner[order], np.diff(px)
+    links = []
+    for j, node in enumerate(others.column("id").to_pylist()):
+        own = y[py[j] : py[j + 1]]
+        a, z = np.searchsorted(x, own, "left"), np.searchsorted(x, own, "right")
+        at = np.repeat(a - (np.cumsum(z - a) - (z - a)), z - a) + np.arange(int((z - a).sum()))
+        both = np.bincount(owner[at], minlength=len(sizes))
+        near = np.flatnonzero((both > 0) & (both >= SIMILARITY * (len(own) + sizes - both)))
+        if len(near):
+            links.append((node, members.column("id")[int(near[0])].as_py()))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def linked_to_components(wanted: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) from documents to components they are to be compared with.
+
+    ``wanted`` has (id, component), ``members`` every document's (id, component).
+    """
+    many = wanted.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("columns"))
+    grid = members.join(many, "component").groupBy("component", "columns").agg(F.ceil(F.count("*") / BLOCK).alias("rows"))
+    grid = stored(grid, "comparison-grid")
+
+    def placed(side: DataFrame, own: str, other: str) -> DataFrame:
+        cells = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        chosen = side.join(grid, "component").join(texts, "id")
+        return chosen.withColumn(f"{other}_at", cells).select(
+            "component", F.pmod(F.xxhash64("id"), F.col(own)).alias(f"{own}_at"), f"{other}_at", *(F.col(c).alias(c) for c in ("id", "text"))
+        )
+
+    cell = ["component", "rows_at", "columns_at"]
+    left, right = placed(members, "rows", "columns"), placed(wanted, "columns", "rows")
+    return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(_linked, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, n_shingles and component (the smallest id reachable over links)."""
     small_batches(docs.sparkSession)
@@ -180,16 +230,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = connected_components(links)
 
     # Members of one band value that are not connected yet.
-    tagged = values.join(named.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    labels = single.select("id").join(named.withColumnRenamed("node", "id"), "id", "left")
+    labels = stored(labels.select("id", F.coalesce("component", "id").alias("component")), "components")
+    tagged = values.select("band", "id").join(labels, "id")
     sizes = tagged.groupBy("band", "component").count()
     largest = sizes.groupBy("band").agg(F.count("*").alias("n"), F.max_by("component", F.struct("count", "component")).alias("largest"))
     tagged = stored(tagged.join(largest.where("n > 1").hint("shuffle_hash"), "band").drop("n").join(sketches, "id"), "open-bands")
-    few, all_ = tagged.where("component <> largest").alias("x"), tagged.alias("y")
-    apart = F.col("x.component") != F.col("y.component")
-    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
-    rest = few.join(all_, (F.col("x.band") == F.col("y.band")) & apart & once & _similar("x", "y"))
-    rest = rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
-    more = confirmed(rest.join(best, ["a", "b"], "left_anti"), texts)
+    few, main = tagged.where("component <> largest"), tagged.where("component = largest")
+    same_band = F.col("x.band") == F.col("y.band")
+    open_ = few.alias("x").join(main.alias("y"), same_band & _similar("x", "y"), "left_semi")
+    to_main = linked_to_components(open_.select("id", F.col("largest").alias("component")).distinct(), labels, texts)
+    apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.id") > F.col("y.id"))
+    rest = few.alias("x").join(few.alias("y"), same_band & apart & _similar("x", "y"))
+    rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    more = confirmed(rest, texts).unionByName(to_main)
 
     # Copies join the component of their class.
     all_links = links.unionByName(more).unionByName(members.select(F.col("id").alias("a"), F.col("class").alias("b")))
