@@ -62,7 +62,8 @@ def _covered(starts: Column) -> Column:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with later occurrences cut from the text, and ``removed_lines``."""
+    """``docs`` with later occurrences cut from the text, and ``removed_lines`` (added or replaced)."""
+    docs = docs.drop("removed_lines", "_version", "_document", "_of", "_covered")
     windows = line_windows(docs, id_col, text_col)
     repeated = windows.groupBy("window").count().where("count > 1").select("window").hint("shuffle_hash")
     found = stored(windows.join(repeated, "window", "left_semi"), "repeated-windows")

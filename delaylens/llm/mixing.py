@@ -31,6 +31,8 @@ BUCKETS = 4096
 SWAPS = 24
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+#: Columns that the mix adds or works with; earlier ones of these names are replaced.
+_ADDED = ["size", "source_size", "target", "taken", "parts", "key", "bucket", "before", "at", "some", "_order"]
 _SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -125,6 +127,7 @@ def mix_sources(
     ``parts`` lists what the mix takes of the document: (turn, start, words, shard),
     in words of its text; ``taken`` is their sum.
     """
+    docs = docs.drop(*(c for c in _ADDED if c not in (id_col, text_col, source_col)))
     # A key that tells a null source from every text.
     key = F.concat(F.when(F.col(source_col).isNull(), "-").otherwise("+"), F.coalesce(F.col(source_col), F.lit("")))
     order = F.xxhash64(id_col, text_col)

@@ -212,11 +212,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(members.where("id <> class"), "class-members")
 
     # Band values that several classes share.
-    values = single.select("id", F.explode("bands").alias("band"))
+    values = single.select("id", F.posexplode("bands").alias("number", "band"))
     shared = values.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", "band"), F.col("id"))).alias("lead"))
     shared = shared.where("n > 1").select("band", F.col("lead.id").alias("leader"))
     values = stored(values.join(shared.hint("shuffle_hash"), "band"), "shared-bands")
-    sketches = single.select("id", "n_shingles", "sketch")
+    sketches = single.select("id", "n_shingles", "sketch", "bands")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def allowed(pairs: DataFrame) -> DataFrame:
@@ -232,7 +232,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Members of one band value that are not connected yet.
     labels = single.select("id").join(named.withColumnRenamed("node", "id"), "id", "left")
     labels = stored(labels.select("id", F.coalesce("component", "id").alias("component")), "components")
-    tagged = values.select("band", "id").join(labels, "id")
+    tagged = values.select("band", "number", "id").join(labels, "id")
     sizes = tagged.groupBy("band", "component").count()
     largest = sizes.groupBy("band").agg(F.count("*").alias("n"), F.max_by("component", F.struct("count", "component")).alias("largest"))
     tagged = stored(tagged.join(largest.where("n > 1").hint("shuffle_hash"), "band").drop("n").join(sketches, "id"), "open-bands")
@@ -241,7 +241,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     open_ = few.alias("x").join(main.alias("y"), same_band & _similar("x", "y"), "left_semi")
     to_main = linked_to_components(open_.select("id", F.col("largest").alias("component")).distinct(), labels, texts)
     apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.id") > F.col("y.id"))
-    rest = few.alias("x").join(few.alias("y"), same_band & apart & _similar("x", "y"))
+    # Two documents meet in the first band they share, not in every one.
+    earlier = (F.slice(F.col(f"{side}.bands"), F.lit(1), F.col("x.number")) for side in "xy")
+    rest = few.alias("x").join(few.alias("y"), same_band & apart & _similar("x", "y") & ~F.arrays_overlap(*earlier))
     rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     more = confirmed(rest, texts).unionByName(to_main)
 

@@ -126,14 +126,13 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Mark the documents labelled as good and not toxic."""
-    good = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("good"), (F.max("toxic") == 0).alias("clean"))
-    good = good.where("good and clean").select(F.col("doc_id").alias("_good"))
-    return docs.join(good, docs.doc_id == good._good, "left").withColumn("trusted", F.col("_good").isNotNull()).drop("_good")
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of the documents labelled as good and not toxic."""
+    marks = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    return marks.where("quality = 1 and toxic = 0").select("doc_id")
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the trusted ones, and whether it is kept."""
-    docs = with_trust(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return perplexity.judge_documents(docs.select("doc_id", "lang", "text", "trusted"), F.col("trusted")).drop("trusted")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return perplexity.judge_documents(_documents(spark, data_dir).select("doc_id", "lang", "text"), trusted_ids(labels))
