@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from delaylens.session import shared_dir
 
 #: Documents are long, so a batch handed to Python holds at most this many rows.
-BATCH_ROWS = 1000
+BATCH_ROWS = 500
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

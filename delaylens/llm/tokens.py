@@ -17,8 +17,8 @@ import pyarrow as pa
 
 from delaylens.llm import words as W
 
-#: Words kept by an encoder before it starts afresh (about 60 MB).
-KEPT_WORDS = 1_500_000
+#: Words kept by an encoder before it starts afresh (about 20 MB).
+KEPT_WORDS = 500_000
 _SIGN = np.zeros(256, bool)
 _SIGN[list(b".,;:!?")] = True
 _LETTER = np.zeros(256, bool)
