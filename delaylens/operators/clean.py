@@ -12,8 +12,6 @@ aggregate brought to the driver (one number).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,8 +63,9 @@ def issued_in(year: int, end: str = S.ISSUED) -> Column:
     Equivalent to ``year(end) = year``, but written on the stored column so
     row groups (and year partitions) outside the range are skipped.
     """
-    start, stop = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
-    return (F.col(end) >= F.lit(start).cast("timestamp_ntz")) & (F.col(end) < F.lit(stop).cast("timestamp_ntz"))
+    # Text literals, as a Python datetime would pass through the session's time zone.
+    start, stop = (F.lit(f"{y}-01-01 00:00:00").cast("timestamp_ntz") for y in (year, year + 1))
+    return (F.col(end) >= start) & (F.col(end) < stop)
 
 
 def in_year(cases: DataFrame, year: int) -> DataFrame:

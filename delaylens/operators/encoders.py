@@ -98,10 +98,9 @@ def lookup_join(
     its size check and the join read one written copy instead of computing
     it twice.  Small lookups (size checked by a count) are broadcast.  Larger ones are
     joined on (key, salt): each lookup row is copied to every salt and each
-    ``df`` row draws a salt at random, so the rows of a hot key (identical
-    copies included) are spread over ``salts`` tasks instead of one.  Every
-    salt sees the same lookup values, so the draw never changes the result,
-    even when a lost task is recomputed.
+    ``df`` row takes its salt from a hash of its columns, so the rows of a hot
+    key are spread over ``salts`` tasks instead of one.  A recomputed task
+    gives every row the same salt again.
     """
     lookup = lookup.select(key, *value_cols)
     if not checkpointed:
@@ -110,5 +109,5 @@ def lookup_join(
         return df.join(F.broadcast(lookup), on=key, how="left")
     salt = "_lookup_salt"
     salted_lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted_df = df.withColumn(salt, F.floor(F.rand(17) * F.lit(salts)).cast("int"))
+    salted_df = df.withColumn(salt, F.pmod(F.hash(*df.columns), F.lit(salts)))
     return salted_df.join(salted_lookup, on=[key, salt], how="left").drop(salt)

@@ -247,14 +247,14 @@ def _depth(tree: dict[int, Node], node_id: int) -> int:
 def spread_for_kernel(df: DataFrame) -> DataFrame:
     """Spread rows over every core before a Python kernel when the input uses few of them.
 
-    A large input already has many partitions and is left alone, as is one
-    that already keeps at least half the cores busy; a small one (a single
-    file or row group) would otherwise run the kernel in one task.
+    An input of many files is left alone; one of few files (or row groups)
+    could otherwise run the kernel in a few tasks.  Only file names are looked
+    at, so that no job runs just to plan.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    if len(df.inputFiles()) * 2 <= cores:
         return df.repartition(cores)
     return df
 

@@ -49,8 +49,9 @@ def select_calibrator(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     study = PermitStudy(spark, data_dir)
     scored = _train_scored(study)
-    fit = scored.where(F.col(S.ISSUED) < F.lit(HOLDOUT_START))
-    holdout = scored.where(F.col(S.ISSUED) >= F.lit(HOLDOUT_START))
+    start = F.lit(str(HOLDOUT_START)).cast("timestamp_ntz")
+    fit = scored.where(F.col(S.ISSUED) < start)
+    holdout = scored.where(F.col(S.ISSUED) >= start)
     iso = calibration.fit_isotonic(fit)
     sig = calibration.fit_sigmoid(fit)
     with_iso = calibration.apply_isotonic(iso, holdout.select("proba", "y"), out="_iso")

@@ -94,8 +94,8 @@ def ingest_validated_approvals(
     quarantine = checked.where(F.col("reject_reason").isNotNull()).select(*raw_cols, S.YEAR, "reject_reason")
     sinks.write_table(curated, f"{out_dir}/curated/delivery={delivery}", partition_by=[S.YEAR])
     sinks.write_table(quarantine, f"{out_dir}/quarantine/delivery={delivery}", partition_by=["reject_reason"])
-    cur = sinks.read_table(spark, f"{out_dir}/curated/delivery={delivery}")
-    qua = sinks.read_table(spark, f"{out_dir}/quarantine/delivery={delivery}")
+    cur = sinks.read_table(spark, f"{out_dir}/curated/delivery={delivery}", curated.schema)
+    qua = sinks.read_table(spark, f"{out_dir}/quarantine/delivery={delivery}", quarantine.schema)
     return cur.select(S.ID, F.col(S.YEAR).cast("int").alias(S.YEAR), F.lit(None).cast("string").alias("reject_reason")).unionByName(
         qua.select(S.ID, F.col(S.YEAR).cast("int").alias(S.YEAR), "reject_reason")
     )

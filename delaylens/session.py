@@ -18,11 +18,14 @@ from pyspark.sql import SparkSession
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
-def build_session(master: str = "local[*]", app_name: str = "delaylens", **conf: str) -> SparkSession:
-    """Create or reuse a session with the settings these jobs are tuned for."""
+def build_session(master: str | None = None, app_name: str = "delaylens", **conf: str) -> SparkSession:
+    """Create or reuse a session with the settings these jobs are tuned for.
+
+    Without ``master`` the submitted one holds, or all local cores if none was.
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -18,6 +18,8 @@ bring them back) and left out when the table is read.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,8 +127,14 @@ class ChangeFeedTable:
         return True
 
     def apply(self, updates: DataFrame) -> int:
-        """Merge every batch of ``updates`` not applied yet; returns the number of new batches."""
-        pending = updates.join(F.broadcast(self.applied_batches()), "batch_id", "left_anti")
+        """Merge all rows of ``updates`` that the table does not hold or supersede; returns their number of batches.
+
+        Rows are compared one by one, so later rows of a batch seen before are merged too.
+        """
+        stored = self.snapshot().select(*(F.col(c).alias(f"_{c}") for c in self.stored_columns))
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in self.stored_columns]
+        known = (F.col("_loaded_at") > F.col("loaded_at")) | reduce(and_, same)
+        pending = updates.join(stored, (F.col(self.key) == F.col(f"_{self.key}")) & known, "left_anti")
         new_batches = [r["batch_id"] for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
         if not new_batches:
             return 0
