@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylens import schema
 from delaylens import settings as S
 from delaylens.operators import approx, clean, frames
 from delaylens.plans.study import CASES_SQL, CUTOFF_SQL, PermitStudy, with_sql
 from delaylens.session import job_dir
-from delaylens.sources import sinks
+from delaylens.sources import csv, sinks
 
 CLEAN_COLUMNS = [
     S.ID, S.TYPE, S.CREATED, S.ISSUED, S.LAT, S.LON, S.PROJECT, S.TRACK,
@@ -53,6 +54,18 @@ FROM cases WHERE days_to_approval >= 0""",
 )
 
 
+def clean_csv_exports(spark: SparkSession, exports: str, infer: bool = False) -> DataFrame:
+    """Approvals with a valid duration from headed CSV exports at ``exports`` (a path or pattern).
+
+    Missing-value spellings become NULL and a malformed date or number fails
+    the job.  ``infer`` takes the column types from the values instead of
+    the declared schema.
+    """
+    raw = csv.scan_csv(spark, exports, None if infer else schema.APPROVALS)
+    kept = [c for c in schema.APPROVALS.names if c not in (S.CLOSED, S.STATUS)]
+    return clean.full_rows(clean.with_durations(raw)).select(*kept, S.DAYS)
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed and remaining after each cleaning rule, per issue year."""
     study = PermitStudy(spark, data_dir)

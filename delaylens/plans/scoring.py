@@ -94,6 +94,14 @@ def error_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     study = PermitStudy(spark, data_dir)
     out_dir = out_dir or job_dir(spark, "error_report", data_dir)
     scored = current_scored_table(study, job_dir(spark, "scored_test_table", data_dir))
+    write_error_tables(scored, out_dir)
+    sinks.write_table(_rounded(hexbin.hex_cells(scored, S.LON, S.LAT, "y")), f"{out_dir}/hex_cells")
+    sinks.write_table(evaluation.outcome_points_of(scored), f"{out_dir}/outcome_points")
+    return sinks.read_table(spark, f"{out_dir}/by_type")
+
+
+def write_error_tables(scored: DataFrame, out_dir: str) -> None:
+    """Write metrics per collapsed type, errors per filing month and miss severity of scored rows."""
     by_type = _rounded(metrics.group_metrics(scored.withColumnRenamed("type_grouped", "type"), ["type"]))
     y, pred = F.col("y"), F.col("pred")
     by_month = scored.groupBy(dates.month_of(S.CREATED).alias("month")).agg(
@@ -105,9 +113,6 @@ def error_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     sinks.write_table(by_type, f"{out_dir}/by_type")
     sinks.write_table(_rounded(by_month), f"{out_dir}/by_month")
     sinks.write_table(_rounded(evaluation.miss_severity_of(scored)), f"{out_dir}/miss_severity")
-    sinks.write_table(_rounded(hexbin.hex_cells(scored, S.LON, S.LAT, "y")), f"{out_dir}/hex_cells")
-    sinks.write_table(evaluation.outcome_points_of(scored), f"{out_dir}/outcome_points")
-    return sinks.read_table(spark, f"{out_dir}/by_type")
 
 
 def _rounded(df: DataFrame, digits: int = 3) -> DataFrame:

@@ -153,16 +153,20 @@ class PermitStudy:
 
     # --- model inputs -----------------------------------------------------
 
-    def model_inputs(self, df: DataFrame) -> DataFrame:
+    def model_inputs(self, df: DataFrame, saved_counts: DataFrame | None = None) -> DataFrame:
         """Add the canonical encoder inputs to approval rows.
 
         The holder volume is the training-year count of the exact holder
-        text; unseen and missing holders get 0.
+        text; unseen and missing holders get 0.  ``saved_counts``, a stored
+        table of an earlier training run, is used instead when given.
         """
-        counts = self.fitted(
-            "holder_counts_checkpointed",
-            lambda: encoders.checkpoint_lookup(self.holder_counts.withColumnRenamed("n", "_holder_n")),
-        )
+        if saved_counts is not None:
+            counts = saved_counts.withColumnRenamed("n", "_holder_n")
+        else:
+            counts = self.fitted(
+                "holder_counts_checkpointed",
+                lambda: encoders.checkpoint_lookup(self.holder_counts.withColumnRenamed("n", "_holder_n")),
+            )
         with_counts = encoders.lookup_join(df, counts, S.HOLDER, ["_holder_n"], checkpointed=True)
         return with_counts.withColumns(
             {

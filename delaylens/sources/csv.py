@@ -28,27 +28,52 @@ MISSING_TOKENS = [
 
 
 def scan_csv(
-    spark: SparkSession, path: str, declared: T.StructType, missing: Sequence[str] = MISSING_TOKENS
+    spark: SparkSession, path: str, declared: T.StructType | None = None, missing: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
-    """Read a headed CSV with the declared schema, treating the missing tokens as NULL."""
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in declared.fields])
-    raw = (
+    """Read a headed CSV, treating the missing tokens as NULL.
+
+    Columns get the types of ``declared``; without it, types are inferred
+    from all values (:func:`inferred_types`).
+    """
+    reader = (
         spark.read.option("header", True)
         .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
-        .schema(as_text)
-        .csv(path)
     )
+    if declared is not None:
+        reader = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in declared.fields]))
+    raw = reader.csv(path)
     tokens = list(missing)
-    cleaned = [
-        F.when(F.col(f.name).isin(tokens), F.lit(None)).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name)
-        for f in declared.fields
-    ]
-    return raw.select(*cleaned)
+    text = raw.select(*[F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in raw.columns])
+    declared = declared if declared is not None else inferred_types(text)
+    return text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
+def inferred_types(text: DataFrame) -> T.StructType:
+    """For each text column the first of whole number, number and time that all its values are, else text.
+
+    One pass over all rows; a column without values stays text.
+    """
+    kinds = [T.LongType(), T.DoubleType(), T.TimestampNTZType()]
+    values = [F.col(f"`{c}`") for c in text.columns]
+    found = text.agg(
+        *[F.count(v) for v in values], *[F.count(v.try_cast(kind)) for kind in kinds for v in values]
+    ).first()
+    width = len(values)
+    return T.StructType(
+        [
+            T.StructField(
+                name,
+                next((k for j, k in enumerate(kinds, 1) if found[i] and found[j * width + i] == found[i]), T.StringType()),
+            )
+            for i, name in enumerate(text.columns)
+        ]
+    )
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -59,6 +84,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("quoteAll", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from delaylens.operators import metrics
 from delaylens.plans import explaining, training
 from delaylens.plans.study import PermitStudy
+from delaylens.sources import sinks
 
 
 def expected_value(tree, x, known, node=0):
@@ -131,6 +133,18 @@ def test_enriched_features_beat_the_baseline_on_held_out_rows(spark, sf001):
     assert got["v2"]["n_features"] == 39 and got["v1"]["n_features"] == 30
 
 
+def test_a_saved_run_scores_as_the_fitted_models_did(spark, sf001, tmp_path):
+    got = training.score_with_saved_model(spark, sf001, str(tmp_path), trees=3)
+    fitted = training.fit_delay_classifier(spark, sf001, str(tmp_path / "fit"), trees=3)
+    pairs = got.where("model = 'v2'").select("approval_id", F.round("proba", 12), "pred")
+    assert sorted(pairs.collect()) == sorted(fitted.select("approval_id", F.round("proba", 12), "pred").collect())
+    assert got.where("model = 'v1'").count() == fitted.count()
+    for r in metrics.roc_auc(got, ["model"]).collect():
+        assert r["roc_auc"] > 0.5
+    missed = sinks.read_table(spark, f"{tmp_path}/errors/miss_severity").first()["n_missed"]
+    assert missed == got.where("model = 'v2' and y = 1 and pred = 0").count()
+
+
 def test_deadline_grid_and_risk_curve_laws(spark, sf001):
     grid = sorted(training.deadline_model_grid(spark, sf001).collect(), key=lambda r: r["deadline_days"])
     assert [r["deadline_days"] for r in grid] == [15, 30, 45, 66, 90, 120, 180]

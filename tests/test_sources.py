@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from delaylens import schema
+from delaylens.plans import cleaning
 from delaylens.sources import csv, sinks, tables
 from tests.conftest import rows_of
 
@@ -49,6 +50,34 @@ def test_quoted_newlines_and_tokens(spark):
     assert rows[3]["scope"] is None and rows[3]["valuation"] is None
 
 
+def _export(folder: str, rows: list[tuple[str, ...]]) -> str:
+    path = os.path.join(folder, "export.csv")
+    names = schema.APPROVALS.names
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(",".join(names) + "\n")
+        for issued, scope in rows:
+            values = {"approval_id": "7", "approval_create_date": "2024-01-01 10:00:00.000001", "approval_issue_date": issued}
+            values |= {"approval_scope": scope, "gis_latitude": "30.25", "approval_type": "N/A"}
+            fh.write(",".join('"' + values.get(n, "").replace('"', '""') + '"' for n in names) + "\n")
+    return path
+
+
+def test_cleaned_exports_keep_texts_and_types(spark):
+    # Made-up scope with quotes, backslashes, both kinds of line break and outer spaces.
+    scope = ' a "b", \\ c\\"\r\nd\ne '
+    path = _export(tempfile.mkdtemp(prefix="csv-"), [("2024-01-03 09:00:00", scope), ("2023-12-01 00:00:00", "early"), ("", "open")])
+    for infer in (False, True):
+        rows = cleaning.clean_csv_exports(spark, path, infer).collect()
+        assert [(r["approval_id"], r["approval_scope"], r["days_to_approval"], r["gis_latitude"]) for r in rows] == [(7, scope, 1, 30.25)]
+        assert rows[0]["approval_type"] is None and rows[0]["approval_create_date"].microsecond == 1
+
+
+def test_a_malformed_date_fails_the_import(spark):
+    path = _export(tempfile.mkdtemp(prefix="csv-"), [("2024-13-45", "made-up bad date")])
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        cleaning.clean_csv_exports(spark, path).collect()
+
+
 def test_csv_to_parquet_keeps_rows(spark, sf001):
     folder = tempfile.mkdtemp(prefix="csv-")
     original = tables.scenarios(spark, sf001)
