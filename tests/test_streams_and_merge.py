@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from delaylens.plans.changes import approvals_table
-from delaylens.sources import tables
+from delaylens.plans.study import PermitStudy
+from delaylens.sources import sinks, tables
 from delaylens.streaming import jobs
 from tests.conftest import rows_of
 
@@ -109,3 +110,12 @@ def test_late_feed_batches_keep_the_newest_version(spark, sf001):
     assert rows_of(jobs.read_latest_approval_state(spark, f"{out}/state")) == rows_of(
         jobs.stream_latest_approval_state(spark, sf001)
     )
+
+
+def test_a_restarted_scoring_stream_keeps_its_first_holder_counts(spark, data_root, tmp_path):
+    first, later = f"{data_root}/sf0.001", f"{data_root}/sf0.01"
+    for training in (first, later):
+        query = jobs.start_score_new_approvals(spark, first, training, f"{tmp_path}/checkpoint", f"{tmp_path}/scored")
+        query.awaitTermination()
+    kept = sinks.read_table(spark, f"{tmp_path}/checkpoint-holder-counts")
+    assert rows_of(kept) == rows_of(PermitStudy(spark, first).holder_counts)
