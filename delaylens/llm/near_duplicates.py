@@ -92,12 +92,7 @@ def features(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = W.text_bytes(batch.column(1))[1]
-            at = 0
-            while at < batch.num_rows:
-                stop = max(at + 1, int(np.searchsorted(sizes, sizes[at] + _SLICE_BYTES, "right")) - 1)
-                yield _described(batch.slice(at, stop - at))
-                at = stop
+            yield from map(_described, W.slices(batch, 1, _SLICE_BYTES))
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(describe, FEATURES)

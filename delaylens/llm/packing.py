@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaylens.llm import words as W
 from delaylens.llm.storage import small_batches, stored
 from delaylens.llm.tokens import text_encoder
 
@@ -31,6 +32,8 @@ OPEN_WINDOWS = 64
 MAX_GAP = 1 / 64
 #: Leftover windows merged by one task of a merging round.
 MERGED_WINDOWS = 1024
+#: Bytes of text encoded at once; the encoder works with about a hundred times as much memory.
+_SLICE_BYTES = 1 << 20
 
 SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long, open boolean, part long"
 _ARROW = pa.schema(
@@ -141,7 +144,7 @@ def pack_documents(
         encoder = text_encoder(tokenizer)
 
         def pieces() -> Iterator[list[Piece]]:
-            for batch in batches:
+            for batch in (part for whole in batches for part in W.slices(whole, 1, _SLICE_BYTES)):
                 ids, places = encoder.encode(batch.column(1), end_id)
                 raw, at = ids.astype("<u4").tobytes(), places.tolist()
                 yield [

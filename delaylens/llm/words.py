@@ -7,6 +7,7 @@ nothing is done row by row in Python; null texts count as empty.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,6 +60,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[places[0] : places[-1]], places - places[0]
 
 
+def slices(batch: pa.RecordBatch, column: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batch in parts whose texts have at most ``most_bytes`` together; a longer text is a part of its own."""
+    places = text_bytes(batch.column(column))[1]
+    at = 0
+    while at < batch.num_rows:
+        stop = max(at + 1, int(np.searchsorted(places, places[at] + most_bytes, "right")) - 1)
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
 @dataclass
 class Words:
     """Words of a batch: byte range, hash and text number of each, and the first word of each text."""
