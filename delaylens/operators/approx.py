@@ -6,13 +6,12 @@ the error bound.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylens.operators.frames import with_scalars
-
 
 def quantile_sketch(df: DataFrame, col: str, q: float, accuracy: int = 10_000, by: Sequence[str] = ()) -> DataFrame:
     """n and an approximate ``q`` quantile per group (rank error about 1/accuracy).
@@ -47,23 +46,15 @@ def distinct_sketch(df: DataFrame, col: str, period: Column, all_label: str = "a
     )
 
 
-def heavy_hitters(df: DataFrame, col: str, support: float) -> DataFrame:
-    """Values holding at least ``support`` of all rows, with their counts.
+def heavy_hitters(df: DataFrame, col: str, support: float, tracked: int = 10_000) -> DataFrame:
+    """Values holding at least ``support`` of all rows, with estimated counts.
 
-    One pass over the data: a grouping-sets aggregation yields the count per
-    value and the grand total together.  The per-value count is a hash
-    aggregation with map-side combine, so each task holds one counter per
-    distinct value it sees and a value with a third of the rows never
-    reaches one task as raw rows.  The total (one row) is broadcast back for
-    the filter.  Counts are exact, which is within any error bound.
+    One pass with a mergeable frequent-items sketch: a task holds at most
+    ``tracked`` counters however many distinct values there are.  Counts err by a few
+    ``1 / tracked`` of the rows at most, and never downwards, so no value is missed.
     """
-    agg = df.select(F.col(col)).groupingSets([[col], []], col).agg(
-        F.count(F.lit(1)).alias("count_approx"), F.grouping(col).alias("_g")
-    )
-    total = agg.where(F.col("_g") == 1).select(F.col("count_approx").alias("_total"))
-    values = agg.where((F.col("_g") == 0) & F.col(col).isNotNull()).select(col, "count_approx")
-    return (
-        with_scalars(values, total)
-        .where(F.col("count_approx") >= F.lit(support) * F.col("_total"))
-        .drop("_total")
-    )
+    most = math.ceil(1 / support) + 1
+    found = df.agg(F.count(F.lit(1)).alias("_total"), F.expr(f"approx_top_k(`{col}`, {2 * most}, {tracked})").alias("_top"))
+    hits = found.select("_total", F.inline("_top"))
+    hits = hits.where(F.col("item").isNotNull() & (F.col("count") >= support * F.col("_total")))
+    return hits.select(F.col("item").alias(col), F.col("count").alias("count_approx"))

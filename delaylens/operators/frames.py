@@ -13,3 +13,12 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     pairing of two large inputs.
     """
     return df.crossJoin(F.broadcast(one_row))
+
+
+def gathered(df: DataFrame) -> DataFrame:
+    """Compute a table of a few rows once; later uses read its rows instead of its inputs.
+
+    Only for tables whose size is bounded by how they are made, such as one row
+    per kept type.
+    """
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)

@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 from delaylens import settings as S
 from delaylens.functions import encoding
 from delaylens.functions import values as V
-from delaylens.operators.frames import with_scalars
-
-# Upper bound on the rows of a type-profile table (one per kept type plus the catch-all).
-MAX_PROFILE_ROWS = 10_000
+from delaylens.operators.frames import gathered, with_scalars
 
 
 def snap_volume(c: str | Column) -> Column:
@@ -32,9 +29,7 @@ def fill_defaults(scenarios: DataFrame, defaults: DataFrame) -> DataFrame:
     valuation, scope_len, holder_volume, submit_month, latitude, longitude,
     threshold, plus approval_type as given.
     """
-    n_profiles = defaults.count()
-    if n_profiles > MAX_PROFILE_ROWS:
-        raise ValueError(f"type profile table has {n_profiles} rows, more than {MAX_PROFILE_ROWS}")
+    defaults = gathered(defaults)
     known = [r["type"] for r in defaults.select("type").collect()]
     profile = defaults.select(
         F.col("type").alias("default_type"),
@@ -117,13 +112,11 @@ def base_rate_gap(scored: DataFrame, rates: DataFrame) -> DataFrame:
     gap and side are NULL.  gap_points = (proba - type_rate) x 100; side is
     'above' when the gap is positive, else 'below'.
     """
+    rates = gathered(rates)
     overall = rates.where(F.col("level") == "overall").select(F.col("rate").alias("overall_rate"))
     by_type = rates.where(F.col("level") == "type").select(
         F.col("type").alias("_rate_type"), F.col("rate").alias("type_rate")
     )
-    n_rates = by_type.count()
-    if n_rates > MAX_PROFILE_ROWS:
-        raise ValueError(f"base-rate table has {n_rates} rows, more than {MAX_PROFILE_ROWS}")
     joined = scored.join(F.broadcast(by_type), scored["approval_type"] == by_type["_rate_type"], "left").drop("_rate_type")
     joined = with_scalars(joined, overall)
     gap = (F.col("proba") - F.col("type_rate")) * F.lit(100.0)

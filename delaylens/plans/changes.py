@@ -10,6 +10,7 @@ from delaylens import settings as S
 from delaylens.session import job_dir
 from delaylens.sources import tables
 from delaylens.sources.merge import ChangeFeedTable
+from delaylens.sources.versions import VersionedTable, row_lifetimes
 
 APPROVAL_COLUMNS = [f.name for f in schema.APPROVALS.fields]
 
@@ -43,3 +44,47 @@ UPSERT_APPROVAL_UPDATES_SQL = f"""WITH versions AS (
   UNION ALL SELECT {_COLS}, loaded_at, change_type, 1 FROM approval_updates),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY approval_id ORDER BY src DESC, loaded_at DESC) AS rn FROM versions)
 SELECT {_COLS}, loaded_at AS last_loaded_at FROM ranked WHERE rn = 1 AND change_type <> 'delete'"""
+
+
+def approval_versions(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[VersionedTable, list[int]]:
+    """The merged approvals after every delivery of the feed, and the deliveries in order."""
+    updates = tables.approval_updates(spark, data_dir).where(F.col("batch_id").isNotNull())
+    batches = [r[0] for r in updates.select("batch_id").distinct().orderBy("batch_id").collect()]
+    initial = tables.approvals(spark, data_dir).where(F.col(S.ID).isNotNull()).select(*APPROVAL_COLUMNS)
+    lifetimes = row_lifetimes(initial, updates.where(F.col(S.ID).isNotNull()), batches, S.ID)
+    return VersionedTable(spark, out_dir, lifetimes, len(batches) + 1), batches
+
+
+def expire_table_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep: int = 8) -> DataFrame:
+    """Keep one version of the merged approvals per weekly delivery, and only the newest ``keep`` readable.
+
+    Rows that no readable version has are deleted from storage; every kept
+    version is then read back and its row count checked.  Returns one row per
+    version ever made.
+    """
+    table, batches = approval_versions(spark, data_dir, out_dir or job_dir(spark, "expire_table_versions", data_dir))
+    made = table.row_counts()
+    table.expire(keep)
+    kept = table.row_counts()
+    if changed := [v for v, n in kept.items() if n != made[v]]:
+        raise RuntimeError(f"versions {changed} lost rows when older ones expired")
+    rows = [(v, b, made[v], v in kept) for v, b in enumerate([None, *batches])]
+    return spark.createDataFrame(rows, "version int, batch_id bigint, n_rows bigint, readable boolean")
+
+
+EXPIRE_TABLE_VERSIONS_SQL = """WITH versions AS (
+  SELECT 0 AS version, CAST(NULL AS BIGINT) AS batch_id
+  UNION ALL SELECT row_number() OVER (ORDER BY batch_id), batch_id
+  FROM (SELECT DISTINCT batch_id FROM approval_updates WHERE batch_id IS NOT NULL)),
+candidates AS (
+  SELECT approval_id, 0 AS since, CAST(NULL AS TIMESTAMP) AS loaded_at, 0 AS deleted FROM approvals
+  UNION ALL SELECT u.approval_id, v.version, u.loaded_at, CASE WHEN u.change_type = 'delete' THEN 1 ELSE 0 END
+  FROM approval_updates u JOIN versions v ON u.batch_id = v.batch_id),
+ranked AS (
+  SELECT v.version, c.deleted, row_number() OVER (PARTITION BY v.version, c.approval_id
+    ORDER BY c.since > 0 DESC, c.loaded_at DESC NULLS LAST, c.deleted DESC) AS rn
+  FROM versions v JOIN candidates c ON c.since <= v.version WHERE c.approval_id IS NOT NULL)
+SELECT CAST(v.version AS INTEGER) AS version, v.batch_id,
+  (SELECT count(*) FROM ranked r WHERE r.version = v.version AND r.rn = 1 AND r.deleted = 0) AS n_rows,
+  v.version > (SELECT max(version) FROM versions) - 8 AS readable
+FROM versions v"""
