@@ -26,7 +26,7 @@ def first_model(study: PermitStudy, trees: int = S.GBT_TREES) -> DataFrame:
     """Test-year metrics of a classifier on coordinates, type and month only (the baseline feature set)."""
     data, _ = training.featured(study)
     feats = boosting.first_features("features", FIRST_MODEL_FEATURES)
-    model = training.feature_set_models(study, trees)["v1"]
+    model = training.feature_set_models(study, trees, ["v1"])["v1"]
     scored = boosting.predict_proba(model, data.where(F.col("split") == "test"), feats)
     scored = scored.withColumn("pred", scores.decide(F.col("proba"), S.THRESHOLD)).withColumn("model", F.lit("first"))
     cls = metrics.classification_metrics(scored, ["model"])

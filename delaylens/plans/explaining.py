@@ -145,7 +145,7 @@ def trained_global_importance(spark: SparkSession, data_dir: str, k: int = 15, t
     """
     study = PermitStudy(spark, data_dir)
     data, names = training.featured(study)
-    model = training.feature_set_models(study, trees_count)["v2"]
+    model = training.feature_set_models(study, trees_count, ["v2"])["v2"]
     root = job_dir(spark, "trained_global_importance", data_dir)
 
     def save() -> str:

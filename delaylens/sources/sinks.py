@@ -91,6 +91,11 @@ def read_table(spark: SparkSession, root: str, declared: T.StructType | None = N
     return reader.parquet(path)
 
 
+def stored(df: DataFrame, root: str) -> DataFrame:
+    """``df`` written as a new version at ``root`` and read from it, so that several uses compute it once."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, root))
+
+
 def write_json(df: DataFrame, root: str) -> str:
     """Write one JSON object per row as a new version (one small file when the frame is small)."""
     path = new_version(root)

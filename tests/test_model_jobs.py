@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from delaylens import settings as S
 from delaylens.operators import metrics
 from delaylens.plans import explaining, training
 from delaylens.plans.study import PermitStudy
@@ -159,3 +160,18 @@ def test_deadline_grid_and_risk_curve_laws(spark, sf001):
         risks = [by_deadline[d] for d in sorted(by_deadline)]
         assert all(0.0 <= v <= 1.0 for v in risks)
         assert all(a >= b - 1e-12 for a, b in zip(risks, risks[1:]))
+
+
+def test_each_model_is_fitted_once_and_judged_on_the_test_year(spark, sf001, tmp_path, monkeypatch):
+    fits, fit = [], training.boosting.fit
+    monkeypatch.setattr(training.boosting, "fit", lambda *args, **params: fits.append(params) or fit(*args, **params))
+    scored = training.fit_delay_classifier(spark, sf001, str(tmp_path / "one"), trees=2)
+    assert len(fits) == 1
+    report = {r["model"]: r for r in training.train_delay_models(spark, sf001, str(tmp_path / "both"), trees=2).collect()}
+    assert len(fits) == 2
+    study = PermitStudy(spark, sf001)
+    truth = study.labelled(study.test_modeling).select(S.ID, "y")
+    assert scored.count() == truth.count() == report["v2"]["test_n"]
+    once = scored.select(S.ID, "pred").distinct()  # some approvals are repeated rows
+    right = once.join(truth, S.ID).agg(F.avg((F.col("pred") == F.col("y")).cast("double"))).first()[0]
+    assert report["v2"]["accuracy"] == pytest.approx(right)
