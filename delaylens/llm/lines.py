@@ -6,15 +6,16 @@ again anywhere in the corpus is removed there, and only its first occurrence (by
 document id, then place) stays.  Overlapping windows merge into one removed stretch,
 and the rest of the text keeps every character.
 
-Null texts stay null; texts of fewer than three lines stay as they are.  Windows of
-fewer than ``MIN_CHARACTERS`` characters are no passage.  Repeated rows (same id and
+Null texts stay null; texts of fewer than three lines stay as they are.  A stretch of
+fewer than ``MIN_CHARACTERS`` characters is no passage, however many lines it has; blank
+lines count as none.  Repeated rows (same id and
 text) are one document that occurs several times: all keep the same text.  An empty
 table gives an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens.llm.storage import stored
@@ -23,6 +24,9 @@ LINE_ENDS = ("\n", ". ", "! ", "? ")
 _LINE_END = r"(?<=\n)|(?<=[.!?] )"
 _CUT = "\x01"
 MIN_CHARACTERS = 40
+#: A window carries the sizes of its three lines in one number, each cut to so many bits.
+_SIZE_BITS = 8
+_MOST = (1 << _SIZE_BITS) - 1
 
 
 def _lines(text: Column) -> Column:
@@ -34,18 +38,36 @@ def _lines(text: Column) -> Column:
     return F.when(F.contains(text, F.lit(_CUT)), F.split(text, _LINE_END)).otherwise(F.split(marked, _CUT))
 
 
+def _size(line: Column) -> Column:
+    """Characters of a line, none if it is blank."""
+    return F.when(F.trim(F.replace(line, F.lit("\n"), F.lit(""))) == "", 0).otherwise(F.least(F.length(line), F.lit(_MOST)))
+
+
 def line_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per window: document, version (hash of its text), first line and hash."""
-    marks = F.transform(_lines(F.col(text_col)), lambda x: F.struct(F.xxhash64(F.trim(x)).alias("h"), F.length(x).alias("n")))
+    """One row per window: document, version (hash of its text), first line, hash and the lines' sizes."""
+    marks = F.transform(_lines(F.col(text_col)), lambda x: F.struct(F.xxhash64(F.trim(x)).alias("h"), _size(x).alias("n")))
     lines = docs.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("document"), F.hash(text_col).alias("version"), marks.alias("lines")
     )
     count = F.greatest(F.size("lines") - 2, F.lit(0))
     triples = F.arrays_zip(*(F.slice("lines", i, count).alias(f"l{i}") for i in (1, 2, 3)))
     rows = lines.select("document", "version", F.posexplode(triples).alias("line", "w"))
-    return rows.where(F.col("w.l1.n") + F.col("w.l2.n") + F.col("w.l3.n") >= MIN_CHARACTERS).select(
-        "document", "version", "line", F.xxhash64("w.l1.h", "w.l2.h", "w.l3.h").alias("window")
-    )
+    sizes = F.col("w.l1.n") + F.shiftleft("w.l2.n", _SIZE_BITS) + F.shiftleft("w.l3.n", 2 * _SIZE_BITS)
+    return rows.select("document", "version", "line", F.xxhash64("w.l1.h", "w.l2.h", "w.l3.h").alias("window"), sizes.alias("sizes")).where("sizes > 0")
+
+
+def _passages(starts: DataFrame) -> DataFrame:
+    """The first lines of the windows, as (document, version, starts), that make up stretches long enough."""
+    in_order = Window.partitionBy("document", "version").orderBy("line")
+    own = F.coalesce(F.lead("line").over(in_order) - F.col("line"), F.lit(3))
+    # Each window adds the lines that the next one does not have.
+    size = sum((F.when(own > i, F.shiftright("sizes", i * _SIZE_BITS).bitwiseAND(_MOST)).otherwise(0) for i in range(3)), F.lit(0))
+    apart = F.coalesce((F.col("line") - F.lag("line").over(in_order) > 3).cast("int"), F.lit(0))
+    parts = starts.select("document", "version", "line", size.alias("size"), apart.alias("apart"))
+    parts = parts.withColumn("stretch", F.sum("apart").over(in_order))
+    stretches = parts.groupBy("document", "version", "stretch").agg(F.sum("size").alias("size"), F.collect_set("line").alias("starts"))
+    long_enough = stretches.where(F.col("size") >= MIN_CHARACTERS)
+    return long_enough.groupBy("document", "version").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
 
 
 def _covered(starts: Column) -> Column:
@@ -69,13 +91,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     found = stored(windows.join(repeated, "window", "left_semi"), "repeated-windows")
     place = F.struct("document", "version", "line")
     first = found.groupBy("window").agg(F.min(place).alias("first"))
-    covered = (
-        found.join(first, "window")
-        .where(~place.eqNullSafe(F.col("first")))
-        .groupBy("document", "version")
-        .agg(F.sort_array(F.collect_set("line")).alias("starts"))
-        .select("document", "version", _covered(F.col("starts")).alias("covered"))
-    )
+    later = found.join(first, "window").where(~place.eqNullSafe(F.col("first")))
+    covered = _passages(later).select("document", "version", _covered(F.col("starts")).alias("covered"))
     joined = docs.withColumn("_version", F.hash(text_col)).join(
         covered.withColumnsRenamed({"document": "_document", "version": "_of", "covered": "_covered"}).hint("shuffle_hash"),
         F.col(id_col).eqNullSafe(F.col("_document")) & (F.col("_version") == F.col("_of")),
