@@ -1,13 +1,15 @@
 """Removing passages that repeat across a corpus, by overlapping windows of three lines.
 
-A line ends at a line feed or after a sentence, so a passage is found whether it
-was wrapped or not.  Every three consecutive lines are hashed; a window that occurs
+A line ends at a line feed, after a sentence, and after about one in ``WORDS`` words,
+chosen by their own hash.  The same words end lines wherever they stand, so a passage is
+found whether it was wrapped or not, and also inside one long sentence.  Every three consecutive lines are hashed; a window that occurs
 again anywhere in the corpus is removed there, and only its first occurrence (by
 document id, then place) stays.  Overlapping windows merge into one removed stretch,
 and the rest of the text keeps every character.
 
-Null texts stay null; texts of fewer than three lines stay as they are.  A stretch of
-fewer than ``MIN_CHARACTERS`` characters is no passage, however many lines it has; blank
+Null texts stay null; texts of fewer than three lines stay as they are.  A stretch is a
+passage if it has ``MIN_CHARACTERS`` characters and ends three sentences or written lines,
+or has ``LONG`` characters, as a few words in a row are often the same by chance; blank
 lines count as none.  Repeated rows (same id and
 text) are one document that occurs several times: all keep the same text.  An empty
 table gives an empty result.
@@ -20,27 +22,42 @@ from pyspark.sql import functions as F
 
 from delaylens.llm.storage import stored
 
-LINE_ENDS = ("\n", ". ", "! ", "? ")
-_LINE_END = r"(?<=\n)|(?<=[.!?] )"
-_CUT = "\x01"
+SENTENCE_ENDS = (".", "!", "?")
+WORDS = 6
 MIN_CHARACTERS = 40
-#: A window carries the sizes of its three lines in one number, each cut to so many bits.
+LONG = 150
+_CUT, _ESCAPE = "\x01", "\x02"
+#: A window carries the sizes of its three lines in one number, each cut to so many bits,
+#: and above each size a bit that says whether a sentence or written line ends there.
 _SIZE_BITS = 8
 _MOST = (1 << _SIZE_BITS) - 1
 
 
+def _cut(text: Column) -> Column:
+    """The lines of a text without ``_CUT``."""
+
+    def marked(piece: Column) -> Column:
+        word = F.substring_index(piece, "\n", -1)
+        chosen = (F.pmod(F.xxhash64(word), F.lit(WORDS)) == 0) & (word != "")
+        return F.when(chosen | F.right(word, F.lit(1)).isin(*SENTENCE_ENDS), F.concat(piece, F.lit(_CUT))).otherwise(piece)
+
+    words = F.array_join(F.transform(F.split(text, " "), marked), " ")
+    return F.split(F.replace(words, F.lit("\n"), F.lit("\n" + _CUT)), _CUT)
+
+
 def _lines(text: Column) -> Column:
     """The lines with their ends; joined, they give the text again."""
-    marked = text
-    for end in LINE_ENDS:
-        marked = F.replace(marked, F.lit(end), F.lit(end + _CUT))
-    # Marking and splitting at one character is several times as fast as looking behind every one.
-    return F.when(F.contains(text, F.lit(_CUT)), F.split(text, _LINE_END)).otherwise(F.split(marked, _CUT))
+    safe = F.replace(F.replace(text, F.lit(_ESCAPE), F.lit(_ESCAPE + "b")), F.lit(_CUT), F.lit(_ESCAPE + "a"))
+    odd = F.transform(
+        _cut(safe), lambda x: F.replace(F.replace(x, F.lit(_ESCAPE + "a"), F.lit(_CUT)), F.lit(_ESCAPE + "b"), F.lit(_ESCAPE))
+    )
+    return F.when(F.contains(text, F.lit(_CUT)), odd).otherwise(_cut(text))
 
 
 def _size(line: Column) -> Column:
-    """Characters of a line, none if it is blank."""
-    return F.when(F.trim(F.replace(line, F.lit("\n"), F.lit(""))) == "", 0).otherwise(F.least(F.length(line), F.lit(_MOST)))
+    """Characters of a line, and the bit above them if a sentence or written line ends there; 0 if it is blank."""
+    ends = F.when(F.right(line, F.lit(1)).isin("\n", *SENTENCE_ENDS), _MOST + 1).otherwise(0)
+    return F.when(F.trim(F.replace(line, F.lit("\n"), F.lit(""))) == "", 0).otherwise(F.least(F.length(line), F.lit(_MOST)) + ends)
 
 
 def line_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -52,7 +69,7 @@ def line_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     count = F.greatest(F.size("lines") - 2, F.lit(0))
     triples = F.arrays_zip(*(F.slice("lines", i, count).alias(f"l{i}") for i in (1, 2, 3)))
     rows = lines.select("document", "version", F.posexplode(triples).alias("line", "w"))
-    sizes = F.col("w.l1.n") + F.shiftleft("w.l2.n", _SIZE_BITS) + F.shiftleft("w.l3.n", 2 * _SIZE_BITS)
+    sizes = F.col("w.l1.n") + F.shiftleft("w.l2.n", _SIZE_BITS + 1) + F.shiftleft("w.l3.n", 2 * (_SIZE_BITS + 1))
     return rows.select("document", "version", "line", F.xxhash64("w.l1.h", "w.l2.h", "w.l3.h").alias("window"), sizes.alias("sizes")).where("sizes > 0")
 
 
@@ -61,12 +78,16 @@ def _passages(starts: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("document", "version").orderBy("line")
     own = F.coalesce(F.lead("line").over(in_order) - F.col("line"), F.lit(3))
     # Each window adds the lines that the next one does not have.
-    size = sum((F.when(own > i, F.shiftright("sizes", i * _SIZE_BITS).bitwiseAND(_MOST)).otherwise(0) for i in range(3)), F.lit(0))
+    added = [F.when(own > i, F.shiftright("sizes", i * (_SIZE_BITS + 1))).otherwise(0) for i in range(3)]
+    size = sum((n.bitwiseAND(_MOST) for n in added), F.lit(0))
+    ends = sum((F.shiftright(n, _SIZE_BITS).bitwiseAND(1) for n in added), F.lit(0))
     apart = F.coalesce((F.col("line") - F.lag("line").over(in_order) > 3).cast("int"), F.lit(0))
-    parts = starts.select("document", "version", "line", size.alias("size"), apart.alias("apart"))
+    parts = starts.select("document", "version", "line", size.alias("size"), ends.alias("ends"), apart.alias("apart"))
     parts = parts.withColumn("stretch", F.sum("apart").over(in_order))
-    stretches = parts.groupBy("document", "version", "stretch").agg(F.sum("size").alias("size"), F.collect_set("line").alias("starts"))
-    long_enough = stretches.where(F.col("size") >= MIN_CHARACTERS)
+    stretches = parts.groupBy("document", "version", "stretch").agg(
+        F.sum("size").alias("size"), F.sum("ends").alias("ends"), F.collect_set("line").alias("starts")
+    )
+    long_enough = stretches.where((F.col("size") >= LONG) | (F.col("size") >= MIN_CHARACTERS) & (F.col("ends") >= 3))
     return long_enough.groupBy("document", "version").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
 
 
