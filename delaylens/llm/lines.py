@@ -54,15 +54,19 @@ def _lines(text: Column) -> Column:
     return F.when(F.contains(text, F.lit(_CUT)), odd).otherwise(_cut(text))
 
 
+def _stripped(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\n\x0b\f\r"))
+
+
 def _size(line: Column) -> Column:
     """Characters of a line, and the bit above them if a sentence or written line ends there; 0 if it is blank."""
     ends = F.when(F.right(line, F.lit(1)).isin("\n", *SENTENCE_ENDS), _MOST + 1).otherwise(0)
-    return F.when(F.trim(F.replace(line, F.lit("\n"), F.lit(""))) == "", 0).otherwise(F.least(F.length(line), F.lit(_MOST)) + ends)
+    return F.when(_stripped(line) == "", 0).otherwise(F.least(F.length(line), F.lit(_MOST)) + ends)
 
 
 def line_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per window: document, version (hash of its text), first line, hash and the lines' sizes."""
-    marks = F.transform(_lines(F.col(text_col)), lambda x: F.struct(F.xxhash64(F.trim(x)).alias("h"), _size(x).alias("n")))
+    marks = F.transform(_lines(F.col(text_col)), lambda x: F.struct(F.xxhash64(_stripped(x)).alias("h"), _size(x).alias("n")))
     lines = docs.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("document"), F.hash(text_col).alias("version"), marks.alias("lines")
     )
