@@ -59,15 +59,16 @@ def expire_table_versions(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Keep one version of the merged approvals per weekly delivery, and only the newest ``keep`` readable.
 
     Rows that no readable version has are deleted from storage; every kept
-    version is then read back and its row count checked.  Returns one row per
+    version is then read back and its rows compared with those before.  Returns one row per
     version ever made.
     """
     table, batches = approval_versions(spark, data_dir, out_dir or job_dir(spark, "expire_table_versions", data_dir))
     made = table.row_counts()
+    before = table.contents([v for v in made if v >= table.versions - keep])
     table.expire(keep)
-    kept = table.row_counts()
-    if changed := [v for v, n in kept.items() if n != made[v]]:
-        raise RuntimeError(f"versions {changed} lost rows when older ones expired")
+    kept = table.contents(range(table.oldest, table.versions))
+    if changed := [v for v, rows in kept.items() if rows != before[v] or rows[0] != made[v]]:
+        raise RuntimeError(f"versions {changed} changed when older ones expired")
     rows = [(v, b, made[v], v in kept) for v, b in enumerate([None, *batches])]
     return spark.createDataFrame(rows, "version int, batch_id bigint, n_rows bigint, readable boolean")
 

@@ -9,6 +9,7 @@ oldest versions expire, the folders of rows that left before are deleted whole.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,6 +73,12 @@ class VersionedTable:
         pairs = self._stored().groupBy("since", "until").count().collect()
         return {v: sum(r["count"] for r in pairs if r["since"] <= v < r["until"]) for v in range(self.oldest, self.versions)}
 
+    def contents(self, versions: Sequence[int]) -> dict[int, tuple]:
+        """Number of rows and sum of the hashes of whole rows, of each version as read back."""
+        hashes = F.sum(F.xxhash64(*(c for c in self.schema.names if c not in ("since", "until"))).cast("decimal(20,0)"))
+        read = [self.read(v).agg(F.lit(v), F.count("*"), hashes) for v in versions]
+        return {v: (n, total) for v, n, total in reduce(DataFrame.union, read).collect()} if read else {}
+
     def expire(self, keep: int) -> None:
         """Keep the ``keep`` newest versions readable and delete the rows that none of them has."""
         self.oldest = max(self.oldest, self.versions - keep)

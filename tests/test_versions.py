@@ -7,6 +7,9 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from delaylens.plans.changes import expire_table_versions
 from delaylens.session import job_dir
 from delaylens.sources.versions import VersionedTable, row_lifetimes
 
@@ -54,3 +57,16 @@ def test_expiry_deletes_only_what_no_kept_version_has(table):
     assert folders == {"until=3", "until=2147483647"}
     with pytest.raises(ValueError):
         table.read(1)
+
+
+def test_expiry_reports_damaged_rows(spark, data_root, monkeypatch):
+    stored, expire = VersionedTable._stored, VersionedTable.expire
+
+    def damaging(table, keep):
+        expire(table, keep)
+        # Made-up damage: every row stays, one column is lost.
+        monkeypatch.setattr(VersionedTable, "_stored", lambda t: stored(t).withColumn("approval_status", F.lit("damaged")))
+
+    monkeypatch.setattr(VersionedTable, "expire", damaging)
+    with pytest.raises(RuntimeError, match="changed"):
+        expire_table_versions(spark, os.path.join(data_root, "sf0.001"), job_dir(spark, "damaged-versions-test"))
