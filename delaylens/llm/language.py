@@ -12,12 +12,12 @@ gives an empty result.  Without training rows every prediction is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ MAX_DOCUMENTS = 2000
 LEAST_SHARE = 1 / 200_000
 LONGEST_GRAM = 4
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
 _CACHE = 300_000
 
 

@@ -26,12 +26,11 @@ SENTENCE_ENDS = (".", "!", "?")
 WORDS = 6
 MIN_CHARACTERS = 40
 LONG = 150
+#: Documents looked at for common windows, and how many of these are spread over how many groups.
+SAMPLE_DOCUMENTS = 5000
+MOST_COMMON = 1000
+SHARES = 64
 _CUT, _ESCAPE = "\x01", "\x02"
-#: A window carries the sizes of its three lines in one number, each cut to so many bits,
-#: and above each size a bit that says whether a sentence or written line ends there.
-_SIZE_BITS = 8
-_MOST = (1 << _SIZE_BITS) - 1
-
 
 def _cut(text: Column) -> Column:
     """The lines of a text without ``_CUT``."""
@@ -58,78 +57,98 @@ def _stripped(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\n\x0b\f\r"))
 
 
-def _size(line: Column) -> Column:
-    """Characters of a line, and the bit above them if a sentence or written line ends there; 0 if it is blank."""
-    ends = F.when(F.right(line, F.lit(1)).isin("\n", *SENTENCE_ENDS), _MOST + 1).otherwise(0)
-    return F.when(_stripped(line) == "", 0).otherwise(F.least(F.length(line), F.lit(_MOST)) + ends)
+def _version(text_col: str) -> Column:
+    return F.shiftleft(F.hash(text_col).cast("long"), 32)
 
 
 def line_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per window: document, version (hash of its text), first line, hash and the lines' sizes."""
-    marks = F.transform(_lines(F.col(text_col)), lambda x: F.struct(F.xxhash64(_stripped(x)).alias("h"), _size(x).alias("n")))
+    """One row per window: document, place and hash.
+
+    A place is a hash of the text, to tell texts of one id apart, and below it the first line.
+    """
+    hashes = F.transform(_lines(F.col(text_col)), lambda x: F.xxhash64(_stripped(x)))
     lines = docs.where(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("document"), F.hash(text_col).alias("version"), marks.alias("lines")
+        F.col(id_col).alias("document"), _version(text_col).alias("version"), hashes.alias("lines")
     )
     count = F.greatest(F.size("lines") - 2, F.lit(0))
     triples = F.arrays_zip(*(F.slice("lines", i, count).alias(f"l{i}") for i in (1, 2, 3)))
     rows = lines.select("document", "version", F.posexplode(triples).alias("line", "w"))
-    sizes = F.col("w.l1.n") + F.shiftleft("w.l2.n", _SIZE_BITS + 1) + F.shiftleft("w.l3.n", 2 * (_SIZE_BITS + 1))
-    return rows.select("document", "version", "line", F.xxhash64("w.l1.h", "w.l2.h", "w.l3.h").alias("window"), sizes.alias("sizes")).where("sizes > 0")
-
-
-def _passages(starts: DataFrame) -> DataFrame:
-    """The first lines of the windows, as (document, version, starts), that make up stretches long enough."""
-    in_order = Window.partitionBy("document", "version").orderBy("line")
-    own = F.coalesce(F.lead("line").over(in_order) - F.col("line"), F.lit(3))
-    # Each window adds the lines that the next one does not have.
-    added = [F.when(own > i, F.shiftright("sizes", i * (_SIZE_BITS + 1))).otherwise(0) for i in range(3)]
-    size = sum((n.bitwiseAND(_MOST) for n in added), F.lit(0))
-    ends = sum((F.shiftright(n, _SIZE_BITS).bitwiseAND(1) for n in added), F.lit(0))
-    apart = F.coalesce((F.col("line") - F.lag("line").over(in_order) > 3).cast("int"), F.lit(0))
-    parts = starts.select("document", "version", "line", size.alias("size"), ends.alias("ends"), apart.alias("apart"))
-    parts = parts.withColumn("stretch", F.sum("apart").over(in_order))
-    stretches = parts.groupBy("document", "version", "stretch").agg(
-        F.sum("size").alias("size"), F.sum("ends").alias("ends"), F.collect_set("line").alias("starts")
+    blank = F.xxhash64(F.lit(""))
+    return rows.select("document", (F.col("version") + F.col("line")).alias("place"), F.xxhash64("w.l1", "w.l2", "w.l3").alias("window")).where(
+        F.col("window") != F.xxhash64(blank, blank, blank)
     )
-    long_enough = stretches.where((F.col("size") >= LONG) | (F.col("size") >= MIN_CHARACTERS) & (F.col("ends") >= 3))
-    return long_enough.groupBy("document", "version").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
-
-
-def _covered(starts: Column) -> Column:
-    """One byte per line up to the last covered one: x where a window starting in ``starts`` covers it."""
-    following = F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.array_max(starts) + 3))
-    stretch = F.transform(
-        F.arrays_zip(starts.alias("a"), following.alias("b")),
-        lambda s: F.concat(
-            F.repeat(F.lit("x"), F.least(s["b"] - s["a"], F.lit(3))),
-            F.repeat(F.lit("-"), F.greatest(s["b"] - s["a"] - 3, F.lit(0))),
-        ),
-    )
-    return F.concat(F.repeat(F.lit("-"), F.array_min(starts)), F.array_join(stretch, "")).cast("binary")
+
+
+def _common_windows(docs: DataFrame, id_col: str, text_col: str) -> list[int]:
+    """Windows so common that their occurrences would crowd one task, at most ``MOST_COMMON``.
+
+    They are looked for in a sample; it decides only how rows are spread, never what is found.
+    """
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
+    counts = line_windows(docs.sample(share, seed=5), id_col, text_col).groupBy("window").count()
+    common = counts.where(F.col("count") > SAMPLE_DOCUMENTS / 100).orderBy(F.desc("count"), "window").limit(MOST_COMMON)
+    return [row["window"] for row in common.collect()]
+
+
+def _later_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every occurrence of a window but its first, as (document, place).
+
+    All windows are shuffled once.  A common one is spread over ``SHARES`` groups; the
+    first occurrences of its groups, a bounded number, are compared afterwards.
+    """
+    common = _common_windows(docs, id_col, text_col)
+    share = F.when(F.col("window").isin(common), 1 + F.pmod(F.hash("document", F.shiftright("place", 32)), F.lit(SHARES))).otherwise(0)
+    in_order = Window.partitionBy("window", "share").orderBy("document", "place")
+    windows = line_windows(docs, id_col, text_col).withColumn("share", share if common else F.lit(0))
+    found = windows.withColumn("rank", F.rank().over(in_order))
+    columns = ["document", "place"]
+    if not common:
+        return found.where("rank > 1").select(*columns)
+    group = F.when((F.col("rank") == 1) & (F.col("share") > 0), F.col("window"))
+    found = stored(found.withColumn("heads", group).where("rank > 1 or heads is not null").select(*columns, "heads"), "later-windows")
+    own = F.struct(*columns)
+    heads = found.where("heads is not null")
+    first = heads.groupBy("heads").agg(F.min(own).alias("first"))
+    heads = heads.join(F.broadcast(first), "heads").where(~own.eqNullSafe(F.col("first")))
+    return found.where("heads is null").select(*columns).unionByName(heads.select(*columns))
+
+
+def _stretches(starts: Column) -> Column:
+    """Runs of covered lines as (begin, end), from the sorted first lines of the windows."""
+    begins = F.filter(starts, lambda x, i: (i == 0) | (x - F.get(starts, i - 1) > 3))
+    lasts = F.filter(starts, lambda x, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) - x > 3))
+    return F.zip_with(begins, lasts, lambda b, x: F.struct(b.alias("begin"), (x + 3).alias("end")))
+
+
+def _is_passage(lines: Column) -> Column:
+    """Whether these lines are long enough to be more than a chance repetition."""
+    written = F.filter(lines, lambda x: _stripped(x) != "")
+    characters = F.aggregate(written, F.lit(0), lambda n, x: n + F.length(x))
+    ends = F.size(F.filter(written, lambda x: F.right(x, F.lit(1)).isin("\n", *SENTENCE_ENDS)))
+    return (characters >= LONG) | (characters >= MIN_CHARACTERS) & (ends >= 3)
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with later occurrences cut from the text, and ``removed_lines`` (added or replaced)."""
-    docs = docs.drop("removed_lines", "_version", "_document", "_of", "_covered")
-    windows = line_windows(docs, id_col, text_col)
-    repeated = windows.groupBy("window").count().where("count > 1").select("window").hint("shuffle_hash")
-    found = stored(windows.join(repeated, "window", "left_semi"), "repeated-windows")
-    place = F.struct("document", "version", "line")
-    first = found.groupBy("window").agg(F.min(place).alias("first"))
-    later = found.join(first, "window").where(~place.eqNullSafe(F.col("first")))
-    covered = _passages(later).select("document", "version", _covered(F.col("starts")).alias("covered"))
-    joined = docs.withColumn("_version", F.hash(text_col)).join(
-        covered.withColumnsRenamed({"document": "_document", "version": "_of", "covered": "_covered"}).hint("shuffle_hash"),
-        F.col(id_col).eqNullSafe(F.col("_document")) & (F.col("_version") == F.col("_of")),
-        "left",
+    docs = docs.drop("removed_lines", "_version", "_document", "_of", "_starts", "_lines", "_cuts")
+    later = _later_windows(docs, id_col, text_col)
+    line = F.col("place").bitwiseAND((1 << 32) - 1)
+    starts = later.groupBy(F.col("document").alias("_document"), (F.col("place") - line).alias("_of")).agg(
+        F.sort_array(F.collect_set(line.cast("int"))).alias("_starts")
+    )
+    joined = docs.withColumn("_version", _version(text_col)).join(
+        starts.hint("shuffle_hash"), F.col(id_col).eqNullSafe(F.col("_document")) & (F.col("_version") == F.col("_of")), "left"
     )
-    left = F.filter(_lines(F.col(text_col)), lambda x, i: F.substring("_covered", i + 1, F.lit(1)) != F.lit(b"x"))
+    joined = joined.withColumn("_lines", F.when(F.col("_starts").isNotNull(), _lines(F.col(text_col))))
+    lines, cuts = F.col("_lines"), F.col("_cuts")
+    found = F.filter(_stretches(F.col("_starts")), lambda s: _is_passage(F.slice(lines, s["begin"] + 1, s["end"] - s["begin"])))
+    joined = joined.withColumn("_cuts", found)
+    # What stays lies between the cuts, before the first and after the last.
+    begins = F.concat(F.array(F.lit(0)), F.transform(cuts, lambda c: c["end"]))
+    ends = F.concat(F.transform(cuts, lambda c: c["begin"]), F.array(F.size(lines)))
+    left = F.zip_with(begins, ends, lambda b, e: F.array_join(F.slice(lines, b + 1, e - b), ""))
+    text = F.when(F.size(cuts) > 0, F.array_join(left, "")).otherwise(F.col(text_col))
+    removed = F.aggregate(cuts, F.lit(0), lambda n, c: n + c["end"] - c["begin"])
     return joined.select(
-        *(
-            F.when(F.col("_covered").isNull(), F.col(text_col)).otherwise(F.array_join(left, "")).alias(c) if c == text_col else F.col(c)
-            for c in docs.columns
-        ),
-        F.coalesce(
-            F.length(F.regexp_replace(F.col("_covered").cast("string"), "-", "")), F.lit(0)
-        ).alias("removed_lines"),
+        *(text.alias(c) if c == text_col else F.col(c) for c in docs.columns), F.coalesce(removed, F.lit(0)).alias("removed_lines")
     )

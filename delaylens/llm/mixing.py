@@ -25,14 +25,17 @@ from delaylens.llm.storage import stored
 
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 4096
-#: Parts of a source whose sizes are summed before its documents get their places.
+#: Parts of a source whose sizes are summed before its documents get their places: at least so
+#: many, and more where a part would have more documents than ``BUCKET_DOCUMENTS``.
 BUCKETS = 4096
+BUCKET_DOCUMENTS = 50_000
 #: Swaps of the block permutation.
 SWAPS = 24
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-#: Columns that the mix adds or works with; earlier ones of these names are replaced.
-_ADDED = ["size", "source_size", "target", "taken", "parts", "key", "bucket", "before", "at", "some", "_order"]
+#: Columns that the mix adds; earlier ones of these names are replaced.
+_ADDED = ["size", "source_size", "target", "taken", "parts"]
+_WORK = ["_key", "_bucket", "_before", "_at", "_some", "_order"]
 _SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -127,23 +130,26 @@ def mix_sources(
     ``parts`` lists what the mix takes of the document: (turn, start, words, shard),
     in words of its text; ``taken`` is their sum.
     """
-    docs = docs.drop(*(c for c in _ADDED if c not in (id_col, text_col, source_col)))
+    docs = docs.drop(*(c for c in _ADDED + _WORK if c not in (id_col, text_col, source_col)))
     # A key that tells a null source from every text.
     key = F.concat(F.when(F.col(source_col).isNull(), "-").otherwise("+"), F.coalesce(F.col(source_col), F.lit("")))
     order = F.xxhash64(id_col, text_col)
-    sized = docs.withColumns({"size": word_count(F.col(text_col)), "key": key, "_order": order})
-    sized = sized.withColumn("bucket", F.pmod(F.col("_order"), F.lit(BUCKETS)))
-    buckets = stored(sized.groupBy("key", "bucket").agg(F.sum("size").alias("words")), "mix-buckets")
+    sized = docs.withColumns({"size": word_count(F.col(text_col)), "_key": key, "_order": order})
+    parts = max(BUCKETS, docs.count() // BUCKET_DOCUMENTS)
+    sized = sized.withColumn("_bucket", F.pmod(F.col("_order"), F.lit(parts)))
+    buckets = sized.groupBy(F.col("_key").alias("key"), F.col("_bucket").alias("bucket")).agg(F.sum("size").alias("words"))
+    buckets = stored(buckets, "mix-buckets")
     named = buckets.groupBy("key").agg(F.sum("words").alias("source_size"))
     named = named.withColumn("source", F.when(F.col("key").startswith("+"), F.expr("substring(key, 2)")))
     sources = stored(source_targets(named).drop("source"), "mix-sources")
     earlier = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.select("key", "bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before")).join(sources, "key")
-    within = Window.partitionBy("key", "bucket").orderBy("_order", id_col).rowsBetween(Window.unboundedPreceding, 0)
-    placed = sized.join(offsets, ["key", "bucket"]).withColumn("at", F.col("before") + F.sum("size").over(within) - F.col("size"))
+    offsets = buckets.select("key", F.col("bucket").alias("_bucket"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("_before"))
+    offsets = offsets.join(sources, "key").withColumnRenamed("key", "_key")
+    within = Window.partitionBy("_key", "_bucket").orderBy("_order", id_col).rowsBetween(Window.unboundedPreceding, 0)
+    placed = sized.join(offsets, ["_key", "_bucket"]).withColumn("_at", F.col("_before") + F.sum("size").over(within) - F.col("size"))
 
     # The words of a document lie in one or more neighbouring blocks of its source.
-    pieces = placed.where("size > 0").select("key", "at", "size").withColumn(
+    pieces = placed.where("size > 0").select(F.col("_key").alias("key"), F.col("_at").alias("at"), "size").withColumn(
         "block", F.explode(F.sequence(F.floor(F.col("at") / BLOCK_WORDS), F.floor((F.col("at") + F.col("size") - 1) / BLOCK_WORDS)))
     )
     begin = F.greatest(F.col("at"), F.col("block") * BLOCK_WORDS)
@@ -156,9 +162,10 @@ def mix_sources(
             F.sum(end - begin).alias("taken"),
             F.sort_array(F.collect_list(F.struct("turn", (begin - F.col("at")).alias("start"), (end - begin).alias("words"), "shard"))).alias("parts"),
         )
-        .withColumn("some", F.lit(True))
+        .withColumn("_some", F.lit(True))
+        .withColumnsRenamed({"key": "_key", "at": "_at"})
     )
-    result = placed.withColumn("some", F.col("size") > 0).join(taken, ["key", "at", "some"], "left")
+    result = placed.withColumn("_some", F.col("size") > 0).join(taken, ["_key", "_at", "_some"], "left")
     return result.select(*docs.columns, "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "parts")
 
 

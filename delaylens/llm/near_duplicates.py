@@ -9,15 +9,14 @@ their sets' Jaccard similarity reaches ``SIMILARITY``.
    agree on a whole band.  The same values, folded into a parity bitmap (an odd
    sketch), estimate a pair's similarity from the bits in which two maps differ,
    which is precise where the similarity is high.
-3. Within a band value every member is first compared with one leader; the best
-   candidate of each document is confirmed on the full sets, and confirmed links
-   join documents to components.
+3. Within a band value every member is first compared with one leader: each document
+   with its most frequent one, on the full sets.  Links join documents to components.
 4. A document that shares a band value with another component, and is close to a
-   member there by its sketch, is compared with the whole component: both sides are
-   cut into blocks, and a block's full sets are intersected at once.  Documents in
-   none of a band value's largest components are compared with each other.  So no
-   link between different texts is lost to a leader's choice, and copies are never
-   expanded into pairs.
+   member there by its sketch, is compared with the whole component; then those that are
+   still apart are compared with each other, band value by band value.  Both steps cut
+   the documents into blocks of limited size and intersect a block's full sets at once,
+   so texts travel once a block, not once a pair.  No link between different texts is
+   lost to a leader's choice, and copies are never expanded into pairs.
 
 Texts without words (null, empty, white space) have empty sets and are linked with
 nothing.  Repeated rows with one id are one document; a null id stays alone.  An
@@ -44,8 +43,9 @@ BAND_VALUES = 4
 #: MinHash values folded into a sketch; the first of them form the bands.
 SKETCH_VALUES = 256
 SKETCH_WORDS = 16
-#: Documents on each side of one block of exact comparisons.
+#: Documents and shingles (about) on each side of one block of exact comparisons.
 BLOCK = 256
+BLOCK_SHINGLES = 1 << 20
 _SLICE_BYTES = 4 << 20
 
 FEATURES = "id long, n_shingles long, set_hash long, set_check long, bands array<long>, sketch array<long>"
@@ -157,44 +157,67 @@ def _sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _linked(members: pa.Table, others: pa.Table) -> pa.Table:
-    """One confirmed link to a member for each of ``others`` that has any."""
+    """Confirmed links from ``others`` to ``members`` that join components, no more than are needed for that."""
     (x, px), (y, py) = _sets(members), _sets(others)
     owner = np.repeat(np.arange(members.num_rows), np.diff(px))
     order = np.argsort(x, kind="stable")
     x, owner, sizes = x[order], owner[order], np.diff(px)
+    ids, component = members.column("id").to_numpy(), members.column("component").to_numpy()
+    parents: dict[int, int] = {}
+
+    def root(c: int) -> int:
+        while c in parents:
+            c = parents[c]
+        return c
+
     links = []
-    for j, node in enumerate(others.column("id").to_pylist()):
+    for j, (node, own_component) in enumerate(zip(others.column("id").to_pylist(), others.column("component").to_pylist())):
         own = y[py[j] : py[j + 1]]
         a, z = np.searchsorted(x, own, "left"), np.searchsorted(x, own, "right")
         at = np.repeat(a - (np.cumsum(z - a) - (z - a)), z - a) + np.arange(int((z - a).sum()))
         both = np.bincount(owner[at], minlength=len(sizes))
         near = np.flatnonzero((both > 0) & (both >= SIMILARITY * (len(own) + sizes - both)))
-        if len(near):
-            links.append((node, members.column("id")[int(near[0])].as_py()))
+        for found, first in zip(*(v.tolist() for v in np.unique(component[near], return_index=True))):
+            one, other = root(own_component), root(found)
+            if one != other:
+                parents[other] = one
+                links.append((node, int(ids[near[first]])))
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def linked_to_components(wanted: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) from documents to components they are to be compared with.
+def linked_in_blocks(members: DataFrame, others: DataFrame, texts: DataFrame, same: bool = False) -> DataFrame:
+    """Links (a, b) that join components, from ``others`` to the ``members`` of the same group.
 
-    ``wanted`` has (id, component), ``members`` every document's (id, component).
+    Both have (group, id, component, n_shingles).  ``same`` says that both are the same documents.
     """
-    many = wanted.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("columns"))
-    grid = members.join(many, "component").groupBy("component", "columns").agg(F.ceil(F.count("*") / BLOCK).alias("rows"))
-    grid = stored(grid, "comparison-grid")
+
+    cell = ["group", "rows_at", "columns_at"]
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        most = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+        return side.groupBy("group").agg(F.ceil(most).alias(name))
+
+    grid = stored(blocks(members, "rows").join(blocks(others, "columns"), "group"), "comparison-grid")
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
         cells = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
-        chosen = side.join(grid, "component").join(texts, "id")
-        return chosen.withColumn(f"{other}_at", cells).select(
-            "component", F.pmod(F.xxhash64("id"), F.col(own)).alias(f"{own}_at"), f"{other}_at", *(F.col(c).alias(c) for c in ("id", "text"))
-        )
+        chosen = side.join(grid, "group").withColumn(f"{own}_at", F.pmod(F.xxhash64("id"), F.col(own))).withColumn(f"{other}_at", cells)
+        chosen = chosen.where("rows_at <= columns_at") if same else chosen
+        # New names, as both sides may come from one table.
+        return chosen.join(texts, "id").select(*(F.col(c).alias(c) for c in [*cell, "id", "component", "text"]))
 
-    cell = ["component", "rows_at", "columns_at"]
-    left, right = placed(members, "rows", "columns"), placed(wanted, "columns", "rows")
+    left, right = placed(members, "rows", "columns"), placed(others, "columns", "rows")
     return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(_linked, "a long, b long")
 
 
+def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (id, component, n_shingles) after joining the components that ``links`` connect."""
+    a, b = (labels.select(F.col("id").alias(c), F.col("component").alias(f"_{c}")) for c in ("a", "b"))
+    named = connected_components(links.join(a, "a").join(b, "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+    named = named.select(F.col("node").alias("component"), F.col("component").alias("_now"))
+    return labels.join(named, "component", "left").select("id", F.coalesce("_now", "component").alias("component"), "n_shingles")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, n_shingles and component (the smallest id reachable over links)."""
     small_batches(docs.sparkSession)
@@ -202,9 +225,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = described.where("n_shingles > 0 and id is not null")
     key = ["n_shingles", "set_hash", "set_check"]
     classes = sets.groupBy(*key).agg(F.min("id").alias("class"))
-    members = sets.select("id", *key).join(classes, key).select("id", "class").distinct()
+    members = stored(sets.select("id", *key).join(classes, key).select("id", "class").distinct(), "class-members")
     single = stored(sets.join(members.where("id = class").select("id").distinct(), "id", "left_semi"), "set-classes")
-    members = stored(members.where("id <> class"), "class-members")
+    # An id with several texts is one document, which links their classes.
+    owners = members.groupBy("id").agg(F.min("class").alias("first"), F.count("*").alias("n"))
+    twins = members.join(owners.where("n > 1"), "id").where("class <> first").select(F.col("class").alias("a"), F.col("first").alias("b"))
 
     # Band values that several classes share.
     values = single.select("id", F.posexplode("bands").alias("number", "band"))
@@ -220,29 +245,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Each document's most frequent leader is its best candidate.
     led = values.where("id <> leader").groupBy(F.col("id").alias("a"), F.col("leader").alias("b")).count()
-    best = allowed(led.select("a", "b")).join(led, ["a", "b"]).groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = stored(confirmed(best, texts), "near-links")
-    named = connected_components(links)
+    best = led.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    links = stored(confirmed(allowed(best), texts).unionByName(twins), "near-links")
+    alone = single.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")).withColumn("component", F.col("id"))
+    labels = stored(joined(alone, links), "components")
 
-    # Members of one band value that are not connected yet.
-    labels = single.select("id").join(named.withColumnRenamed("node", "id"), "id", "left")
-    labels = stored(labels.select("id", F.coalesce("component", "id").alias("component")), "components")
+    # Members of one band value that are not connected yet: first with the band's largest component ...
     tagged = values.select("band", "number", "id").join(labels, "id")
     sizes = tagged.groupBy("band", "component").count()
     largest = sizes.groupBy("band").agg(F.count("*").alias("n"), F.max_by("component", F.struct("count", "component")).alias("largest"))
-    tagged = stored(tagged.join(largest.where("n > 1").hint("shuffle_hash"), "band").drop("n").join(sketches, "id"), "open-bands")
+    tagged = tagged.join(largest.where("n > 1").hint("shuffle_hash"), "band").select("band", "number", "id", "component", "largest")
+    tagged = stored(tagged.join(sketches, "id"), "open-bands")
     few, main = tagged.where("component <> largest"), tagged.where("component = largest")
     same_band = F.col("x.band") == F.col("y.band")
     open_ = few.alias("x").join(main.alias("y"), same_band & _similar("x", "y"), "left_semi")
-    to_main = linked_to_components(open_.select("id", F.col("largest").alias("component")).distinct(), labels, texts)
-    apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.id") > F.col("y.id"))
-    # Two documents meet in the first band they share, not in every one.
+    open_ = open_.select(F.col("largest").alias("group"), "id", "component", "n_shingles").distinct()
+    to_main = linked_in_blocks(labels.withColumn("group", F.col("component")), stored(open_, "open-documents"), texts)
+    labels = stored(joined(labels, stored(to_main, "main-links")), "components")
+
+    # ... then with each other.  Two documents meet in the first band they share, not in every one.
+    few = stored(few.drop("component", "n_shingles").join(labels, "id"), "open-bands")
     earlier = (F.slice(F.col(f"{side}.bands"), F.lit(1), F.col("x.number")) for side in "xy")
-    rest = few.alias("x").join(few.alias("y"), same_band & apart & _similar("x", "y") & ~F.arrays_overlap(*earlier))
-    rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    more = confirmed(rest, texts).unionByName(to_main)
+    apart = (F.col("x.component") != F.col("y.component")) & _similar("x", "y") & ~F.arrays_overlap(*earlier)
+    rest = few.alias("x").join(few.alias("y"), same_band & apart, "left_semi")
+    rest = stored(rest.select(F.col("band").alias("group"), "id", "component", "n_shingles"), "open-documents")
+    labels = joined(labels, stored(linked_in_blocks(rest, rest, texts, same=True), "other-links"))
 
-    # Copies join the component of their class.
-    all_links = links.unionByName(more).unionByName(members.select(F.col("id").alias("a"), F.col("class").alias("b")))
-    named = connected_components(all_links).withColumnRenamed("node", "id")
+    # Copies are in the component of their class.
+    named = owners.join(labels.select(F.col("id").alias("first"), "component"), "first").select("id", "component")
     return described.select("id", "n_shingles").join(named, "id", "left").withColumn("component", F.coalesce("component", "id"))

@@ -88,7 +88,7 @@ def find_spans(text: str, automaton) -> list[Span]:
                 m = _IP.match(text, at)
                 # Where this run of digits begins no address, no later digit of it does.
                 ip_end = m.end() if m else _DIGITS.match(text, at).end()
-                if m and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+                if m and all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
                     spans.append((at, 1, ip_end))
         elif anchor == "@":
             start = at

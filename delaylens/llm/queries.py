@@ -61,16 +61,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ruled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it by fixed limits, then by rules learned from the labels."""
-    docs, labels = _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
-    marked = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    learned_from = decision_lists.document_statistics(marked).where(~failed)
-    rules = decision_lists.fit_decision_list(learned_from, labels)
-    return (
-        decision_lists.document_statistics(docs)
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & decision_lists.verdict(rules))
-    )
+    # Texts are measured once; only their counts meet the labels.
+    measured = decision_lists.document_statistics(_documents(spark, data_dir)).withColumn("base_failed", failed)
+    measured = storage.stored(measured, "document-counts")
+    rules = decision_lists.fit_decision_list(measured.where("not base_failed"), labels)
+    return measured.withColumn("kept", ~F.col("base_failed") & decision_lists.verdict(rules))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from delaylens.llm import words as W
 
@@ -41,6 +43,7 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._special = "|".join(re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values())
         vocab = self._tokenizer.get_vocab()
         self.vocab_size = max(vocab.values()) + 1
         self._word_end = np.zeros(self.vocab_size, bool)
@@ -81,8 +84,22 @@ class TextEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by ``end_id``, and the places where texts begin and end.
 
-        Null texts are empty.
+        Null texts are empty.  The rare texts that hold a special token are encoded whole, so
+        it gets its own id.
         """
+        special = pc.match_substring_regex(texts, self._special).fill_null(False) if self._special else None
+        if special is None or not pc.any(special).as_py():
+            return self._encode(texts, end_id)
+        ids, places = self._encode(pc.if_else(special, "", texts), end_id)
+        parts = np.split(ids, places[1:-1])
+        for i in np.flatnonzero(special.to_numpy(zero_copy_only=False)).tolist():
+            self._tokenizer.encode_special_tokens = False
+            whole = self._encoded([texts[i].as_py()])[0]
+            self._tokenizer.encode_special_tokens = True
+            parts[i] = np.array([*whole, end_id], np.uint32)
+        return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+
+    def _encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         data, places = W.text_bytes(texts)
         start, end, first = W.bounds(data, places)
         # Cut final signs off their words: two pieces instead of one.
