@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.llm import (
+    alignment,
+    contamination,
     decision_lists,
     language,
     lines,
@@ -30,8 +32,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def tokenizer_path(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +135,17 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the trusted ones, and whether it is kept."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return perplexity.judge_documents(_documents(spark, data_dir).select("doc_id", "lang", "text"), trusted_ids(labels))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ids of a byte-level and a piece vocabulary match over every document."""
+    return alignment.align_tokenizers(
+        _documents(spark, data_dir), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    )
+
+
+def documents_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of the test items in ``benchmark.parquet``."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = contamination.find_items(_documents(spark, data_dir).select("doc_id", "text"), items)
+    return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")

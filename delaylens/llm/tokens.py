@@ -27,7 +27,7 @@ _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 
 
-def _ragged(flat: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+def ragged(flat: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The stretches flat[begin : begin + length], one after another."""
     ends = np.cumsum(length)
     shift = np.repeat(begin - (ends - length), length)
@@ -123,7 +123,7 @@ class TextEncoder:
             at = self._found(keys)[0]
         rows = self._rows[at][number]
         length = self._length[rows]
-        ids = _ragged(self._flat, self._begin[rows], length)
+        ids = ragged(self._flat, self._begin[rows], length)
         texts_at = np.concatenate([[0], np.cumsum(length)])[first]
         return np.insert(ids, texts_at[1:], end_id), texts_at + np.arange(len(texts_at))
 
