@@ -20,29 +20,32 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.llm import words as W
 from delaylens.llm.storage import small_batches, stored
-from delaylens.llm.tokens import ragged
+from delaylens.llm.tokens import KeptIds, ragged
 
 #: Token ends merged in one piece.
 PIECE = 1 << 16
 #: A table of pairs is sent to all executors up to this many rows (about 30 MB), and joined by shuffle beyond.
 MOST_BROADCAST = 500_000
-KEPT_UNITS = 500_000
+#: Ids kept of the parts between spaces, which are encoded once.
+KEPT_IDS = 2_000_000
+#: Bits of an id in a pair of ids.
+ID_BITS = 20
 _SLICE_BYTES = 1 << 20
-#: Where a byte-level vocabulary splits a text at ASCII white space.
-_UNIT = re.compile(r" ?\S+|\s+(?!\S)|\s+", re.ASCII)
-_OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0 ᠎ -​    　﻿]")
+_SPACE = ord(" ")
+#: White space outside ASCII (and the characters next to it in meaning) may belong to a run with ASCII white space.
+_OTHER_SPACE = "[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]"
 
 SCHEMA = (
     "_row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -62,8 +65,8 @@ class _Vocabulary:
     def lengths(self, ids: np.ndarray) -> np.ndarray:
         return self._length[ids]
 
-    def joined(self, ids: np.ndarray) -> bytes:
-        return ragged(self._bytes, self._begin[ids], self._length[ids]).tobytes()
+    def joined(self, ids: np.ndarray) -> np.ndarray:
+        return ragged(self._bytes, self._begin[ids], self._length[ids])
 
 
 def byte_signs() -> dict[str, int]:
@@ -73,57 +76,89 @@ def byte_signs() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class ByteLevelTokens:
-    """Ids by a byte-level vocabulary; parts between white space are encoded once and kept."""
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        signs = byte_signs()
-        names = [self._tokenizer.id_to_token(i) for i in range(self._tokenizer.get_vocab_size())]
-        self.vocabulary = _Vocabulary([bytes(signs.get(c, 0) for c in name or "") for name in names], "|")
-        self._kept: dict[str, list[int]] = {}
-
-    def _encoded(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text."""
-        if len(self._kept) > KEPT_UNITS:
-            self._kept.clear()
-        # White space outside ASCII may belong to a run that the units would cut, so such texts are encoded whole.
-        units = [None if _OTHER_SPACE.search(text) else _UNIT.findall(text) for text in texts]
-        new = list(set(chain.from_iterable(filter(None, units))) - self._kept.keys())
-        self._kept.update(zip(new, self._encoded(new)))
-        ids = [np.fromiter(chain.from_iterable(map(self._kept.__getitem__, u or ())), np.int64) for u in units]
-        for i in (i for i, u in enumerate(units) if u is None):
-            ids[i] = np.array(self._encoded([texts[i]])[0], np.int64)
-        return ids
-
-
-class PieceTokens:
-    """Ids by a sentencepiece model, which puts a space before each text itself."""
-
-    def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor
-
-        self._model = SentencePieceProcessor(model_file=path)
-        pieces = [(self._model.id_to_piece(i), self._model.is_byte(i)) for i in range(self._model.get_piece_size())]
-        tokens = [bytes([int(p[3:-1], 16)]) if is_byte else p.replace("\u2581", " ").encode() for p, is_byte in pieces]
-        self.vocabulary = _Vocabulary(tokens, ";")
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text."""
-        return [np.array(ids, np.int64) for ids in self._model.encode(texts, num_threads=1)]
+class PartTokens:
+    """Ids of texts that are encoded part by part; each different part is encoded once."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], vocabulary: _Vocabulary):
+        self._encode, self.vocabulary, self._kept = encode, vocabulary, KeptIds()
+        self._ids = 0
+
+    def encode(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the parts of ``data`` between the ``cuts``, and the number of ids before each cut."""
+        starts, ends = cuts[:-1], cuts[1:]
+        keys, one, number = np.unique(W.hashes(data, starts, ends, False), return_index=True, return_inverse=True)
+        if self._ids > KEPT_IDS:
+            self._kept, self._ids = KeptIds(), 0
+        at, known = self._kept.found(keys)
+        if not known.all():
+            raw, new = data.tobytes(), one[~known]
+            ids = self._encode([raw[s:e].decode() for s, e in zip(starts[new].tolist(), ends[new].tolist())])
+            lengths = np.array([len(x) for x in ids], np.int64)
+            self._kept.add(keys[~known], lengths, np.fromiter(chain.from_iterable(ids), np.uint32))
+            self._ids += int(lengths.sum())
+            at = self._kept.found(keys)[0]
+        found, lengths = self._kept.ids(at[number])
+        return found.astype(np.int64), np.append(0, np.cumsum(lengths))
+
+
+def byte_level_tokens(path: str) -> PartTokens:
+    """A tokenizers file with a byte-level vocabulary, for the parts of ``white_space_cuts``."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    signs = byte_signs()
+    names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+    vocabulary = _Vocabulary([bytes(signs.get(c, 0) for c in name or "") for name in names], "|")
+    return PartTokens(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], vocabulary)
+
+
+def piece_tokens(path: str) -> PartTokens:
+    """A sentencepiece model, for the parts of ``space_cuts``; it puts the first space of a part before it itself."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+    pieces = [(model.id_to_piece(i), model.is_byte(i)) for i in range(model.get_piece_size())]
+    if any("\u2581" in p.lstrip("\u2581") for p, _ in pieces):
+        raise ValueError(f"{path} has pieces with a space inside, so texts can't be encoded part by part")
+    tokens = [bytes([int(p[3:-1], 16)]) if is_byte else p.replace("\u2581", " ").encode() for p, is_byte in pieces]
+    space = [model.piece_to_id("\u2581")]
+    return PartTokens(lambda texts: [x or space for x in model.encode([t[1:] for t in texts], num_threads=1)], _Vocabulary(tokens, ";"))
+
+
+def space_cuts(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Where texts begin and end, and every run of spaces begins."""
+    cut = np.zeros(len(data) + 1, bool)
+    spaces = data == _SPACE
+    cut[1:-1] = spaces[1:] & ~spaces[:-1]
+    cut[places] = True
+    return np.flatnonzero(cut)
+
+
+def white_space_cuts(data: np.ndarray, places: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Where a byte-level vocabulary cuts texts at ASCII white space; texts marked in ``whole`` stay whole.
+
+    A word takes one space before it along.  What is left of a longer run is a part of its
+    own, and so is a last character other than a space.
+    """
+    start, end, first = W.bounds(data, places)
+    begins = np.zeros(len(data) + 1, bool)
+    begins[places] = True
+    inner = start[~begins[start]]
+    last = inner - 1
+    cut = begins.copy()
+    cut[end] = cut[last] = True
+    cut[inner[data[last] != _SPACE]] = True
+    for i in np.flatnonzero(whole).tolist():
+        cut[places[i] + 1 : places[i + 1]] = False
+    return np.flatnonzero(cut)
 
 
 @functools.lru_cache(maxsize=1)
-def _tokenizers(byte_level: str, pieces: str) -> tuple[ByteLevelTokens, PieceTokens]:
+def _tokenizers(byte_level: str, pieces: str) -> tuple[PartTokens, PartTokens]:
     """The process's tokenizers; tasks that run in one process share them."""
-    return ByteLevelTokens(byte_level), PieceTokens(pieces)
+    return byte_level_tokens(byte_level), piece_tokens(pieces)
 
 
 def diagonal_splits(a: np.ndarray, b: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
@@ -159,44 +194,50 @@ def _pair_counts(a: np.ndarray, b: np.ndarray, a_to: np.ndarray, b_to: np.ndarra
     links = (a_to - a_from) * n_b
     group = np.repeat(np.arange(len(links)), links)
     within = np.arange(len(group)) - np.repeat(np.cumsum(links) - links, links)
-    pairs = (a[a_from[group] + within // n_b[group]] << 32) | b[b_from[group] + within % n_b[group]]
-    owner = doc[group]
-    order = np.lexsort((pairs, owner))
-    pairs, owner = pairs[order], owner[order]
-    first = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1]))[: len(pairs)])
-    return pairs[first], np.diff(np.append(first, len(pairs))), np.searchsorted(owner[first], np.arange(n + 1))
+    pairs = (doc[group] << 2 * ID_BITS) | (a[a_from[group] + within // n_b[group]] << ID_BITS) | b[b_from[group] + within % n_b[group]]
+    pairs.sort()
+    first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
+    places = np.searchsorted(pairs[first], np.arange(n + 1) << 2 * ID_BITS)
+    return pairs[first] & ((1 << 2 * ID_BITS) - 1), np.diff(np.append(first, len(pairs))), places
 
 
-def aligned(texts: list[str | None], one: ByteLevelTokens, other: PieceTokens) -> list[np.ndarray | list[str]]:
+def aligned(texts: pa.Array, one: PartTokens, other: PartTokens) -> list[np.ndarray | list[str]]:
     """Columns n_a, n_b, n_groups, n_links, groups_sha256 of the texts, then pairs, their links and places."""
-    spaced = [" " + text if text else "" for text in texts]
-    ids = [one.encode(spaced), other.encode([text or "" for text in texts])]
-    sides = [one.vocabulary, other.vocabulary]
-    nothing = np.zeros(0, np.int64)
-    for i, text in enumerate(spaced):
-        if not text or any(v.joined(own[i]) != text.encode() for v, own in zip(sides, ids)):
-            ids[0][i] = ids[1][i] = nothing
-    places = [np.cumsum([0, *map(len, own)]) for own in ids]
-    a, b = (np.concatenate([nothing, *own]) for own in ids)
-    a_to, b_to = common_ends(np.cumsum(sides[0].lengths(a)), np.cumsum(sides[1].lengths(b)))
-    doc = np.searchsorted(places[0], a_to, "left") - 1
+    data, places = W.text_bytes(texts)
+    full = np.diff(places) > 0
+    data, places = np.insert(data, places[:-1][full], _SPACE), places + np.append(0, np.cumsum(full))
+    whole = pc.match_substring_regex(texts, _OTHER_SPACE).fill_null(False).to_numpy(zero_copy_only=False)
+    sides, right = [], full
+    for tokens, cuts in ((one, white_space_cuts(data, places, whole)), (other, space_cuts(data, places))):
+        ids, before = tokens.encode(data, cuts)
+        at = before[np.searchsorted(cuts, places)]
+        joined, ends = tokens.vocabulary.joined(ids), np.append(0, np.cumsum(tokens.vocabulary.lengths(ids)))[at]
+        pieces = zip(ends[:-1], ends[1:], places[:-1], places[1:])
+        right = right & np.fromiter((np.array_equal(joined[i:j], data[k:m]) for i, j, k, m in pieces), bool)
+        sides.append((tokens.vocabulary, ids, at))
+    # Texts that one of the two doesn't give back have no tokens.
+    (one_vocabulary, a, a_at), (other_vocabulary, b, b_at) = (
+        (v, ids[np.repeat(right, np.diff(at))], np.append(0, np.cumsum(np.diff(at) * right))) for v, ids, at in sides
+    )
+    a_to, b_to = common_ends(np.cumsum(one_vocabulary.lengths(a)), np.cumsum(other_vocabulary.lengths(b)))
+    doc = np.searchsorted(a_at, a_to, "left") - 1
     n_a, n_b = np.diff(a_to, prepend=0), np.diff(b_to, prepend=0)
-    groups = np.searchsorted(doc, np.arange(len(texts) + 1))
+    groups = np.searchsorted(doc, np.arange(len(full) + 1))
     all_links = np.append(0, np.cumsum(n_a * n_b))
 
     # Each group lists its ids of A, then those of B.
     listed = np.empty(len(a) + len(b), object)
-    for vocabulary, own, to, shift in ((sides[0], a, a_to, np.append(0, b_to)), (sides[1], b, b_to, a_to)):
+    for vocabulary, own, to, shift in ((one_vocabulary, a, a_to, np.append(0, b_to)), (other_vocabulary, b, b_to, a_to)):
         last = np.zeros(len(own), np.int64)
         last[to - 1] = 1
         group = np.cumsum(last) - last
         listed[np.arange(len(own)) + shift[group]] = vocabulary.signed[last, own]
-    starts = places[0] + places[1]
+    starts = a_at + b_at
     digests = [
         hashlib.sha256("".join(listed[x:z])[:-1].encode()).hexdigest() if z > x else "" for x, z in zip(starts[:-1].tolist(), starts[1:].tolist())
     ]
-    pairs = _pair_counts(a, b, a_to, b_to, doc, len(texts))
-    return [np.diff(places[0]), np.diff(places[1]), np.diff(groups), np.diff(all_links[groups]), digests, *pairs]
+    pairs = _pair_counts(a, b, a_to, b_to, doc, len(full))
+    return [np.diff(a_at), np.diff(b_at), np.diff(groups), np.diff(all_links[groups]), digests, *pairs]
 
 
 def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,7 +252,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, id_col: str
         number = TaskContext.get().partitionId() << 33
         one, other = _tokenizers(byte_level, pieces)
         for part in (part for batch in batches for part in W.slices(batch, 1, _SLICE_BYTES)):
-            *columns, pair, links, at = aligned(part.column(1).to_pylist(), one, other)
+            *columns, pair, links, at = aligned(part.column(1), one, other)
             fields = pa.StructArray.from_arrays([pa.array(pair), pa.array(links)], ["pair", "links"])
             rows = pa.array(number + np.arange(part.num_rows))
             lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), fields)
@@ -223,8 +264,8 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, id_col: str
     found = stored(texts.mapInArrow(align, SCHEMA), "aligned-documents")
     linked = found.select("_row", F.inline("pairs"))
     counts = stored(linked.groupBy("pair").agg(F.count("*").alias("documents")), "pair-counts")
-    highest = counts.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("documents").alias("most"))
-    table = counts.join(highest, F.shiftright("pair", 32) == F.col("a")).select("pair", "documents", (F.col("documents") == F.col("most")).alias("best"))
+    highest = counts.groupBy(F.shiftright("pair", ID_BITS).alias("a")).agg(F.max("documents").alias("most"))
+    table = counts.join(highest, F.shiftright("pair", ID_BITS) == F.col("a")).select("pair", "documents", (F.col("documents") == F.col("most")).alias("best"))
     table = F.broadcast(table) if counts.count() <= MOST_BROADCAST else table
     scored = linked.join(table, "pair").groupBy("_row").agg(
         F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("n_best"), F.sum(F.col("links") * F.col("documents")).alias("count_sum")

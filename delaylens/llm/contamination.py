@@ -27,30 +27,29 @@ from delaylens.llm.storage import stored
 
 WINDOW = 10
 GRAM = 5
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORK = ["_version", "_id", "_of", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
 
 
 def _word_hashes(text: Column) -> Column:
-    words = F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(_WORD), F.lit(0))
+    words = F.array_remove(F.split(F.translate(text, ascii_uppercase, ascii_lowercase), _BETWEEN), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def _runs(values: Column, size: int, combined: Callable[..., Column]) -> Column:
-    """``combined`` of every ``size`` consecutive values."""
+    """``combined`` of every ``size`` consecutive values; ``values`` is a column, not a longer expression."""
     if size == 1:
         return values
-    count = F.greatest(F.size(values) - size + 1, F.lit(0))
-    side_by_side = F.arrays_zip(*(F.slice(values, i + 1, count).alias(f"v{i}") for i in range(size)))
-    return F.transform(side_by_side, lambda x: combined(*(x[f"v{i}"] for i in range(size))))
+    first = F.slice(values, 1, F.greatest(F.size(values) - size + 1, F.lit(0)))
+    return F.transform(first, lambda x, i: combined(x, *(F.get(values, i + j) for j in range(1, size))))
 
 
-def _fingerprints(texts: DataFrame, length: int) -> DataFrame:
-    """Add ``marks``: the fingerprint of every window of ``length`` words in ``hashes``."""
-    gram = min(GRAM, length)
-    texts = texts.withColumn("grams", _runs(F.col("hashes"), gram, F.xxhash64))
-    return texts.withColumn("marks", _runs(F.col("grams"), length - gram + 1, F.least)).drop("grams")
+def _with_marks(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Add ``marks``: the different fingerprints of all windows of so many words in ``hashes``."""
+    grams = {n: min(GRAM, n) for n in lengths}
+    texts = texts.withColumns({f"_grams{g}": _runs(F.col("hashes"), g, F.xxhash64) for g in set(grams.values())})
+    marks = [_runs(F.col(f"_grams{g}"), n - g + 1, F.least) for n, g in grams.items()]
+    return texts.withColumn("marks", F.array_distinct(F.concat(*marks))).drop(*(f"_grams{g}" for g in grams.values()))
 
 
 def _windows(texts: DataFrame, length: int, *kept: str) -> DataFrame:
@@ -98,14 +97,18 @@ def find_items(
     def of(length: int) -> DataFrame:
         return wanted.where(F.col("length") == length).drop("length")
 
-    marks = stored(_together([_fingerprints(of(n), n).select(F.explode("marks").alias("mark")) for n in lengths]).distinct(), "item-fingerprints")
+    marks = _together([_with_marks(of(n), [n]).select(F.explode(F.array_distinct("marks")).alias("mark")) for n in lengths])
+    marks = stored(marks.distinct(), "item-fingerprints")
     windows, members = _item_sets(_together([_windows(of(n), n, "item") for n in lengths]))
 
     # An id and a hash of the text tell documents apart.
+    others = [c for c in docs.columns if c != text_col]
+    hashed = docs.select(*others, F.hash(text_col).alias("_version"), _word_hashes(F.col(text_col)).alias("hashes"))
+    n_words = F.coalesce(F.nullif(F.size("hashes"), F.lit(-1)), F.lit(0)).cast("long")
+    marked = stored(_with_marks(hashed, lengths).select(*others, "_version", n_words.alias("n_words"), "marks"), "document-fingerprints")
+    near = marked.select(F.col(id_col).alias("_id"), F.col("_version").alias("_of"), F.explode(F.array_distinct("marks")).alias("mark"))
+    near = stored(near.join(marks, "mark", "left_semi").select("_id", "_of").distinct(), "documents-to-extend")
     texts = docs.select(F.col(id_col).alias("_id"), F.hash(text_col).alias("_of"), F.col(text_col).alias("text"))
-    hashed = texts.select("_id", "_of", _word_hashes(F.col("text")).alias("hashes"))
-    own_marks = [_fingerprints(hashed, n).select("_id", "_of", F.explode(F.array_distinct("marks")).alias("mark")) for n in lengths]
-    near = stored(_together(own_marks).join(marks, "mark", "left_semi").select("_id", "_of").distinct(), "documents-with-fingerprints")
     same = texts._id.eqNullSafe(near._id) & (texts._of == near._of)
     open_ = texts.join(near, same, "left_semi").select("_id", "_of", _word_hashes(F.col("text")).alias("hashes"))
     hits = _together([_windows(open_, n, "_id", "_of") for n in lengths]).join(windows, "window")
@@ -120,10 +123,9 @@ def find_items(
     listed = listed.select("sets", F.size("ids").cast("long").alias("n_items"), F.sha2(F.array_join("ids", ","), 256).alias("items_sha256"))
     found = found.join(listed, "sets", "left").drop("sets")
 
-    n_words = F.coalesce(F.regexp_count(text_col, F.lit(_WORD_IN_ANY_CASE)), F.lit(0)).cast("long")
-    counted = docs.withColumns({"n_words": n_words, "_version": F.hash(text_col)}).drop(text_col)
-    return counted.join(found, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_version") == F.col("_of")), "left").select(
-        *(c for c in docs.columns if c != text_col),
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_version") == F.col("_of"))
+    return marked.drop("marks").join(found, same, "left").select(
+        *others,
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("n_items", F.lit(0).cast("long")).alias("n_items"),

@@ -34,6 +34,35 @@ def ragged(flat: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarra
     return flat[shift + np.arange(len(shift))]
 
 
+class KeptIds:
+    """Ids of words or other short texts, found by a hash of the text."""
+
+    def __init__(self) -> None:
+        self._keys, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._begin, self._length, self._flat = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+    def add(self, keys: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+        rows = len(self._length) + np.arange(len(keys))
+        order = np.argsort(keys)
+        at = np.searchsorted(self._keys, keys[order])
+        self._keys, self._rows = np.insert(self._keys, at, keys[order]), np.insert(self._rows, at, rows[order])
+        self._begin = np.concatenate([self._begin, len(self._flat) + np.cumsum(lengths) - lengths])
+        self._length, self._flat = np.concatenate([self._length, lengths]), np.concatenate([self._flat, ids])
+
+    def found(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each key, and whether it is there."""
+        at = np.minimum(np.searchsorted(self._keys, keys), max(len(self._keys) - 1, 0))
+        return at, (self._keys[at] == keys if len(self._keys) else np.zeros(len(keys), bool))
+
+    def ids(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts at these places, one after another, and how many each has."""
+        rows = self._rows[at]
+        return ragged(self._flat, self._begin[rows], self._length[rows]), self._length[rows]
+
+
 class TextEncoder:
     """Encodes batches of texts to unsigned 32-bit ids."""
 
@@ -49,11 +78,7 @@ class TextEncoder:
         self._word_end = np.zeros(self.vocab_size, bool)
         self._word_end[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
         self._fold_case = self._encoded(["A B"])[0] == self._encoded(["a b"])[0]
-        self._start()
-
-    def _start(self) -> None:
-        self._keys, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self._begin, self._length, self._flat = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self._kept = KeptIds()
 
     def _encoded(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -69,17 +94,7 @@ class TextEncoder:
         others = self._encoded([w for w, p in zip(words, plain) if not p])
         lengths = np.concatenate([np.diff(ends, prepend=0), np.array([len(x) for x in others], np.int64)])
         ids = np.concatenate([ids, np.array([i for x in others for i in x], np.uint32)])
-        keys = np.concatenate([keys[plain], keys[~plain]])
-        rows = len(self._length) + np.arange(len(keys))
-        order = np.argsort(keys)
-        at = np.searchsorted(self._keys, keys[order])
-        self._keys, self._rows = np.insert(self._keys, at, keys[order]), np.insert(self._rows, at, rows[order])
-        self._begin = np.concatenate([self._begin, len(self._flat) + np.cumsum(lengths) - lengths])
-        self._length, self._flat = np.concatenate([self._length, lengths]), np.concatenate([self._flat, ids])
-
-    def _found(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self._keys, keys), max(len(self._keys) - 1, 0))
-        return at, (self._keys[at] == keys if len(self._keys) else np.zeros(len(keys), bool))
+        self._kept.add(np.concatenate([keys[plain], keys[~plain]]), lengths, ids)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by ``end_id``, and the places where texts begin and end.
@@ -114,16 +129,14 @@ class TextEncoder:
         first = np.concatenate([[0], pieces])[first]
 
         keys, one, number = np.unique(W.hashes(data, starts, ends, self._fold_case), return_index=True, return_inverse=True)
-        if len(self._keys) > KEPT_WORDS:
-            self._start()
-        at, known = self._found(keys)
+        if len(self._kept) > KEPT_WORDS:
+            self._kept = KeptIds()
+        at, known = self._kept.found(keys)
         if not known.all():
             raw, new = data.tobytes(), one[~known]
             self._learn(keys[~known], [raw[s:e].decode() for s, e in zip(starts[new].tolist(), ends[new].tolist())])
-            at = self._found(keys)[0]
-        rows = self._rows[at][number]
-        length = self._length[rows]
-        ids = ragged(self._flat, self._begin[rows], length)
+            at = self._kept.found(keys)[0]
+        ids, length = self._kept.ids(at[number])
         texts_at = np.concatenate([[0], np.cumsum(length)])[first]
         return np.insert(ids, texts_at[1:], end_id), texts_at + np.arange(len(texts_at))
 
