@@ -3,8 +3,8 @@
 The vocabulary is small by construction (k values) and is brought to the
 driver.  The holder table grows with the data, so it stays a DataFrame and
 is attached with :func:`lookup_join`, which broadcasts it only after
-checking its size and otherwise salts the join so one busy holder cannot
-land in a single task.
+checking its size and otherwise broadcasts the few busiest holders only, so
+that none of them lands in a single task.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens import settings as S
+from delaylens.operators import approx
 from delaylens.session import shared_dir
 
 # Largest lookup table attached by broadcast (a key and a count per row, about
-# 25 MB at this size); beyond it the join shuffles, salted.
+# 25 MB at this size); beyond it the join shuffles all but the busiest keys.
 MAX_BROADCAST_ROWS = 500_000
-# Salt buckets spreading each hot key of a shuffled lookup join.
+# Share of the rows from which a key of a shuffled lookup join counts as busy.
+BUSY_SHARE = 1 / 1000
+# Tasks over which the rows of busy and missing keys are spread.
 LOOKUP_SALTS = 32
 
 
@@ -96,18 +99,23 @@ def lookup_join(
 
     The lookup is first checkpointed to the session's checkpoint folder, so
     its size check and the join read one written copy instead of computing
-    it twice.  Small lookups (size checked by a count) are broadcast.  Larger ones are
-    joined on (key, salt): each lookup row is copied to every salt and each
-    ``df`` row takes its salt from a hash of its columns, so the rows of a hot
-    key are spread over ``salts`` tasks instead of one.  A recomputed task
-    gives every row the same salt again.
+    it twice.  Small lookups (size checked by a count) are broadcast.  From a larger
+    one, only the few keys that are busy in ``df`` are broadcast; all other
+    rows join once on their key.  Rows with a busy or missing key match
+    nothing there and are spread over ``salts`` tasks by a hash of their
+    columns, which a recomputed task repeats.
     """
     lookup = lookup.select(key, *value_cols)
     if not checkpointed:
         lookup = checkpoint_lookup(lookup)
     if lookup.count() <= max_broadcast_rows:
         return df.join(F.broadcast(lookup), on=key, how="left")
-    salt = "_lookup_salt"
-    salted_lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted_df = df.withColumn(salt, F.pmod(F.hash(*df.columns), F.lit(salts)))
-    return salted_df.join(salted_lookup, on=[key, salt], how="left").drop(salt)
+    busy = [r[key] for r in approx.heavy_hitters(df, key, BUSY_SHARE).select(key).collect()]
+    is_busy = F.col(key).isin(busy) if busy else F.lit(False)
+    own, part = "_lookup_key", "_lookup_part"
+    rest = lookup.where(~is_busy).select(F.col(key).alias(own), F.lit(0).alias(part), *(F.col(c).alias(f"_rest_{c}") for c in value_cols))
+    few = lookup.where(is_busy).select(key, *(F.col(c).alias(f"_busy_{c}") for c in value_cols))
+    alone = F.col(key).isNotNull() & ~is_busy
+    keyed = df.withColumns({own: F.when(alone, F.col(key)), part: F.when(alone, 0).otherwise(F.pmod(F.hash(*df.columns), F.lit(salts)))})
+    joined = keyed.join(rest, on=[own, part], how="left").join(F.broadcast(few), on=key, how="left")
+    return joined.select(*df.columns, *(F.coalesce(f"_busy_{c}", f"_rest_{c}").alias(c) for c in value_cols))

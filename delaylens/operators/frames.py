@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,3 +22,9 @@ def gathered(df: DataFrame) -> DataFrame:
     per kept type.
     """
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def row_hash(df: DataFrame) -> Column:
+    """A 64-bit hash of a whole row, by which identical rows are found without moving their texts."""
+    # Hashing leaves nulls out, so where they stand is hashed as well.
+    return F.xxhash64(*(F.col(c) for c in df.columns), *(F.col(c).isNull() for c in df.columns))

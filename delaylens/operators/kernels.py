@@ -82,59 +82,88 @@ def margin_batches(forests: list[FlatForest], fields: list[int], widths: list[in
     return run
 
 
-class LeafTables:
-    """Per-leaf TreeSHAP contribution tables (see :mod:`delaylens.operators.shap`), applied to all leaves at once.
+def path_contributions(holds: np.ndarray, shares: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """What each feature of each leaf's path contributes (see :mod:`delaylens.operators.shap`).
 
-    Each leaf has up to ``depth`` splits on up to M distinct features and a
-    table of 2^M contribution vectors.  For a chunk of rows, every split of
-    every leaf is tested in one array operation, the condition bits of each
-    leaf's features are combined into a table index, the contributions are
-    gathered, and a 0/1 matrix adds them into per-feature attributions.
+    ``holds`` (..., leaves, features) says whether a row meets the path's conditions on a
+    feature; ``shares`` (leaves, features) are the cover shares and ``values`` the leaves'.
+    """
+    points, weights = np.polynomial.legendre.leggauss((shares.shape[1] + 1) // 2)
+    integral = np.zeros(holds.shape)
+    for x, weight in zip((points + 1) / 2, weights / 2):
+        factors = holds * x + shares * (1 - x)
+        others = np.ones(holds.shape)
+        others[..., 1:] = np.cumprod(factors[..., :-1], axis=-1)
+        others[..., :-1] *= np.cumprod(factors[..., :0:-1], axis=-1)[..., ::-1]
+        integral += weight * others
+    return values[:, None] * (holds - shares) * integral
+
+
+class LeafBlock:
+    """Leaves whose contributions are computed together.
+
+    Unused places of a path always hold and have share 1, so they change nothing.  Short
+    paths have few patterns of conditions; their contributions are tabulated once.
     """
 
-    CHUNK = 2048
-
-    def __init__(self, leaves: list[tuple[np.ndarray, list[list[tuple[float, bool]]], np.ndarray]], n_features: int):
-        n_leaves = len(leaves)
-        m_max = max((len(f) for f, _, _ in leaves), default=1)
-        s_max = max((sum(len(s) for s in splits) for _, splits, _ in leaves), default=1)
-        self.split_feature = np.zeros((n_leaves, s_max), dtype=np.int64)
-        self.split_threshold = np.zeros((n_leaves, s_max))
-        self.split_left = np.zeros((n_leaves, s_max), dtype=bool)
-        self.split_slot = np.full((n_leaves, s_max), -1, dtype=np.int64)
-        self.slot_valid = np.zeros((n_leaves, m_max), dtype=bool)
-        self.tables = np.zeros((n_leaves, 1 << m_max, m_max))
-        self.scatter = np.zeros((n_leaves * m_max, n_features))
-        for li, (features, splits, table) in enumerate(leaves):
-            k = 0
-            for j, feat in enumerate(features):
-                self.slot_valid[li, j] = True
-                self.scatter[li * m_max + j, feat] = 1.0
-                for thr, left in splits[j]:
-                    self.split_feature[li, k] = feat
-                    self.split_threshold[li, k] = thr
-                    self.split_left[li, k] = left
-                    self.split_slot[li, k] = j
-                    k += 1
-            self.tables[li, : table.shape[0], : table.shape[1]] = table
-        self.m_max = m_max
-        self.leaf_index = np.arange(n_leaves)[None, :]
+    TABLE_FEATURES = 6
+    #: Conditions tested at once.
+    TESTED = 5_000_000
+
+    def __init__(self, leaves: list[tuple[np.ndarray, list[list[tuple[float, bool]]], np.ndarray, float]]):
+        n, m = len(leaves), max(len(f) for f, *_ in leaves)
+        most_splits = max(sum(map(len, splits)) for _, splits, *_ in leaves)
+        self.split_feature = np.zeros((n, most_splits), dtype=np.int64)
+        self.split_threshold = np.zeros((n, most_splits))
+        self.split_left = np.zeros((n, most_splits), dtype=bool)
+        self.split_slot = np.full((n, most_splits), -1, dtype=np.int64)
+        self.shares = np.ones((n, m))
+        self.values = np.array([value for *_, value in leaves])
+        slot_feature = np.zeros((n, m), dtype=np.int64)
+        for i, (features, splits, shares, _) in enumerate(leaves):
+            slot_feature[i, : len(features)] = features
+            self.shares[i, : len(features)] = shares
+            tests = [(feature, t, left, j) for j, (feature, own) in enumerate(zip(features, splits)) for t, left in own]
+            for k, (feature, threshold, left, j) in enumerate(tests):
+                self.split_feature[i, k], self.split_threshold[i, k] = feature, threshold
+                self.split_left[i, k], self.split_slot[i, k] = left, j
+        self.order = np.argsort(slot_feature, axis=None, kind="stable")
+        self.features, self.starts = np.unique(slot_feature.reshape(-1)[self.order], return_index=True)
+        self.table = None
+        if m <= self.TABLE_FEATURES:
+            patterns = (np.arange(1 << m)[:, None, None] >> np.arange(m)) & 1
+            self.table = path_contributions(np.repeat(patterns, n, axis=1), self.shares, self.values)
+        self.rows = max(1, self.TESTED // (n * most_splits))
+
+    def add(self, x: np.ndarray, out: np.ndarray) -> None:
+        """Add the contributions for the rows ``x`` to ``out``."""
+        n, m = self.shares.shape
+        below = x[:, self.split_feature] <= self.split_threshold
+        fails = below != self.split_left
+        holds = np.stack([~(fails & (self.split_slot == j)).any(axis=2) for j in range(m)], axis=2)
+        if self.table is None:
+            found = path_contributions(holds, self.shares, self.values)
+        else:
+            found = self.table[holds @ (1 << np.arange(m)), np.arange(n)]
+        out[:, self.features] += np.add.reduceat(found.reshape(len(x), -1)[:, self.order], self.starts, axis=1)
+
+
+class LeafTables:
+    """All leaves of an ensemble, in blocks of similar path length."""
+
+    BLOCK = 4096
+
+    def __init__(self, leaves: list[tuple[np.ndarray, list[list[tuple[float, bool]]], np.ndarray, float]]):
+        leaves = sorted(leaves, key=lambda leaf: len(leaf[0]))
+        self.blocks = [LeafBlock(leaves[i : i + self.BLOCK]) for i in range(0, len(leaves), self.BLOCK)]
 
     def attributions(self, x: np.ndarray, n_features: int) -> np.ndarray:
         out = np.zeros((x.shape[0], n_features))
-        if not len(self.tables):
-            return out
         with np.errstate(invalid="ignore"):
-            for start in range(0, x.shape[0], self.CHUNK):
-                chunk = x[start : start + self.CHUNK]
-                below = chunk[:, self.split_feature] <= self.split_threshold
-                holds = np.where(self.split_left, below, ~below)
-                pattern = np.zeros(holds.shape[:2], dtype=np.int64)
-                for j in range(self.m_max):
-                    ok = np.all(holds | (self.split_slot != j), axis=2) & self.slot_valid[:, j]
-                    pattern |= ok.astype(np.int64) << j
-                contrib = self.tables[self.leaf_index, pattern]
-                out[start : start + self.CHUNK] = contrib.reshape(chunk.shape[0], -1) @ self.scatter
+            for block in self.blocks:
+                for start in range(0, len(x), block.rows):
+                    part = slice(start, start + block.rows)
+                    block.add(x[part], out[part])
         return out
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from delaylens import settings as S
 from delaylens.functions import values as V
-from delaylens.operators import encoders
+from delaylens.operators import encoders, medians
 
 MISSING = "(missing)"
 NO_TRACK = "(none)"
@@ -76,13 +76,7 @@ def base_rates(train: DataFrame, group: str = "type_grouped", label: str = "y")
     )
 
 
-def type_defaults(
-    train: DataFrame,
-    group: str = "type_grouped",
-    holder_volume: str = "holder_volume",
-    approximate: bool = False,
-    accuracy: int = 10_000,
-) -> DataFrame:
+def type_defaults(train: DataFrame, group: str = "type_grouped", holder_volume: str = "holder_volume") -> DataFrame:
     """Typical profile of each group, used to fill blank what-if inputs.
 
     - has_project: share of rows with a project >= 0.5 (missing counts as no).
@@ -92,34 +86,32 @@ def type_defaults(
       rows are positive, else 0.
     - scope_len, holder_volume: medians with missing as 0.
 
-    Medians are exact by default (``percentile`` keeps one count per distinct
-    value and merges partial aggregates); ``approximate=True`` switches the
-    valuation median, whose distinct values grow with the data, to
-    ``percentile_approx``.
+    The medians are exact, and no task holds all amounts of a type (see
+    :mod:`delaylens.operators.medians`).
     """
     amount = V.parse_amount(S.VALUATION)
     positive = V.positive_flag(amount)
-    if approximate:
-        val_median = F.percentile_approx(F.when(positive, amount), F.lit(0.5), F.lit(accuracy))
-    else:
-        val_median = F.median(F.when(positive, amount))
     agg = train.groupBy(group).agg(
         F.avg(F.col(S.PROJECT).isNotNull().cast("double")).alias("_project_share"),
         F.mode(F.coalesce(F.col(S.TRACK), F.lit(NO_TRACK)), True).alias("_track"),
         F.avg(positive.cast("double")).alias("_positive_share"),
-        val_median.alias("_val_median"),
-        F.median(V.text_length(S.SCOPE).cast("double")).alias("scope_len"),
-        F.median(F.coalesce(F.col(holder_volume), F.lit(0)).cast("double")).alias("holder_volume"),
     )
-    return agg.select(
+    middles = medians.exact_medians(
+        train,
+        group,
+        {
+            "_val_median": F.when(positive, amount),
+            "scope_len": V.text_length(S.SCOPE),
+            "_volume": F.coalesce(F.col(holder_volume), F.lit(0)),
+        },
+    )
+    return agg.join(middles, group).select(
         F.col(group).alias("type"),
         (F.col("_project_share") >= 0.5).alias("has_project"),
         F.nullif(F.col("_track"), F.lit(NO_TRACK)).alias("processing_code"),
-        F.when(F.col("_positive_share") >= 0.5, F.col("_val_median").cast("double")).otherwise(F.lit(0.0)).alias(
-            "valuation"
-        ),
+        F.when(F.col("_positive_share") >= 0.5, F.col("_val_median")).otherwise(F.lit(0.0)).alias("valuation"),
         "scope_len",
-        "holder_volume",
+        F.col("_volume").alias("holder_volume"),
     )
 
 
@@ -145,6 +137,45 @@ def screen(
     )
 
 
+def _entropy(rate: Column) -> Column:
+    """Binary entropy in bits, 0 where a rate is 0 or 1."""
+    return F.when((rate > 0) & (rate < 1), -rate * F.log2(rate) - (1 - rate) * F.log2(1 - rate)).otherwise(0.0)
+
+
+def information_gain(rows: DataFrame, by: list[str], group: str = "grp", label: str = "y") -> DataFrame:
+    """How many bits about the label the group gives away: n, n_groups, delay_rate and gain per ``by``.
+
+    Rows are reduced to counts once; a missing group is a group.  Gains below 1e-9 are 0.
+    """
+    counts = rows.groupBy(*by, group).agg(F.count("*").alias("_n"), F.sum(F.col(label).cast("long")).alias("_late"))
+    inside = F.sum(F.col("_n") * _entropy(F.col("_late") / F.col("_n"))) / F.sum("_n")
+    found = counts.groupBy(*by).agg(
+        F.sum("_n").alias("n"), F.count("*").alias("n_groups"), (F.sum("_late") / F.sum("_n")).alias("delay_rate"), inside.alias("_inside")
+    )
+    gain = _entropy(F.col("delay_rate")) - F.col("_inside")
+    return found.select(*by, "n", "n_groups", "delay_rate", F.when(gain < 1e-9, 0.0).otherwise(gain).alias("gain"))
+
+
+def stability_index(counts: DataFrame, period: str, feature: str) -> DataFrame:
+    """How far each period's groups have moved from the baseline: n and psi per period and feature.
+
+    ``counts`` has (period, feature, grp, n); a null period marks the baseline.  Every
+    group seen in either counts half a row more on both sides, so a group missing on one
+    side has a finite share.
+    """
+    periods = counts.where(F.col(period).isNotNull())
+    baseline = counts.where(F.col(period).isNull()).drop(period)
+    per_period = periods.select(period, feature).distinct().join(baseline, feature).withColumns({"_q": F.col("n"), "_p": F.lit(0).cast("long")})
+    both = periods.withColumns({"_q": F.lit(0).cast("long"), "_p": F.col("n")}).unionByName(per_period)
+    groups = both.groupBy(period, feature, "grp").agg(F.sum("_p").alias("_p"), F.sum("_q").alias("_q"))
+    whole = Window.partitionBy(period, feature)
+    shares = {c: (F.col(c) + 0.5) / (F.sum(c).over(whole) + F.count("*").over(whole) / 2) for c in ("_p", "_q")}
+    shared = groups.select(period, feature, F.col("_p").alias("n"), shares["_p"].alias("_p"), shares["_q"].alias("_q"))
+    return shared.groupBy(period, feature).agg(
+        F.sum("n").alias("n"), F.sum((F.col("_p") - F.col("_q")) * F.log(F.col("_p") / F.col("_q"))).alias("psi")
+    )
+
+
 def attach_holder_volume(df: DataFrame, counts: DataFrame, name: str = "holder_volume") -> DataFrame:
     """The training count of each row's exact holder; 0 when missing or unseen."""
     renamed = counts.withColumnRenamed("n", "_hv")

@@ -13,17 +13,18 @@ in P receives from leaf L
     v_L (o_i - z_i) sum_{S subset P minus i} |S|! (M - |S| - 1)! / M!
                     prod_{j in S} o_j prod_{j not in S, j != i} z_j
 
-(Lundberg, Erion and Lee, 2018).  The bracket depends on the row only
-through the M bits o_j, so each leaf gets a table of 2^M contribution
-vectors, computed once from the model.  Rows then only evaluate their split
-conditions and gather from the tables: a few NumPy operations per leaf on a
-whole Arrow batch, inside ``mapInArrow`` on the executors.
+(Lundberg, Erion and Lee, 2018).  The weights are integrals of x^|S| (1 - x)^(M - |S| - 1)
+over 0..1, so the bracket is the integral of a polynomial in x,
+
+    prod_{j in P minus i} (o_j x + z_j (1 - x)),
+
+which Gauss-Legendre points give exactly: half as many as the path has features, instead
+of a sum over all subsets.  Rows are evaluated for whole Arrow batches, in ``mapInArrow``
+on the executors.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,10 +36,6 @@ from delaylens.operators import kernels
 from delaylens.operators import trees
 from delaylens.operators.trees import Node, TreeModel
 
-# A leaf's table has 2^M rows; paths longer than this are refused.
-MAX_PATH_FEATURES = 16
-
-
 def _paths(tree: dict[int, Node]) -> Iterator[tuple[Node, list[tuple[int, float, bool, float]]]]:
     """Every leaf with its path of (feature, threshold, goes_left, child/parent cover)."""
     stack = [(0, [])]
@@ -54,28 +51,8 @@ def _paths(tree: dict[int, Node]) -> Iterator[tuple[Node, list[tuple[int, float,
             stack.append((child, path + [(node.feature, float(node.threshold), left, ratio)]))
 
 
-def _leaf_table(value: float, z: np.ndarray) -> np.ndarray:
-    m = len(z)
-    weights = [math.factorial(s) * math.factorial(m - s - 1) / math.factorial(m) for s in range(m)]
-    table = np.zeros((1 << m, m))
-    for pattern in range(1 << m):
-        o = np.array([(pattern >> j) & 1 for j in range(m)], dtype=float)
-        for i in range(m):
-            others = [j for j in range(m) if j != i]
-            total = 0.0
-            for size in range(len(others) + 1):
-                for subset in itertools.combinations(others, size):
-                    inside = set(subset)
-                    prod = 1.0
-                    for j in others:
-                        prod *= o[j] if j in inside else z[j]
-                    total += weights[size] * prod
-            table[pattern, i] = value * (o[i] - z[i]) * total
-    return table
-
-
 def leaf_tables(model: TreeModel) -> tuple[kernels.LeafTables, float]:
-    """Contribution tables of every leaf, and the base value (expected margin)."""
+    """The conditions and cover shares of every leaf, and the base value (expected margin)."""
     leaves = []
     base = model.init_margin
     for tree in model.trees:
@@ -95,10 +72,8 @@ def leaf_tables(model: TreeModel) -> tuple[kernels.LeafTables, float]:
             base += value * float(np.prod(z)) if len(z) else value
             if not order:
                 continue
-            if len(order) > MAX_PATH_FEATURES:
-                raise ValueError("tree path with too many distinct features")
-            leaves.append((np.array(order), [splits[f] for f in order], _leaf_table(value, z)))
-    return kernels.LeafTables(leaves, model.n_features), base
+            leaves.append((np.array(order), [splits[f] for f in order], z, value))
+    return kernels.LeafTables(leaves), base
 
 
 def with_shap(df: DataFrame, model: TreeModel, features: str = "features", out: str = "shap") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens import settings as S
@@ -126,18 +126,21 @@ def approx_valuation_median_by_type(spark: SparkSession, data_dir: str, accuracy
     )
 
 
-def feature_screening_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the training delay rate splits on project presence, track, valuation and holder volume."""
-    study = PermitStudy(spark, data_dir)
-    train = rates.attach_holder_volume(_train_labelled(study), study.holder_counts)
-    amount = V.parse_amount(S.VALUATION)
-    candidates = {
+def screening_groups() -> dict[str, Column]:
+    """The groups of the screened columns, for rows with a ``holder_volume``."""
+    return {
         "project": F.col(S.PROJECT).isNotNull().cast("string"),
         "track": F.coalesce(F.col(S.TRACK), F.lit(rates.MISSING)),
-        "valuation": V.positive_flag(amount).cast("int").cast("string"),
+        "valuation": V.positive_flag(V.parse_amount(S.VALUATION)).cast("int").cast("string"),
         "holder_volume": rates.volume_bucket(F.col("holder_volume")),
     }
-    return rates.screen(train, candidates).where(F.col("grp").isNotNull())
+
+
+def feature_screening_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the training delay rate splits on project presence, track, valuation and holder volume."""
+    study = PermitStudy(spark, data_dir)
+    train = rates.attach_holder_volume(_train_labelled(study), study.holder_counts)
+    return rates.screen(train, screening_groups()).where(F.col("grp").isNotNull())
 
 
 FEATURE_SCREENING_REPORT_SQL = with_sql(

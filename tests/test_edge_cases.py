@@ -119,6 +119,10 @@ def test_hot_key_stays_whole_through_salted_join_and_latest_version(spark):
     joined = encoders.lookup_join(df, lookup, "k", ["n"], max_broadcast_rows=0, salts=16)
     assert joined.count() == n
     assert joined.where(F.col("k") == "HOT").agg(F.sum("n")).first()[0] == 1000 * (n // 3)
+    # Busy keys from a large table: rare keys and missing ones join as well.
+    rare = df.unionByName(spark.range(20_000).select("id", F.lit("HOT").alias("k"))).unionByName(spark.createDataFrame([(1, None), (2, "none")], df.schema))
+    found = {r["k"]: r["n"] for r in encoders.lookup_join(rare, lookup, "k", ["n"], max_broadcast_rows=0).distinct().collect()}
+    assert found == {"HOT": 1000, None: None, "none": None} | {f"H{j}": j for j in range(50)}
     # One key with very many versions: the newest loaded_at wins.
     versions = spark.createDataFrame(
         [(1, f"v{i}", ts(2024, 1, 1) + dt.timedelta(minutes=i)) for i in range(n)] + [(2, "only", None)],
