@@ -2,8 +2,8 @@
 
 Recorded approvals and what-if scenarios are both first projected to the same
 nine input columns (``INPUTS``); every model feature is then one expression
-over those inputs.  Training, batch scoring and what-if scoring therefore
-share a single encoder and cannot drift apart.
+over those inputs, so training, batch scoring and what-if scoring encode a case
+alike.
 """
 
 from __future__ import annotations

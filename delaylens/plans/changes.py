@@ -16,24 +16,19 @@ APPROVAL_COLUMNS = [f.name for f in schema.APPROVALS.fields]
 
 
 def approvals_table(spark: SparkSession, root: str) -> ChangeFeedTable:
-    return ChangeFeedTable(spark, root, S.ID, APPROVAL_COLUMNS)
+    return ChangeFeedTable(spark, root, S.ID, schema.APPROVALS)
 
 
 def upsert_approval_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the persistent approvals table; the newest version wins.
 
-    The table starts from the approvals table (older than every update);
-    feed batches not applied yet are merged by ``loaded_at`` and recorded in
-    the table's ledger, so running the job again over the same feed changes
-    nothing.  Returns one row per live approval with its columns and the
-    ``loaded_at`` of the winning version (NULL when it came from the
-    initial load).
+    Initial rows are older than every update.  Only buckets of the table with newer
+    versions are written again, so running the job over the same tables changes nothing.
+    Returns one row per live approval with its columns and the ``loaded_at`` of the winning
+    version (NULL when it came from the initial load).
     """
-    root = out_dir or job_dir(spark, "upsert_approval_updates", data_dir)
-    table = approvals_table(spark, root)
-    updates = tables.approval_updates(spark, data_dir)
-    if not table.initialise(tables.approvals(spark, data_dir), updates):
-        table.apply(updates)
+    table = approvals_table(spark, out_dir or job_dir(spark, "merged_approvals", data_dir))
+    table.merge(tables.approvals(spark, data_dir), tables.approval_updates(spark, data_dir))
     return table.current().select(*APPROVAL_COLUMNS, F.col("loaded_at").alias("last_loaded_at"))
 
 

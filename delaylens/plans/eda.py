@@ -19,15 +19,12 @@ from delaylens.plans.study import PermitStudy
 from delaylens.session import job_dir
 from delaylens.sources import sinks
 
-FIRST_MODEL_FEATURES = training.V1_FEATURES
-
 
 def first_model(study: PermitStudy, trees: int = S.GBT_TREES) -> DataFrame:
     """Test-year metrics of a classifier on coordinates, type and month only (the baseline feature set)."""
-    data, _ = training.featured(study)
-    feats = boosting.first_features("features", FIRST_MODEL_FEATURES)
+    data, names = training.featured(study)
     model = training.feature_set_models(study, trees, ["v1"])["v1"]
-    scored = boosting.predict_proba(model, data.where(F.col("split") == "test"), feats)
+    scored = boosting.predict_proba(model, data.where(F.col("split") == "test"), training.set_features("v1", names))
     scored = scored.withColumn("pred", scores.decide(F.col("proba"), S.THRESHOLD)).withColumn("model", F.lit("first"))
     cls = metrics.classification_metrics(scored, ["model"])
     auc = metrics.roc_auc(scored, ["model"]).select("model", "roc_auc")

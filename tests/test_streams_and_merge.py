@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from delaylens import schema
 from delaylens.plans.changes import approvals_table
 from delaylens.plans.study import PermitStudy
 from delaylens.sources import sinks, tables
+from delaylens.sources.merge import snapshot_versions
 from delaylens.streaming import jobs
 from tests.conftest import rows_of
 
@@ -64,31 +67,40 @@ def test_merge_is_idempotent_and_order_free(spark, sf001):
     late, early = batches[: len(batches) // 2], batches[len(batches) // 2:]
     root = tempfile.mkdtemp(prefix="merge-")
     table = approvals_table(spark, f"{root}/t")
-    table.initialise(tables.approvals(spark, sf001))
-    assert table.apply(updates.where(F.col("batch_id").isin(early))) == len(early)
-    # Older batches arriving late still land by loaded_at.
-    assert table.apply(updates.where(F.col("batch_id").isin(late))) == len(late)
-    assert table.apply(updates) == 0
+    initial = tables.approvals(spark, sf001)
+    assert table.merge(initial.where("approval_id % 2 = 0")) == 1
+    assert table.merge(updates=updates.where(F.col("batch_id").isin(early))) == len(early)
+    # Older batches and initial rows arriving late still land by loaded_at.
+    assert table.merge(updates=updates.where(F.col("batch_id").isin(late))) == len(late)
+    assert table.merge(initial) == 1
+    versions = snapshot_versions(spark, table.root)
+    assert table.merge(initial, updates) == 0 and snapshot_versions(spark, table.root) == versions
     once = approvals_table(spark, f"{root}/u")
-    once.initialise(tables.approvals(spark, sf001))
-    once.apply(updates)
+    once.merge(initial, updates)
     assert rows_of(table.current()) == rows_of(once.current())
 
 
-def test_merge_keeps_deletes_against_older_updates(spark):
-    import datetime as dt
+def test_merge_writes_only_the_buckets_it_changes(spark):
+    """Also with two versions of one loaded_at, of which one loses for good."""
+    table = approvals_table(spark, tempfile.mkdtemp(prefix="merge-") + "/t")
+    table.merge(spark.createDataFrame([(i, "A") + (None,) * 12 for i in range(100)] + [(None, "no id") + (None,) * 12], schema.APPROVALS))
+    at = dt.datetime(2024, 5, 1)
+    tied = spark.createDataFrame([(7, "update", at, 1, name) + (None,) * 12 for name in ("B", "C")], schema.APPROVAL_UPDATES)
+    assert table.merge(updates=tied) == 1 and table.merge(updates=tied) == 0
+    assert snapshot_versions(spark, table.root) == [0, 1]
+    assert len(sinks.subfolders(spark, f"{table.root}/v=1")) == 1
+    assert table.current().count() == 101 and table.current().where("approval_type in ('B', 'C')").count() == 1
 
-    from delaylens import schema
 
-    root = tempfile.mkdtemp(prefix="merge-")
-    table = approvals_table(spark, f"{root}/t")
+def test_merge_keeps_deletes_against_older_updates(spark):
+    table = approvals_table(spark, tempfile.mkdtemp(prefix="merge-") + "/t")
     base = [(1, "A") + (None,) * 12, (2, "B") + (None,) * 12]
-    table.initialise(spark.createDataFrame(base, schema.APPROVALS))
+    table.merge(spark.createDataFrame(base, schema.APPROVALS))
     t1, t2 = dt.datetime(2024, 5, 1), dt.datetime(2024, 6, 1)
     upd = [(1, "delete", t2, 2, "A") + (None,) * 12, (1, "update", t1, 1, "A2") + (None,) * 12]
     frame = spark.createDataFrame(upd, schema.APPROVAL_UPDATES)
-    table.apply(frame.where(F.col("batch_id") == 2))
-    table.apply(frame.where(F.col("batch_id") == 1))
+    table.merge(updates=frame.where(F.col("batch_id") == 2))
+    table.merge(updates=frame.where(F.col("batch_id") == 1))
     assert sorted(r["approval_id"] for r in table.current().collect()) == [2]
 
 
