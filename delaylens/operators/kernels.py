@@ -179,3 +179,28 @@ def shap_batches(tables: LeafTables, field: int, n: int, out: str) -> callable:
             )
 
     return run
+
+
+def pool_falling(low: np.ndarray, high: np.ndarray, n: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Blocks (low, high, n, total) in order, neighbours pooled until their means total / n rise."""
+    blocks: list[list[float]] = []
+    for block in zip(low.tolist(), high.tolist(), n.tolist(), total.tolist()):
+        blocks.append(list(block))
+        while len(blocks) > 1 and blocks[-2][3] * blocks[-1][2] >= blocks[-1][3] * blocks[-2][2]:
+            _, last, count, added = blocks.pop()
+            blocks[-1][1:] = [last, blocks[-1][2] + count, blocks[-1][3] + added]
+    return np.array(blocks).reshape(-1, 4)
+
+
+def pooling_batches() -> callable:
+    """A ``mapInArrow`` function that pools the blocks of a sorted partition and numbers them by partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        table = pa.Table.from_batches(list(batches) or [pa.record_batch([pa.array([], pa.float64())] * 4, names=["low", "high", "n", "total"])])
+        pooled = pool_falling(*(table.column(c).to_numpy() for c in ("low", "high", "n", "total")))
+        part = pa.array(np.full(len(pooled), TaskContext.get().partitionId(), np.int32))
+        yield pa.record_batch([part, *(pa.array(c) for c in pooled.T)], names=["part", "low", "high", "n", "total"])
+
+    return run

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from delaylens.operators import history, medians, nearest, rates, shap
+from delaylens.operators import calibration, history, medians, nearest, rates, shap
 from delaylens.operators.trees import Node, TreeModel
 
 
@@ -110,3 +110,25 @@ def test_gain_and_drift_of_hand_computed_counts(spark):
     # Shares 1.5/3 each in the period; 3.5/4 and 0.5/4 in the baseline.
     psi = (0.5 - 0.875) * math.log(0.5 / 0.875) + (0.5 - 0.125) * math.log(0.5 / 0.125)
     assert (row["m"], row["f"], row["n"]) == (1, "f", 2) and row["psi"] == pytest.approx(psi)
+
+
+@pytest.mark.parametrize("most_blocks", [calibration.MOST_BLOCKS, 7])
+def test_isotonic_map_does_not_depend_on_the_ranges(spark, most_blocks):
+    rng = np.random.default_rng(6)
+    x = np.round(rng.random(600), 2)
+    y = (rng.random(600) < x).astype(int)
+    x, y = np.append(x, [0.995] * 3), np.append(y, [0, 0, 0])  # falls at the end
+    df = spark.createDataFrame(list(zip(x.tolist(), y.tolist())) + [(None, 1)], "proba double, y int")
+    blocks = calibration.fit_isotonic(df, most_blocks=most_blocks)
+    values = np.unique(x)
+    sums = [(y[x == v].sum(), (x == v).sum()) for v in values]
+    # The best map at a score: the greatest over starts of the least mean of a run that holds it.
+    def mean(i: int, j: int) -> float:
+        return sum(a for a, _ in sums[i : j + 1]) / sum(b for _, b in sums[i : j + 1])
+
+    best = [max(min(mean(i, j) for j in range(k, len(values))) for i in range(k + 1)) for k in range(len(values))]
+    asked = [*values.tolist(), 0.0, 1.0, 0.12345, 0.5004, None]
+    got = calibration.apply_isotonic(blocks, spark.createDataFrame([(v,) for v in asked], "proba double")).collect()
+    assert len(got) == len(asked)
+    for r in got:
+        assert r["calibrated"] == (None if r["proba"] is None else pytest.approx(np.interp(r["proba"], values, best), abs=1e-12))
