@@ -149,6 +149,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     left = F.zip_with(begins, ends, lambda b, e: F.array_join(F.slice(lines, b + 1, e - b), ""))
     text = F.when(F.size(cuts) > 0, F.array_join(left, "")).otherwise(F.col(text_col))
     removed = F.aggregate(cuts, F.lit(0), lambda n, c: n + c["end"] - c["begin"])
-    return joined.select(
-        *(text.alias(c) if c == text_col else F.col(c) for c in docs.columns), F.coalesce(removed, F.lit(0)).alias("removed_lines")
-    )
+    # A later filter on the text stays above a generated row; pushed below, it would split the text again for every stretch.
+    cut = F.inline(F.array(F.struct(text.alias(text_col), F.coalesce(removed, F.lit(0)).alias("removed_lines"))))
+    return joined.select(*(c for c in docs.columns if c != text_col), cut).select(*docs.columns, "removed_lines")
