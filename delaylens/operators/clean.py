@@ -12,6 +12,8 @@ aggregate brought to the driver (one number).
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,8 +65,13 @@ def issued_in(year: int, end: str = S.ISSUED) -> Column:
     Equivalent to ``year(end) = year``, but written on the stored column so
     row groups (and year partitions) outside the range are skipped.
     """
+    return issued_between(f"{year}-01-01", f"{year + 1}-01-01", end)
+
+
+def issued_between(first: date | str, stop: date | str, end: str = S.ISSUED) -> Column:
+    """End date from the day ``first`` up to, but not in, the day ``stop``."""
     # Text literals, as a Python datetime would pass through the session's time zone.
-    start, stop = (F.lit(f"{y}-01-01 00:00:00").cast("timestamp_ntz") for y in (year, year + 1))
+    start, stop = (F.lit(f"{day} 00:00:00").cast("timestamp_ntz") for day in (first, stop))
     return (F.col(end) >= start) & (F.col(end) < stop)
 
 

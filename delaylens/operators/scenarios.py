@@ -8,6 +8,8 @@ type plus the catch-all, so it is bounded by the vocabulary and broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,6 +107,14 @@ def filled_inputs(filled: DataFrame) -> DataFrame:
     )
 
 
+def with_alternatives(cases: DataFrame, choices: dict[str, Iterable]) -> DataFrame:
+    """One row per case, ``field`` and ``value``: that field takes the value, all others stay as they are."""
+    options = F.array(*(F.struct(F.lit(f).alias("field"), F.lit(str(v)).alias("value")) for f, vs in choices.items() for v in vs))
+    rows = cases.select("*", F.inline(options))
+    taken = {f: F.col("value").try_cast(cases.schema[f].dataType) for f in choices}
+    return rows.withColumns({f: F.when(F.col("field") == f, v).otherwise(F.col(f)) for f, v in taken.items()})
+
+
 def base_rate_gap(scored: DataFrame, rates: DataFrame) -> DataFrame:
     """Attach the overall and same-type training delay rates and the gap in points.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylens import settings as S
 from delaylens.operators import explain, scenarios, shap, trees
 from delaylens.plans import explaining
 from delaylens.plans.rates import BASE_RATES_SQL, TYPE_DEFAULTS_SQL, base_rates, type_defaults
@@ -19,6 +20,8 @@ from delaylens.plans.study import PermitStudy
 from delaylens.sources import tables
 
 SCORING_MODEL = "v2"
+#: Fields that an applicant may still choose, and their choices.
+ALTERNATIVES = {"submit_month": range(1, 13), "processing_code": [*S.TRACKS, "Not sure"]}
 
 
 def snap_holder_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,3 +192,32 @@ def scenario_contributions(spark: SparkSession, data_dir: str, k: int = 10) -> D
     model = study.tree_model(SCORING_MODEL)
     explained = shap.with_shap(scored_scenarios(spark, data_dir, with_features=True), model)
     return explain.top_contributions(explained, ["scenario_id"], model.feature_names, k)
+
+
+def scenario_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each completed case's estimate changes if only its filing month or only its track were different."""
+    model = PermitStudy(spark, data_dir).tree_model(SCORING_MODEL)
+    filled = filled_scenarios(spark, data_dir)
+    base = trees.score(scenarios.filled_inputs(filled), model, filled.columns).withColumnRenamed("proba", "base_proba")
+    varied = scenarios.filled_inputs(scenarios.with_alternatives(base, ALTERNATIVES))
+    keep = ["scenario_id", "field", "value", "base_proba", "threshold"]
+    scored = trees.score(varied, model, keep, threshold=F.col("threshold"))
+    return scored.select("scenario_id", "field", "value", "proba", "base_proba", "pred")
+
+
+SCENARIO_ALTERNATIVES_SQL = f"""WITH {FILLED_SQL},
+choices AS (SELECT 0 AS k, '' AS field, '' AS value
+  UNION ALL SELECT m, 'submit_month', CAST(m AS VARCHAR) FROM range(1, 13) r(m)
+  UNION ALL SELECT 12 + i, 'processing_code', (['Standard', 'Express', 'Expedite', 'Not Required', 'Not sure'])[i] FROM range(1, 6) r(i)),
+varied AS (SELECT f.* REPLACE (
+    CASE WHEN field = 'submit_month' THEN TRY_CAST(value AS INTEGER) ELSE submit_month END AS submit_month,
+    CASE WHEN field = 'processing_code' THEN value ELSE processing_code END AS processing_code),
+  field, value, k, scenario_id * 18 + k AS rid FROM filled f, choices),
+rows_in AS (
+  SELECT rid, approval_type, submit_month, latitude, longitude, has_project, processing_code, valuation,
+    scope_len AS scope_len_eff, holder_volume AS holder FROM varied),
+{SCENARIO_FEATURE_VALUES_SQL},
+{",".join(TREE_WALK_SQL)},
+scored AS (SELECT v.*, 1 / (1 + exp(-m.margin)) AS proba FROM margins m JOIN varied v ON v.rid = m.rid)
+SELECT s.scenario_id, s.field, s.value, s.proba, b.proba AS base_proba, CASE WHEN s.proba >= s.threshold THEN 1 ELSE 0 END AS pred
+FROM scored s JOIN scored b ON b.scenario_id = s.scenario_id AND b.k = 0 WHERE s.k > 0"""
