@@ -77,6 +77,57 @@ def group_metrics(df: DataFrame, by: Sequence[str], y: str = "y", pred: str = "p
     )
 
 
+def score_ranks(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "proba", buckets: int = AUC_BUCKETS) -> DataFrame:
+    """Per group and distinct score: how many rows of each class score lower, ties counting half.
+
+    Output: group columns, the score, pos_rank and neg_rank.  As in ``roc_auc``, running sums
+    are kept within slices of the score range and added up over the slices.
+    """
+    by = list(by)
+    classes = {"pos": 1, "neg": 0}
+    per_score = df.groupBy(*by, score).agg(*(F.count_if(F.col(y) == v).alias(k) for k, v in classes.items()))
+    per_score = per_score.withColumn("_b", F.least(F.greatest(F.floor(F.col(score) * buckets), F.lit(0)), F.lit(buckets - 1)))
+    slices = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_score.groupBy(*by, "_b").agg(*(F.sum(k).alias(k) for k in classes))
+    offsets = offsets.select(*by, "_b", *(F.coalesce(F.sum(k).over(slices), F.lit(0)).alias(f"_{k}") for k in classes))
+    inside = Window.partitionBy(*by, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = per_score.select("*", *(F.sum(k).over(inside).alias(f"_{k}_to") for k in classes)).join(offsets, [*by, "_b"])
+    return ranked.select(*by, score, *((F.col(f"_{k}") + F.col(f"_{k}_to") - F.col(k) / F.lit(2.0)).alias(f"{k}_rank") for k in classes))
+
+
+def auc_gain(df: DataFrame, one: str, other: str, y: str = "y", deviations: float = 1.96) -> DataFrame:
+    """One row: the ROC AUC of two score columns of the same rows, and their difference with its confidence interval.
+
+    Both scores judge the same rows, so their errors go together; the interval comes from how
+    far each single row moves between the two rankings.  A positive row's place is the number of
+    negatives below it, a negative row's the number of positives below it.  Output: n_pos, n_neg,
+    auc_one, auc_other, gain, low, high; NULL where a class has too few rows.
+    """
+    long = df.select(y, F.explode(F.array(*(F.struct(F.lit(c).alias("_by"), F.col(c).alias("_score")) for c in (one, other)))).alias("_s"))
+    ranks = score_ranks(long.select(y, "_s.*"), ["_by"], y, "_score")
+    placed = df.select(y, one, other)
+    for c in (one, other):
+        own = ranks.where(F.col("_by") == c).select(F.col("_score").alias(c), *(F.col(f"{k}_rank").alias(f"_{k}_{c}") for k in ("pos", "neg")))
+        placed = placed.join(own, c)
+    late = F.col(y) == 1
+    moved = {k: F.col(f"_{k}_{other}") - F.col(f"_{k}_{one}") for k in ("pos", "neg")}
+    sums = placed.agg(
+        F.count_if(late).alias("n_pos"),
+        F.count_if(~late).alias("n_neg"),
+        F.avg(F.when(late, F.col(f"_neg_{one}"))).alias("_one"),
+        F.avg(F.when(late, F.col(f"_neg_{other}"))).alias("_other"),
+        F.var_samp(F.when(late, moved["neg"])).alias("_var_pos"),
+        F.var_samp(F.when(~late, moved["pos"])).alias("_var_neg"),
+    )
+    pos, neg = F.col("n_pos").cast("double"), F.col("n_neg").cast("double")
+    # Places count rows of the other class; divided by its size they are shares.
+    error = F.sqrt(F.try_divide("_var_pos", neg * neg * pos) + F.try_divide("_var_neg", pos * pos * neg))
+    rated = sums.select("n_pos", "n_neg", F.try_divide("_one", neg).alias("auc_one"), F.try_divide("_other", neg).alias("auc_other"), error.alias("_error"))
+    rated = rated.withColumn("gain", F.col("auc_other") - F.col("auc_one"))
+    low, high = (F.col("gain") + sign * deviations * F.col("_error") for sign in (-1, 1))
+    return rated.select("n_pos", "n_neg", "auc_one", "auc_other", "gain", low.alias("low"), high.alias("high"))
+
+
 def roc_auc(df: DataFrame, by: Sequence[str], y: str = "y", score: str = "proba", buckets: int = AUC_BUCKETS) -> DataFrame:
     """Exact ROC AUC per group: P(positive outscores negative), ties counting half.
 

@@ -182,3 +182,18 @@ def attach_holder_volume(df: DataFrame, counts: DataFrame, name: str = "holder_v
     joined = encoders.lookup_join(df, renamed, S.HOLDER, ["_hv"])
     return joined.withColumn(name, F.coalesce(F.col("_hv"), F.lit(0)).cast("long")).drop("_hv")
 
+
+
+def word_signals(df: DataFrame, by: str, y: str = "y", words: str = "words") -> DataFrame:
+    """Per group and word: rows with the word, their delay rate, and the log odds ratio against rows without it.
+
+    ``words`` holds each row's distinct words, null for none.  Half a row is added to each of the
+    four counts, so words that occur in one class only have a finite ratio.  Rows are
+    counted by word before the shuffle; only one total per group is joined to the words.
+    """
+    counts = [F.count_if(F.col(y) == v).alias(name) for v, name in ((1, "late"), (0, "punctual"))]
+    totals = df.groupBy(by).agg(*counts).withColumnsRenamed({"late": "_all_late", "punctual": "_all_punctual"})
+    found = df.select(by, y, F.explode(words).alias("word")).groupBy(by, "word").agg(*counts).join(totals, by)
+    a, b, c, d = (x + F.lit(0.5) for x in (F.col("late"), F.col("punctual"), F.col("_all_late") - F.col("late"), F.col("_all_punctual") - F.col("punctual")))
+    n, ratio = F.col("late") + F.col("punctual"), F.log(a * d / (b * c))
+    return found.select(by, "word", n.alias("n"), (F.col("late") / n).alias("delay_rate"), ratio.alias("log_odds"), (ratio / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)).alias("z"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from delaylens import settings as S
 from delaylens.functions import dates
-from delaylens.operators import clean, metrics
+from delaylens.operators import clean, metrics, scores
 from delaylens.operators.frames import with_scalars
 from delaylens.plans.study import (
     CASES_SQL,
@@ -68,6 +68,50 @@ FROM cum GROUP BY model_name""",
 )
 
 
+def compare_deployed_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether v2 really ranks delays better than v1: both on the same test rows, with a confidence interval for the gain.
+
+    Rows that only one of the models has scored are left out, as a difference in rows would
+    pass for one in skill.
+    """
+    study = PermitStudy(spark, data_dir)
+    models = ("v1", "v2")
+    both = study.current_scores.where(F.col("model_name").isin(*models)).groupBy(S.ID).agg(
+        *(F.max(F.when(F.col("model_name") == m, F.col("proba"))).alias(m) for m in models)
+    )
+    rows = study.labelled(study.test_modeling).select(S.ID, "y").join(both.dropna(), S.ID).select("y", *models)
+    rows = sinks.stored(rows, job_dir(spark, "compare_deployed_models", data_dir))
+    right = {m: scores.decide(F.col(m), S.THRESHOLD) == F.col("y") for m in models}
+    alone = rows.agg(F.count_if(right["v1"] & ~right["v2"]).alias("only_v1_right"), F.count_if(right["v2"] & ~right["v1"]).alias("only_v2_right"))
+    return with_scalars(metrics.auc_gain(rows, *models), alone).select(
+        F.col("n_pos").alias("n_late"), F.col("n_neg").alias("n_punctual"), F.col("auc_one").alias("auc_v1"), F.col("auc_other").alias("auc_v2"),
+        "gain", "low", "high", "only_v1_right", "only_v2_right",
+    )
+
+
+def _place_sql(score: str, cls: str) -> str:
+    """Rows of a class with a lower score, ties counting half."""
+    return f"sum({cls}) OVER (ORDER BY {score}) - sum({cls}) OVER (PARTITION BY {score}) / 2.0"
+
+
+COMPARE_DEPLOYED_MODELS_SQL = with_sql(
+    CASES_SQL, CUTOFF_SQL, LABELLED_SQL, CURRENT_SQL,
+    """rows_ AS (SELECT y, a.proba AS p1, b.proba AS p2 FROM labelled l
+  JOIN current_scores a ON a.approval_id = l.approval_id AND a.model_name = 'v1'
+  JOIN current_scores b ON b.approval_id = l.approval_id AND b.model_name = 'v2' WHERE issue_year = 2025)""",
+    f"""placed AS (SELECT *, sum(y) OVER () AS pos, sum(1 - y) OVER () AS neg,
+    {_place_sql('p1', '1 - y')} AS n1, {_place_sql('p2', '1 - y')} AS n2, {_place_sql('p1', 'y')} AS o1, {_place_sql('p2', 'y')} AS o2 FROM rows_)""",
+    """s AS (SELECT count(*) FILTER (WHERE y = 1) AS n_late, count(*) FILTER (WHERE y = 0) AS n_punctual,
+    avg(n1 / nullif(neg, 0)) FILTER (WHERE y = 1) AS auc_v1, avg(n2 / nullif(neg, 0)) FILTER (WHERE y = 1) AS auc_v2,
+    sqrt(var_samp(n2 / nullif(neg, 0) - n1 / nullif(neg, 0)) FILTER (WHERE y = 1) / nullif(count(*) FILTER (WHERE y = 1), 0)
+      + var_samp(o2 / nullif(pos, 0) - o1 / nullif(pos, 0)) FILTER (WHERE y = 0) / nullif(count(*) FILTER (WHERE y = 0), 0)) AS se,
+    count(*) FILTER (WHERE (p1 >= 0.5) = (y = 1) AND (p2 >= 0.5) <> (y = 1)) AS only_v1_right,
+    count(*) FILTER (WHERE (p2 >= 0.5) = (y = 1) AND (p1 >= 0.5) <> (y = 1)) AS only_v2_right FROM placed)""",
+    select="""SELECT n_late, n_punctual, auc_v1, auc_v2, auc_v2 - auc_v1 AS gain, auc_v2 - auc_v1 - 1.96 * se AS low,
+  auc_v2 - auc_v1 + 1.96 * se AS high, only_v1_right, only_v2_right FROM s""",
+)
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str, bins: int = 10_000) -> DataFrame:
     """ROC AUC per deployed model from a fixed grid of score bins (bounded state)."""
     study = PermitStudy(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Jobs that look up other records: a holder's history on filing, and comparable approvals."""
+"""Jobs that look up other records: a holder's history and the queue on filing, and comparable approvals."""
 
 from __future__ import annotations
 
@@ -14,11 +14,13 @@ from delaylens.sources import tables
 
 HISTORY_DAYS = 365
 COMPARABLES = 10
+#: Approvals issued before this day are not in the table, so earlier queues are unknown.
+FIRST_KNOWN_DAY = "2024-01-01"
 
 
 def _distinct_records(study: PermitStudy) -> DataFrame:
     """Valid records with identical repeated rows once; only what the lookups need is kept."""
-    kept = [S.ID, S.TYPE, S.HOLDER, S.ISSUED, S.LAT, S.LON, S.DAYS]
+    kept = [S.ID, S.TYPE, S.HOLDER, S.CREATED, S.ISSUED, S.LAT, S.LON, S.DAYS]
     raw = clean.full_rows(clean.with_durations(study.raw.withColumn("_row", row_hash(study.raw))))
     return raw.select(*kept, "_row").distinct().drop("_row")
 
@@ -59,6 +61,40 @@ GROUP BY f.r, f.approval_id, f.approval_create_date""",
 )
 
 
+def queue_at_filing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each approval with the approvals of its type that were waiting when it was filed.
+
+    A busy office is a likely cause of delays.  What waits on a day is known on that day:
+    neither how long the queued ones still take nor what is filed later matters.  The queue
+    is null where the type is missing or the filing lies before the first issues known.
+    """
+    study = PermitStudy(spark, data_dir)
+    filed = study.modeling().select(S.ID, S.CREATED, S.TYPE)
+    known = F.col(S.CREATED) >= F.lit(f"{FIRST_KNOWN_DAY} 00:00:00").cast("timestamp_ntz")
+    spans = _distinct_records(study).select(S.TYPE, F.col(S.CREATED).alias("opened"), F.col(S.ISSUED).alias("closed"))
+    queues = history.open_at(filed.where(known).select(S.TYPE, F.col(S.CREATED).alias("at")), spans, S.TYPE)
+    return filed.join(queues.withColumnRenamed("at", S.CREATED), [S.TYPE, S.CREATED], "left").select(
+        S.ID, S.CREATED, F.col("n").cast("long").alias("queue_n"),
+        F.try_divide("waited", F.col("n") * F.lit(float(dates.MICROS_PER_DAY))).alias("mean_wait_days"),
+    )
+
+
+QUEUE_AT_FILING_SQL = with_sql(
+    CASES_SQL,
+    """filed AS (SELECT row_number() OVER () AS r, * FROM cases
+  WHERE issue_year IN (2024, 2025) AND days_to_approval >= 0 AND in_modeling)""",
+    """records AS (SELECT DISTINCT * FROM cases WHERE days_to_approval >= 0)""",
+    """q AS (SELECT f.r, f.approval_id, f.approval_create_date, count(p.approval_id) AS n,
+    CAST(sum(epoch_us(f.approval_create_date) - epoch_us(p.approval_create_date)) AS DOUBLE) / (n * 86400000000.0::DOUBLE) AS waited,
+    f.approval_type IS NOT NULL AND f.approval_create_date >= TIMESTAMP '2024-01-01' AS known
+  FROM filed f LEFT JOIN records p ON p.approval_type = f.approval_type
+    AND p.approval_create_date < f.approval_create_date AND p.approval_issue_date > f.approval_create_date
+  GROUP BY f.r, f.approval_id, f.approval_create_date, f.approval_type)""",
+    select="""SELECT approval_id, approval_create_date, CASE WHEN known THEN n END AS queue_n,
+  CASE WHEN known THEN waited END AS mean_wait_days FROM q""",
+)
+
+
 def comparable_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest earlier approvals of each what-if case's type, and how long they took."""
     study = PermitStudy(spark, data_dir)

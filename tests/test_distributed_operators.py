@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from delaylens.operators import calibration, history, medians, nearest, rates, shap
+from delaylens.functions import text
+from delaylens.operators import calibration, history, medians, metrics, nearest, rates, shap
 from delaylens.operators.trees import Node, TreeModel
 
 
@@ -79,6 +80,56 @@ def test_history_counts_a_busy_key_by_day(spark):
         assert not own or latest == max(t for t, _ in own)
 
 
+def test_open_spans_match_a_count_of_every_pair(spark):
+    """Spans that open or close at the moment itself, end as they begin, or last for years."""
+    start, rng = dt.datetime(2024, 1, 1), random.Random(5)
+    spans = []
+    for _ in range(300):
+        opened = start + dt.timedelta(hours=rng.randrange(-200, 600))
+        spans.append((rng.choice(["busy", "busy", "rare"]), opened, opened + dt.timedelta(hours=rng.choice([0, 1, 24, 100, 30000]))))
+    spans += [(None, start, start + dt.timedelta(days=9)), ("busy", None, start), ("busy", start, None)]
+    moments = [(k, start + dt.timedelta(hours=h)) for k in ("busy", "rare", "new") for h in range(0, 800, 12)]
+    known = spark.createDataFrame(spans, "k string, opened timestamp_ntz, closed timestamp_ntz")
+    asked = spark.createDataFrame(moments + moments[:5] + [(None, start)], "k string, at timestamp_ntz")
+    got = {(r["k"], r["at"]): (r["n"], r["waited"]) for r in history.open_at(asked, known, "k").collect()}
+    expected = {}
+    for k, at in moments:
+        own = [(at - o) // dt.timedelta(microseconds=1) for key, o, c in spans if key == k and o and c and o < at < c]
+        expected[k, at] = (len(own), float(sum(own)))
+    assert got == expected
+
+
+def test_gain_between_two_rankings_matches_all_pairs(spark):
+    rng = random.Random(6)
+    rows = [(y, rng.choice([0.5, rng.random()]), min(1.0, rng.randrange(8) / 10 + 0.3 * y)) for y in (rng.randrange(2) for _ in range(300))]
+    frame = "y int, one double, other double"
+    got = metrics.auc_gain(spark.createDataFrame(rows, frame), "one", "other").first()
+
+    def beaten(a: float, b: float) -> float:
+        return (a > b) + (a == b) / 2
+
+    late, punctual = ([r for r in rows if r[0] == y] for y in (1, 0))
+    up = [[statistics.fmean(beaten(r[i], s[i]) for s in punctual) for r in late] for i in (1, 2)]
+    down = [[statistics.fmean(beaten(r[i], s[i]) for r in late) for s in punctual] for i in (1, 2)]
+    gain = statistics.fmean(up[1]) - statistics.fmean(up[0])
+    spread = [statistics.variance(b - a for a, b in zip(*side)) / len(side[0]) for side in (up, down)]
+    half = 1.96 * math.sqrt(sum(spread))
+    expected = [len(late), len(punctual), statistics.fmean(up[0]), statistics.fmean(up[1]), gain, gain - half, gain + half]
+    assert list(got) == pytest.approx(expected, abs=1e-12)
+    # Only the order of the scores counts.
+    bent = spark.createDataFrame([(y, a**3, b / 2) for y, a, b in rows], frame)
+    assert list(metrics.auc_gain(bent, "one", "other").first()) == pytest.approx(expected, abs=1e-12)
+    one_class = metrics.auc_gain(spark.createDataFrame(late, frame), "one", "other").first()
+    assert list(one_class) == [len(late), 0, None, None, None, None, None]
+    assert list(metrics.auc_gain(spark.createDataFrame([], frame), "one", "other").first()) == [0, 0, None, None, None, None, None]
+
+
+def test_words_of_any_script(spark):
+    texts = ["Re-roof, re-ROOF!", "Cafe\u0301 \u00c9t\u00e9 2nd_floor", "\u0301x \u6771\u4eac \u0663\u00bd", "", None]
+    got = [r[0] for r in spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(text.words("t")).collect()]
+    assert got == [["re", "roof"], ["cafe\u0301", "\u00e9t\u00e9", "2nd", "floor"], ["x", "\u6771\u4eac", "\u0663"], [], None]
+
+
 def test_nearest_rows_match_all_distances(spark, monkeypatch):
     monkeypatch.setattr(nearest, "CELL_ROWS", 1)  # small cells, so that several rings are searched
     rng, start = random.Random(5), dt.datetime(2024, 1, 1)
