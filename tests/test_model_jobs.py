@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from delaylens import settings as S
-from delaylens.operators import metrics
+from delaylens.operators import boosting, metrics
 from delaylens.plans import explaining, training
 from delaylens.plans.study import PermitStudy
 from delaylens.sources import sinks
@@ -175,3 +175,7 @@ def test_each_model_is_fitted_once_and_judged_on_the_test_year(spark, sf001, tmp
     once = scored.select(S.ID, "pred").distinct()  # some approvals are repeated rows
     right = once.join(truth, S.ID).agg(F.avg((F.col("pred") == F.col("y")).cast("double"))).first()[0]
     assert report["v2"]["accuracy"] == pytest.approx(right)
+
+
+def test_fits_of_many_rows_run_one_by_one(spark):
+    assert [boosting.fits_at_once(spark.range(n), 4) for n in (0, 10, boosting.ROWS_AT_ONCE)] == [4, 4, 1]
