@@ -177,5 +177,11 @@ def test_each_model_is_fitted_once_and_judged_on_the_test_year(spark, sf001, tmp
     assert report["v2"]["accuracy"] == pytest.approx(right)
 
 
+def test_every_core_holds_its_share_of_the_training_rows(spark, data_root):
+    data, _ = training.featured(PermitStudy(spark, f"{data_root}/sf0.1"))  # one row group, which one task reads
+    sizes = [r["count"] for r in data.where("split = 'train'").groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 2 * sum(sizes) / spark.sparkContext.defaultParallelism
+
+
 def test_fits_of_many_rows_run_one_by_one(spark):
     assert [boosting.fits_at_once(spark.range(n), 4) for n in (0, 10, boosting.ROWS_AT_ONCE)] == [4, 4, 1]
