@@ -33,7 +33,7 @@ def _scored_by_period(study: PermitStudy, period: tuple[date, date], tests: list
     rows = study.labelled(clean.modeling_rows(study.cases.where(clean.issued_between(period[0], until))))
     features = encoding.feature_array(encoding.feature_names(vocabulary), vocabulary)
     rows = study.model_inputs(rows, counts).select(S.ISSUED, "y", features.alias("features"))
-    rows = sinks.stored(rows, job_dir(study.spark, f"backtest_features_{period[0]}_{period[1]}", study.data_dir))
+    rows = sinks.stored(study.spread(rows), job_dir(study.spark, f"backtest_features_{period[0]}_{period[1]}", study.data_dir))
     train = rows.where(clean.issued_between(*period))
     model = boosting.fit(train, "features", "y", trees=trees)
     train_n = F.lit(train.count()).cast("long").alias("train_n")
@@ -53,7 +53,7 @@ def retrain_backtest(spark: SparkSession, data_dir: str, trees: int = S.GBT_TREE
         for strategy, period in (("frozen", kept), ("retrained", (quarter.replace(year=quarter.year - 1), quarter))):
             tests.setdefault(period, []).append((i, strategy))
     study.cutoff  # Computed once, before the threads ask for it.
-    with ThreadPoolExecutor(max_workers=len(tests)) as pool:
+    with ThreadPoolExecutor(max_workers=boosting.fits_at_once(study.train_modeling, len(tests))) as pool:
         parts = list(pool.map(lambda p: _scored_by_period(study, p, tests[p], trees), tests))
     scored = sinks.stored(functools.reduce(DataFrame.unionByName, parts), job_dir(spark, "backtest_scores", data_dir))
     by = ["test_quarter", "strategy", "train_n"]
