@@ -185,3 +185,11 @@ def test_every_core_holds_its_share_of_the_training_rows(spark, data_root):
 
 def test_fits_of_many_rows_run_one_by_one(spark):
     assert [boosting.fits_at_once(spark.range(n), 4) for n in (0, 10, boosting.ROWS_AT_ONCE)] == [4, 4, 1]
+
+
+def test_a_task_of_a_fit_holds_a_bounded_number_of_rows(spark, monkeypatch):
+    rows = spark.range(0, 9000, 1, 2)
+    assert boosting.in_parts(rows).rdd.getNumPartitions() == 2
+    monkeypatch.setattr(boosting, "PART_ROWS", 100)
+    sizes = boosting.in_parts(rows).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert sum(sizes) == 9000 and max(sizes) <= 110
