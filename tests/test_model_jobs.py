@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from delaylens import settings as S
 from delaylens.operators import boosting, metrics
 from delaylens.plans import explaining, training
+from delaylens.plans import study as study_plan
 from delaylens.plans.study import PermitStudy
 from delaylens.sources import sinks
 
@@ -183,6 +184,13 @@ def test_every_core_holds_its_share_of_the_training_rows(spark, data_root):
     assert max(sizes) <= 2 * sum(sizes) / spark.sparkContext.defaultParallelism
 
 
+def test_a_task_writes_the_model_rows_of_a_small_part_of_a_large_file(spark, sf001, monkeypatch):
+    size = 4 << 30
+    monkeypatch.setattr(study_plan.tables, "file_version", lambda *_: ("approvals", size, 1, 0))
+    parts = PermitStudy(spark, sf001).spread(spark.range(10)).rdd.getNumPartitions()
+    assert size / parts <= 40 << 20
+
+
 def test_fits_of_many_rows_run_one_by_one(spark):
     assert [boosting.fits_at_once(spark.range(n), 4) for n in (0, 10, boosting.ROWS_AT_ONCE)] == [4, 4, 1]
 
