expire_table_versions: read all kept versions in one pass

Symptom: comparing the kept versions before and after expiry scanned the stored rows once per version, 16 scans for 8 versions, though most rows are in all of them.
Evidence: over 642,260 approvals and their updates the job read 11,945,679 rows, with 22 exchanges and 36 aggregates in its plans.
Fix: rows are counted and hashed once per pair of first and last version, and the few sums are added up for each version.
Effect: at 1 GB of input CPU 646 -> 366 s, shuffle 3.85 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 10.33 -> 1.84 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 1903 -> 1231 s, shuffle 23.24 -> 23.24 GB, spill 0.00 -> 0.00 GB, read 62.75 -> 11.12 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 608 -> 322 s, shuffle 3.83 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 10.31 -> 1.83 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -9,7 +9,6 @@ oldest versions expire, the folders of rows that left before are deleted whole.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,11 +57,18 @@ class VersionedTable:
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def read(self, version: int) -> DataFrame:
-        """The rows of one readable version."""
-        if not self.oldest <= version < self.versions:
-            raise ValueError(f"version {version} is not readable; {self.oldest} to {self.versions - 1} are")
-        return self._stored().where((F.col("since") <= version) & (F.col("until") > version)).drop("since", "until")
+    def read(self, version: int, last: int | None = None) -> DataFrame:
+        """The rows of one readable version.
+
+        With ``last``, every row that any version from ``version`` to ``last`` has,
+        once each and with its ``since`` and ``until``.
+        """
+        newest = version if last is None else last
+        for v in (version, newest):
+            if not self.oldest <= v < self.versions:
+                raise ValueError(f"version {v} is not readable; {self.oldest} to {self.versions - 1} are")
+        rows = self._stored().where((F.col("since") <= newest) & (F.col("until") > version))
+        return rows.drop("since", "until") if last is None else rows
 
     def row_counts(self) -> dict[int, int]:
         """Rows of every readable version, counted in one pass over what is stored.
@@ -73,11 +79,18 @@ class VersionedTable:
         pairs = self._stored().groupBy("since", "until").count().collect()
         return {v: sum(r["count"] for r in pairs if r["since"] <= v < r["until"]) for v in range(self.oldest, self.versions)}
 
-    def contents(self, versions: Sequence[int]) -> dict[int, tuple]:
-        """Number of rows and sum of the hashes of whole rows, of each version as read back."""
+    def contents(self, versions: Sequence[int]) -> dict[int, tuple[int, int]]:
+        """Number of rows and sum of the hashes of whole rows, of each version as read back.
+
+        Most rows are in many versions, so all versions are read in one pass, and
+        the sums of the rows that came and left together are added up for each.
+        """
+        if not versions:
+            return {}
         hashes = F.sum(F.xxhash64(*(c for c in self.schema.names if c not in ("since", "until"))).cast("decimal(20,0)"))
-        read = [self.read(v).agg(F.lit(v), F.count("*"), hashes) for v in versions]
-        return {v: (n, total) for v, n, total in reduce(DataFrame.union, read).collect()} if read else {}
+        pairs = self.read(min(versions), max(versions)).groupBy("since", "until").agg(F.count("*").alias("n"), hashes.alias("total")).collect()
+        held = {v: [r for r in pairs if r["since"] <= v < r["until"]] for v in versions}
+        return {v: (sum(r["n"] for r in rows), sum(int(r["total"]) for r in rows)) for v, rows in held.items()}
 
     def expire(self, keep: int) -> None:
         """Keep the ``keep`` newest versions readable and delete the rows that none of them has."""

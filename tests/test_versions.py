@@ -59,6 +59,29 @@ def test_expiry_deletes_only_what_no_kept_version_has(table):
         table.read(1)
 
 
+def test_versions_are_compared_in_one_pass(table, monkeypatch):
+    hashes = F.sum(F.xxhash64("id", "status").cast("decimal(20,0)"))
+    alone = {v: tuple(table.read(v).agg(F.count("*"), hashes).first()) for v in range(4)}
+    stored, passes = VersionedTable._stored, []
+    monkeypatch.setattr(VersionedTable, "_stored", lambda t: passes.append(1) or stored(t))
+    assert table.contents(range(4)) == alone
+    assert len(passes) == 1
+    table.expire(2)
+    assert table.contents([2, 3]) == {v: alone[v] for v in (2, 3)}
+    assert table.contents([]) == {}
+    with pytest.raises(ValueError):
+        table.contents([1, 2])
+
+
+def test_version_without_rows_has_empty_contents(spark):
+    # The only row is deleted by the first delivery.
+    feed = spark.createDataFrame([("a", None, day(5), "delete", 1)], FEED)
+    lifetimes = row_lifetimes(spark.createDataFrame([("a", "new")], ROWS), feed, [1], "id")
+    table = VersionedTable(spark, job_dir(spark, "versions-test"), lifetimes, 2)
+    assert table.contents([0, 1])[1] == (0, 0)
+    assert table.row_counts() == {0: 1, 1: 0}
+
+
 def test_expiry_reports_damaged_rows(spark, data_root, monkeypatch):
     stored, expire = VersionedTable._stored, VersionedTable.expire
 
