persist_fitted_state: compute each fitted table once

Symptom: holder counts, type profiles and base rates were computed again from the approvals when they were saved and for each comparison with the saved copy.
Evidence: over 642,260 approvals the job read 8,716,852 rows, 13 passes over the table, and shuffled 29 MB.
Fix: the three tables are checkpointed when they are fitted; saving, comparing and the lookup of holder volumes read these copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 486 -> 343 s, shuffle 0.18 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.39 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 1220 -> 713 s, shuffle 0.81 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 18.40 -> 8.33 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 171 -> 171 MB; with hot keys, at 1 GB of input CPU 492 -> 315 s, shuffle 0.17 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.38 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -176,10 +176,10 @@ def stability_index(counts: DataFrame, period: str, feature: str) -> DataFrame:
     )
 
 
-def attach_holder_volume(df: DataFrame, counts: DataFrame, name: str = "holder_volume") -> DataFrame:
+def attach_holder_volume(df: DataFrame, counts: DataFrame, name: str = "holder_volume", checkpointed: bool = False) -> DataFrame:
     """The training count of each row's exact holder; 0 when missing or unseen."""
     renamed = counts.withColumnRenamed("n", "_hv")
-    joined = encoders.lookup_join(df, renamed, S.HOLDER, ["_hv"])
+    joined = encoders.lookup_join(df, renamed, S.HOLDER, ["_hv"], checkpointed=checkpointed)
     return joined.withColumn(name, F.coalesce(F.col("_hv"), F.lit(0)).cast("long")).drop("_hv")
 
 

@@ -194,6 +194,14 @@ def test_saved_mllib_trees_score_and_explain_like_the_model(spark, small_fit):
         assert r["base"] + sum(r["shap"]) == pytest.approx(margin, abs=1e-9)
 
 
+def test_fitted_tables_are_computed_once(spark, sf001):
+    study = PermitStudy(spark, sf001)
+    state = training.fitted_state(study)
+    assert study.holder_counts.inputFiles()
+    assert not any(t.inputFiles() for t in (state.holder_counts, state.type_defaults, state.base_rates))
+    assert artifacts.same_rows(state.holder_counts, study.holder_counts)
+
+
 def test_fitted_state_round_trip(spark, sf001):
     row = training.persist_fitted_state(spark, sf001).first()
     study = PermitStudy(spark, sf001)
