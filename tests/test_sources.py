@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from delaylens import schema
 from delaylens.plans import cleaning
-from delaylens.sources import csv, sinks, tables
+from delaylens.sources import artifacts, csv, sinks, tables
 from tests.conftest import rows_of
 
 
@@ -128,3 +128,16 @@ def test_json_document_round_trip(spark):
     sinks.write_json(doc, f"{folder}/m")
     back = sinks.read_json(spark, f"{folder}/m", doc.schema)
     assert rows_of(back) == rows_of(doc)
+
+
+def test_same_rows_counts_repeats_and_nulls(spark):
+    def frame(*rows):
+        return spark.createDataFrame(rows, "k string, x double")
+
+    one, gap, nan = ("a", 1.0), (None, None), ("b", float("nan"))
+    rows = frame(one, one, gap, nan)
+    assert artifacts.same_rows(rows, frame(nan, gap, one, one).select("x", "k"))
+    assert artifacts.same_rows(frame(), frame())
+    for other in (frame(one, gap, nan), frame(one, one, gap, gap, nan), frame(one, one, nan, ("a", None)), frame()):
+        assert not artifacts.same_rows(rows, other)
+        assert not artifacts.same_rows(other, rows)
